@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from mobilake.functions.columns import null_safe_equal
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -33,7 +33,7 @@ class Table:
         self.partition_by = list(partition_by)
 
     def versions(self, spark: SparkSession) -> list[str]:
-        fs, p = _fs(spark, self.path)
+        fs, p = filesystem(spark, self.path)
         if not fs.exists(p):
             return []
         names = []
@@ -50,7 +50,7 @@ class Table:
         return f"{self.path}/{v[-1]}" if v else None
 
     def _next(self, spark: SparkSession) -> str:
-        fs, p = _fs(spark, self.path)
+        fs, p = filesystem(spark, self.path)
         taken = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
         nums = [int(n[1:]) for n in taken if n.startswith("v") and n[1:].isdigit()]
         return f"{self.path}/v{(max(nums) + 1 if nums else 1):06d}"
