@@ -220,3 +220,74 @@ def trip_backfill(spark: SparkSession, folder: str) -> DataFrame:
         same = a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
         rows.append((name, a.count(), b.count(), same))
     return spark.createDataFrame(rows, "table_name string, rows_month_by_month bigint, rows_all_at_once bigint, equal boolean")
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+# Independent statements over the landed ``trip_records`` view. Tests compare the Spark results
+# with them.
+
+# Landed trips typed as the Bronze load types them, with every row rule's verdict.
+TRIP_RULE_FLAGS_SQL = """
+WITH b AS (
+  SELECT VendorID AS vendor_id, lpep_pickup_datetime AS pu, lpep_dropoff_datetime AS dr, store_and_fwd_flag AS flag,
+         CAST(trunc(RatecodeID) AS INTEGER) AS ratecode_id, PULocationID AS pu_zone, DOLocationID AS do_zone,
+         CAST(trunc(passenger_count) AS INTEGER) AS passenger_count, trip_distance, fare_amount, extra, mta_tax,
+         tip_amount, tolls_amount, improvement_surcharge, total_amount,
+         CAST(trunc(payment_type) AS INTEGER) AS payment_type, CAST(trunc(trip_type) AS INTEGER) AS trip_type,
+         congestion_surcharge, cbd_congestion_fee, source_file
+  FROM trip_records
+), flags AS (
+  SELECT *, list_filter([
+    CASE WHEN pu IS NULL OR dr IS NULL THEN 1 END,
+    CASE WHEN dr < pu THEN 2 END,
+    CASE WHEN pu > TIMESTAMP '2026-07-01 00:00:00' OR pu < TIMESTAMP '2009-01-01 00:00:00' THEN 3 END,
+    CASE WHEN pu_zone IS NULL OR pu_zone NOT BETWEEN 1 AND 265 THEN 4 END,
+    CASE WHEN do_zone IS NULL OR do_zone NOT BETWEEN 1 AND 265 THEN 5 END,
+    CASE WHEN source_file IS NULL THEN 6 END,
+    CASE WHEN dr = pu THEN 7 END,
+    CASE WHEN fare_amount < 0 THEN 8 END,
+    CASE WHEN total_amount < 0 THEN 9 END,
+    CASE WHEN tip_amount < 0 THEN 10 END,
+    CASE WHEN trip_distance < 0 THEN 11 END,
+    CASE WHEN trip_distance = 0 THEN 12 END,
+    CASE WHEN passenger_count IS NULL OR passenger_count <= 0 THEN 13 END,
+    CASE WHEN ratecode_id IS NULL OR ratecode_id NOT IN (1, 2, 3, 4, 5, 6, 99) THEN 14 END,
+    CASE WHEN payment_type IS NULL OR payment_type NOT IN (0, 1, 2, 3, 4, 5, 6) THEN 15 END,
+    CASE WHEN trip_type IS NULL OR trip_type NOT IN (1, 2) THEN 16 END,
+    CASE WHEN vendor_id IS NULL OR vendor_id NOT IN (1, 2, 6) THEN 17 END,
+    CASE WHEN payment_type = 2 AND tip_amount > 0 THEN 18 END,
+    CASE WHEN flag IS NOT NULL AND flag NOT IN ('Y', 'N') THEN 19 END,
+    CASE WHEN fare_amount > 100 AND trip_distance = 0 AND date_diff('second', pu, dr) < 60 THEN 20 END
+  ], lambda x: x IS NOT NULL) AS fired_rules
+  FROM b
+)
+"""
+
+TRIP_ROW_VERDICTS_SQL = TRIP_RULE_FLAGS_SQL + """
+SELECT vendor_id, pu AS lpep_pickup_datetime, dr AS lpep_dropoff_datetime, pu_zone AS pu_location_id,
+       do_zone AS do_location_id, trip_distance, total_amount, fare_amount, source_file,
+       CASE WHEN len(list_filter(fired_rules, lambda x: x <= 6)) > 0 THEN 'FAIL'
+            WHEN len(fired_rules) > 0 THEN 'WARN' ELSE 'PASS' END AS dq_status,
+       fired_rules
+FROM flags
+"""
+
+# Silver trips reduced to what the marts need: one row per repaired key, the highest fare kept.
+SILVER_TRIPS_SQL = TRIP_RULE_FLAGS_SQL + """
+, keyed AS (
+  SELECT *, CASE WHEN pu_zone BETWEEN 1 AND 265 THEN pu_zone END AS pu_location_id,
+            CASE WHEN do_zone BETWEEN 1 AND 265 THEN do_zone END AS do_location_id,
+            CASE WHEN len(list_filter(fired_rules, lambda x: x <= 6)) > 0 THEN 'FAIL'
+                 WHEN len(fired_rules) > 0 THEN 'WARN' ELSE 'PASS' END AS dq_status
+  FROM flags
+), silver AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY vendor_id, pu, dr, pu_location_id, do_location_id, trip_distance, total_amount
+      ORDER BY fare_amount DESC NULLS LAST, source_file DESC, flag DESC) AS k
+    FROM keyed
+  ) WHERE k = 1
+), valid AS (
+  SELECT * FROM silver WHERE dq_status IN ('PASS', 'WARN')
+)
+"""

@@ -292,3 +292,169 @@ def dst_duration_audit(spark: SparkSession, folder: str) -> DataFrame:
     rows = f.select("trip_key", "lpep_pickup_datetime", "lpep_dropoff_datetime",
                     C("trip_duration_minutes").alias("wall_minutes"), elapsed.alias("elapsed_minutes"))
     return rows.filter(~C("wall_minutes").eqNullSafe(C("elapsed_minutes")))
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+# Independent statements of what the profiles above return, over the landed tables registered
+# as views under their own names. Tests compare the Spark results with them.
+
+COLUMN_NULL_PROFILE_SQL = """
+SELECT column_name, row_count, null_count FROM (UNPIVOT (
+  SELECT count(*) AS row_count,
+         count(*) - count(VendorID) AS VendorID,
+         count(*) - count(lpep_pickup_datetime) AS lpep_pickup_datetime,
+         count(*) - count(lpep_dropoff_datetime) AS lpep_dropoff_datetime,
+         count(*) - count(store_and_fwd_flag) AS store_and_fwd_flag,
+         count(*) - count(RatecodeID) AS RatecodeID,
+         count(*) - count(PULocationID) AS PULocationID,
+         count(*) - count(DOLocationID) AS DOLocationID,
+         count(*) - count(passenger_count) AS passenger_count,
+         count(*) - count(trip_distance) AS trip_distance,
+         count(*) - count(fare_amount) AS fare_amount,
+         count(*) - count(extra) AS extra,
+         count(*) - count(mta_tax) AS mta_tax,
+         count(*) - count(tip_amount) AS tip_amount,
+         count(*) - count(tolls_amount) AS tolls_amount,
+         count(*) - count(improvement_surcharge) AS improvement_surcharge,
+         count(*) - count(total_amount) AS total_amount,
+         count(*) - count(payment_type) AS payment_type,
+         count(*) - count(trip_type) AS trip_type,
+         count(*) - count(congestion_surcharge) AS congestion_surcharge,
+         count(*) - count(cbd_congestion_fee) AS cbd_congestion_fee,
+         count(*) - count(source_file) AS source_file
+  FROM trip_records
+) ON COLUMNS(* EXCLUDE (row_count)) INTO NAME column_name VALUE null_count)
+"""
+
+KEY_CARDINALITY_SQL = """
+SELECT 'zone_lookup' AS table_name, count(*) AS row_count, count(DISTINCT LocationID) AS distinct_keys,
+       count(*) - count(LocationID) AS null_keys
+FROM zone_lookup
+UNION ALL
+SELECT 'weather_readings', count(*), count(DISTINCT date), count(*) - count(date)
+FROM weather_readings
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT LocationID AS location_id, count(*) AS occurrences
+FROM zone_lookup GROUP BY LocationID HAVING count(*) > 1
+"""
+
+ZONE_VALUE_COUNTS_SQL = """
+SELECT 'borough' AS column_name, Borough AS value, count(*) AS rows FROM zone_lookup GROUP BY Borough
+UNION ALL
+SELECT 'service_zone', service_zone, count(*) FROM zone_lookup GROUP BY service_zone
+"""
+
+DISTINCT_SAMPLE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY zone) AS INTEGER) AS rank, zone
+FROM (SELECT DISTINCT Zone AS zone FROM zone_lookup WHERE Zone IS NOT NULL ORDER BY zone LIMIT 20)
+"""
+
+WEATHER_HOURS_CTE = """
+WITH w AS (
+  SELECT try_strptime(date, '%Y-%m-%dT%H:%M:%SZ') AS ts,
+         try_cast(trim(temperature_2m) AS DOUBLE) AS t,
+         try_cast(trim(rain) AS DOUBLE) AS r,
+         try_cast(trim(wind_speed_10m) AS DOUBLE) AS wind
+  FROM weather_readings
+)
+"""
+
+WEATHER_UNIT_PROFILE_SQL = WEATHER_HOURS_CTE + """
+SELECT min(ts) AS first_hour, max(ts) AS last_hour, min(t) AS temp_min, max(t) AS temp_max,
+       min(r) AS rain_min, max(r) AS rain_max, min(wind) AS wind_min, max(wind) AS wind_max,
+       coalesce(max(t) > 45, false) AS fahrenheit_suspected
+FROM w
+"""
+
+COVERED_MONTHS_SQL = WEATHER_HOURS_CTE + """
+SELECT strftime(ts, '%Y-%m') AS month, count(DISTINCT CAST(ts AS DATE)) AS days, count(*) AS hours
+FROM w WHERE ts IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT CAST(ts AS DATE)) >= 2
+"""
+
+WEATHER_TIME_COVERAGE_SQL = WEATHER_HOURS_CTE + """
+, m AS (
+  SELECT strftime(ts, '%Y-%m') AS month, count(DISTINCT CAST(ts AS DATE)) AS days, count(*) AS hours
+  FROM w WHERE ts IS NOT NULL GROUP BY 1
+), gaps AS (
+  SELECT m.month, count(*) AS gap_days
+  FROM m, generate_series(CAST(m.month || '-01' AS DATE), last_day(CAST(m.month || '-01' AS DATE)), INTERVAL 1 DAY) g(d)
+  WHERE m.days >= 2 AND CAST(g.d AS DATE) NOT IN (SELECT CAST(ts AS DATE) FROM w WHERE ts IS NOT NULL)
+  GROUP BY m.month
+)
+SELECT m.month, m.days >= 2 AS covered, m.hours,
+       CASE WHEN m.days >= 2 THEN 0 ELSE m.hours END AS stray_hours,
+       CASE WHEN m.days >= 2 THEN coalesce(gaps.gap_days, 0) ELSE 0 END AS missing_days
+FROM m LEFT JOIN gaps USING (month)
+"""
+
+DISPATCH_FIELD_CONSISTENCY_SQL = """
+WITH n AS (
+  SELECT VendorID, passenger_count,
+         (passenger_count IS NULL)::INT + (RatecodeID IS NULL)::INT + (payment_type IS NULL)::INT
+         + (trip_type IS NULL)::INT + (store_and_fwd_flag IS NULL)::INT + (congestion_surcharge IS NULL)::INT AS k
+  FROM trip_records
+)
+SELECT count(*) AS rows, count(*) FILTER (WHERE k = 0) AS all_present, count(*) FILTER (WHERE k = 6) AS all_null,
+       count(*) FILTER (WHERE k BETWEEN 1 AND 5) AS partly_null,
+       count(*) FILTER (WHERE VendorID = 6 AND passenger_count IS NOT NULL) AS vendor6_with_passengers
+FROM n
+"""
+
+IMPLIED_SPEED_OUTLIERS_SQL = """
+WITH d AS (
+  SELECT *, date_diff('second', lpep_pickup_datetime, lpep_dropoff_datetime) AS secs FROM trip_records
+)
+SELECT VendorID AS vendor_id, lpep_pickup_datetime, lpep_dropoff_datetime, trip_distance, source_file,
+       round(trip_distance / (secs / 3600.0), 2) AS mph
+FROM d WHERE secs > 0 AND trip_distance / (secs / 3600.0) > 100
+"""
+
+CHARGE_IDENTITY_BY_VENDOR_SQL = """
+WITH t AS (
+  SELECT VendorID AS v, total_amount,
+         coalesce(fare_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0) + coalesce(tip_amount, 0)
+         + coalesce(tolls_amount, 0) AS five,
+         coalesce(improvement_surcharge, 0) + coalesce(congestion_surcharge, 0) + coalesce(cbd_congestion_fee, 0) AS three
+  FROM trip_records
+), c AS (
+  SELECT 'total_equals_sum_of_charges_v2' AS check_name,
+         count(*) FILTER (WHERE v = 2 AND abs(total_amount - (five + three)) > 0.01) AS failed_rows,
+         count(*) FILTER (WHERE v = 2) AS total_rows FROM t
+  UNION ALL
+  SELECT 'total_equals_sum_of_charges_v1',
+         count(*) FILTER (WHERE v = 1 AND abs(total_amount - five) > 0.01),
+         count(*) FILTER (WHERE v = 1) FROM t
+)
+SELECT check_name, failed_rows, total_rows,
+       CASE WHEN failed_rows = 0 THEN 'PASS' WHEN total_rows > 0 AND 100 * failed_rows <= 5 * total_rows THEN 'WARN'
+            ELSE 'FAIL' END AS status
+FROM c
+"""
+
+TRIP_SURPLUS_ROWS_SQL = """
+WITH g AS (
+  SELECT count(*) AS n
+  FROM trip_records
+  GROUP BY VendorID, lpep_pickup_datetime, lpep_dropoff_datetime,
+           CASE WHEN PULocationID BETWEEN 1 AND 265 THEN PULocationID END,
+           CASE WHEN DOLocationID BETWEEN 1 AND 265 THEN DOLocationID END, trip_distance, total_amount
+)
+SELECT count(*) AS key_groups, count(*) FILTER (WHERE n > 1) AS repeated_groups,
+       CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS surplus_rows
+FROM g
+"""
+
+TRIP_ZONE_ORPHANS_SQL = """
+SELECT 'pickup' AS role, PULocationID AS location_id, count(*) AS trips
+FROM trip_records
+WHERE PULocationID IS NOT NULL AND PULocationID NOT IN (SELECT LocationID FROM zone_lookup WHERE LocationID IS NOT NULL)
+GROUP BY PULocationID
+UNION ALL
+SELECT 'dropoff', DOLocationID, count(*)
+FROM trip_records
+WHERE DOLocationID IS NOT NULL AND DOLocationID NOT IN (SELECT LocationID FROM zone_lookup WHERE LocationID IS NOT NULL)
+GROUP BY DOLocationID
+"""
