@@ -66,10 +66,14 @@ class Table:
         return df.select(*[f.name for f in self.schema.fields])
 
     def _write(self, df: DataFrame, path: str, mode: str) -> None:
-        w = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(mode)
+        out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         if self.partition_by:
-            w = w.partitionBy(*self.partition_by)
-        w.parquet(path)
+            # Group rows of a partition value into few files; AQE splits a hot value (one busy
+            # day) across tasks and merges small ones, so no task writes a third of the table.
+            out = out.hint("rebalance", *self.partition_by)
+            out.write.mode(mode).partitionBy(*self.partition_by).parquet(path)
+        else:
+            out.write.mode(mode).parquet(path)
 
     def replace(self, df: DataFrame) -> None:
         """Write ``df`` as the new content (a new version; old versions stay readable)."""
@@ -171,6 +175,9 @@ def upsert_preserving(
     spark = source.sparkSession
     cols = [f.name for f in table.schema.fields]
     src = source.select(*cols)
+    if not table.exists(spark):
+        table.replace(src)
+        return
     target = table.read(spark)
     if table.partition_by:
         touched = src.select(*table.partition_by).distinct()

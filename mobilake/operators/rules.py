@@ -30,13 +30,43 @@ class RowRule:
         return f"{self.severity}: {self.field}: {self.text}"
 
 
+def rule_mask(rules: Sequence[RowRule]) -> Column:
+    """An integer with bit ``number - 1`` set for every rule the row fires (plain codegen'd
+    arithmetic; a NULL predicate sets nothing)."""
+    out = None
+    for r in rules:
+        bit = F.when(r.fires(), F.lit(1 << (r.number - 1))).otherwise(F.lit(0))
+        out = bit if out is None else out.bitwiseOR(bit)
+    return out
+
+
+def _fired(mask: Column, r: RowRule) -> Column:
+    return mask.bitwiseAND(F.lit(1 << (r.number - 1))) != 0
+
+
 def tag_issues(df: DataFrame, rules: Sequence[RowRule], issues: str = "qc_error_descriptions",
-               fired: str | None = None) -> DataFrame:
-    """Add the ordered issue messages (and optionally the fired rule numbers) of each row."""
-    cols = {issues: F.array_compact(F.array(*[F.when(r.fires(), F.lit(r.message)) for r in rules]))}
+               fired: str | None = None, mask: str = "__rule_mask") -> DataFrame:
+    """Add the ordered issue messages (and optionally the fired rule numbers) of each row.
+
+    The rules are evaluated once into a bit mask; the arrays are assembled only for rows that
+    fired something, so clean rows cost a few integer operations.
+    """
+    out = df.withColumn(mask, rule_mask(rules))
+    m = F.col(mask)
+    clean = m == 0
+    cols = {issues: F.when(clean, F.array().cast("array<string>")).otherwise(
+        F.array_compact(F.array(*[F.when(_fired(m, r), F.lit(r.message)) for r in rules])))}
     if fired:
-        cols[fired] = F.array_compact(F.array(*[F.when(r.fires(), F.lit(r.number)) for r in rules]))
-    return df.withColumns(cols)
+        cols[fired] = F.when(clean, F.array().cast("array<int>")).otherwise(
+            F.array_compact(F.array(*[F.when(_fired(m, r), F.lit(r.number)) for r in rules])))
+    return out.withColumns(cols)
+
+
+def status_from_mask(mask: str | Column, fail_rules: Sequence[int]) -> Column:
+    """PASS without fired rules, FAIL when a FAIL rule fired, else WARN."""
+    m = F.col(mask) if isinstance(mask, str) else mask
+    fail_bits = sum(1 << (n - 1) for n in fail_rules)
+    return F.when(m == 0, F.lit(PASS)).when(m.bitwiseAND(F.lit(fail_bits)) != 0, F.lit(FAIL)).otherwise(F.lit(WARN))
 
 
 def status_of(issues: str | Column = "qc_error_descriptions") -> Column:

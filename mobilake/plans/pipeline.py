@@ -86,12 +86,7 @@ class Layers:
     @functools.cached_property
     def bronze_weather(self) -> DataFrame:
         """Within each file the greatest payload hash wins; across files the earliest file wins."""
-        per_file = weather.bronze_rows(self.land.weather, self.at)
-        names = weather.landed_files(self.land.weather)
-        order = F.create_map(*[x for i, n in enumerate(names) if n is not None for x in (F.lit(n), F.lit(i))])
-        ranked = per_file.withColumn("__rank", F.coalesce(F.try_element_at(order, F.col("source_file_month")), F.lit(len(names))))
-        first = ranked.groupBy("date").agg(F.min(F.struct("__rank", *[c for c in per_file.columns if c != "date"])).alias("w"))
-        return first.select("date", *[F.col(f"w.{c}") for c in per_file.columns if c != "date"])
+        return weather.first_file_wins(self.land.weather, self.at)
 
     @functools.cached_property
     def silver_trips(self) -> DataFrame:
@@ -162,7 +157,11 @@ class Warehouse:
         zones.load_zones(self.bronze_zones, land.zones, at)
 
     def load_weather(self, land: Landing, at: dt.datetime, files: list[str] | None = None) -> None:
-        for name in files if files is not None else weather.landed_files(land.weather):
+        """Load the named weather files one by one, or every landed file in one pass."""
+        if files is None:
+            weather.load_all(self.bronze_weather, land.weather, at)
+            return
+        for name in files:
             one = land.weather.filter(F.col("source_file").eqNullSafe(F.lit(name)))
             weather.load_file(self.bronze_weather, one, at)
 

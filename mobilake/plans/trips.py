@@ -96,7 +96,7 @@ def trip_rules(as_of: dt.datetime) -> list[RowRule]:
 def row_verdicts(bronze: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Every Bronze row with the numbers of the rules it fires and its status."""
     tagged = rules.tag_issues(bronze, trip_rules(as_of), issues="__issues", fired="fired_rules")
-    return tagged.withColumn("dq_status", rules.status_from_rules("fired_rules", FAIL_RULES)).drop("__issues")
+    return tagged.withColumn("dq_status", rules.status_from_mask("__rule_mask", FAIL_RULES)).drop("__issues", "__rule_mask")
 
 
 # ---------------------------------------------------------------- repairs
@@ -130,10 +130,10 @@ def silver_rows(bronze: DataFrame, as_of: dt.datetime, at) -> DataFrame:
     FAIL rows are kept: quarantine is a status, not a deletion.
     """
     tagged = rules.tag_issues(bronze, trip_rules(as_of))
+    tagged = tagged.withColumn("dq_status", rules.status_from_mask("__rule_mask", FAIL_RULES)).drop("__rule_mask")
     repaired = repair(tagged)
     best = dedup.keep_best(repaired, schemas.TRIP_KEY, by=["fare_amount"])
-    classified = rules.classify(best)
-    return classified.withColumn("silver_at", F.lit(at).cast("timestamp")).select(
+    return best.withColumn("silver_at", F.lit(at).cast("timestamp")).select(
         *[f.name for f in schemas.SILVER_TRIPS.fields]
     )
 
