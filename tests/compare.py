@@ -31,7 +31,7 @@ def _value(v):
     if v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, (np.floating, float, Decimal)):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, (np.bool_,)):
@@ -42,6 +42,8 @@ def _value(v):
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, np.datetime64):
         return pd.Timestamp(v).to_pydatetime()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     return v
 
 
@@ -59,13 +61,32 @@ def spark_rows(df, columns: list[str]) -> list[tuple]:
     return out
 
 
+def _coarse(v):
+    """A sort key that ignores float noise below the fifth decimal."""
+    if isinstance(v, float):
+        return round(v, 4)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(spark_df, expected: pd.DataFrame, ordered: bool = False) -> None:
+    """Same columns and the same rows (as a multiset unless ``ordered``), floats within 2e-6."""
     columns = list(spark_df.columns)
     assert list(expected.columns) == columns, (list(expected.columns), columns)
     got = spark_rows(spark_df, columns)
     want = rows(expected, columns)
     if not ordered:
-        got, want = sorted(got, key=repr), sorted(want, key=repr)
+        got = sorted(got, key=lambda r: repr(_coarse(r)))
+        want = sorted(want, key=lambda r: repr(_coarse(r)))
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _close(g, w), f"{g} != {w}"

@@ -41,6 +41,17 @@ CASES = [
     (quality.explain_issues, quality.EXPLAIN_ISSUES_SQL, False),
     (quality.rule_drift, quality.RULE_DRIFT_SQL, False),
     (quality.list_rules, quality.LIST_RULES_SQL, True),
+    (layers.silver_weather_clean, layers.SILVER_WEATHER_CLEAN_SQL, False),
+    (layers.gold_dim_weather, layers.GOLD_DIM_WEATHER_SQL, False),
+    (layers.silver_zone_clean, layers.SILVER_ZONE_CLEAN_SQL, False),
+    (layers.gold_dim_zone, layers.GOLD_DIM_ZONE_SQL, False),
+    (marts.trip_analytics, marts.TRIP_ANALYTICS_SQL, False),
+    (marts.zone_performance, marts.ZONE_PERFORMANCE_SQL, False),
+    (marts.daily_kpis, marts.DAILY_KPIS_SQL, False),
+    (marts.weather_impact, marts.WEATHER_IMPACT_SQL, False),
+    (marts.demand_peaks, marts.DEMAND_PEAKS_SQL, True),
+    (marts.demand_by_weather, marts.DEMAND_BY_WEATHER_SQL, False),
+    (marts.demand_by_band, marts.DEMAND_BY_BAND_SQL, False),
 ]
 
 
@@ -51,3 +62,13 @@ def test_query_matches_reference_sql(spark, data_root, dataset, query, sql, orde
     if not os.path.isdir(folder):
         pytest.skip(f"no {dataset} tables")
     assert_same(query(spark, folder), duck(folder, sql), ordered=ordered)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_bronze_weather_load_matches_reference_sql(spark, data_root, dataset):
+    """Bronze weather apart from its load time, which no statement can know."""
+    folder = f"{data_root}/{dataset}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {dataset} tables")
+    got = layers.bronze_weather_load(spark, folder).drop("ingestion_timestamp")
+    assert_same(got, duck(folder, layers.BRONZE_WEATHER_LOAD_SQL))
