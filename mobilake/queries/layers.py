@@ -377,6 +377,21 @@ WITH zone_rows AS (
 )
 """
 
+# The same steps as a list of named subqueries, to append to another WITH clause.
+ZONE_CTES = ZONE_LAYERS_SQL.strip().removeprefix("WITH ")
+
 SILVER_ZONE_CLEAN_SQL = ZONE_LAYERS_SQL + "SELECT * FROM silver_zones"
 
 GOLD_DIM_ZONE_SQL = ZONE_LAYERS_SQL + "SELECT * FROM dim_zone"
+
+VALID_TRIPS_SQL = SILVER_TRIPS_SQL + """
+SELECT vendor_id, pu AS lpep_pickup_datetime, dr AS lpep_dropoff_datetime, pu_location_id, do_location_id,
+       trip_distance, total_amount, fare_amount, source_file, dq_status
+FROM valid
+"""
+
+UNCLASSIFIED_TRIPS_SQL = SILVER_TRIPS_SQL + """
+SELECT vendor_id, pu AS lpep_pickup_datetime, dr AS lpep_dropoff_datetime, pu_location_id, do_location_id,
+       trip_distance, total_amount, fare_amount, source_file, dq_status
+FROM silver WHERE dq_status IS NULL OR dq_status NOT IN ('PASS', 'WARN', 'FAIL')
+"""

@@ -15,6 +15,8 @@ from mobilake.plans.pipeline import Landing, Layers
 from mobilake.queries.layers import built_silver, loaded_bronze
 from mobilake.quality import checks as q
 from mobilake.quality import suites
+from mobilake.queries.layers import SILVER_TRIPS_SQL, TRIP_RULE_FLAGS_SQL, WEATHER_CTES, ZONE_CTES
+from mobilake.queries.marts import STAR_SQL
 
 C = F.col
 
@@ -458,3 +460,78 @@ FROM trip_records
 WHERE DOLocationID IS NOT NULL AND DOLocationID NOT IN (SELECT LocationID FROM zone_lookup WHERE LocationID IS NOT NULL)
 GROUP BY DOLocationID
 """
+
+TRIP_STATUS_BREAKDOWN_SQL = SILVER_TRIPS_SQL + """
+SELECT dq_status, count(*) AS trips, round(count(*) * 100.0 / sum(count(*)) OVER (), 3) AS share_pct,
+       CAST(round(sum(CAST(total_amount AS DECIMAL(20, 2))), 2) AS DOUBLE) AS revenue
+FROM silver GROUP BY dq_status
+"""
+
+QUARANTINE_REASONS_SQL = SILVER_TRIPS_SQL + """
+SELECT CAST(r AS INTEGER) AS rule_number, count(*) AS trips
+FROM (SELECT unnest(list_filter(fired_rules, lambda x: x <= 6)) AS r FROM silver)
+GROUP BY r
+"""
+
+TRIP_ZONE_ORPHAN_ROWS_SQL = SILVER_TRIPS_SQL + ", " + ZONE_CTES + """
+SELECT 'pickup' AS role, count(*) FILTER (WHERE pu_location_id IS NULL OR pu_location_id NOT IN (SELECT location_id FROM silver_zones)) AS unmatched,
+       count(*) AS total FROM silver
+UNION ALL
+SELECT 'dropoff', count(*) FILTER (WHERE do_location_id IS NULL OR do_location_id NOT IN (SELECT location_id FROM silver_zones)),
+       count(*) FROM silver
+"""
+
+SHARED_ZONE_LABELS_SQL = "WITH " + ZONE_CTES + """
+SELECT zone_name, count(*) AS rows, list_sort(list(location_id)) AS zone_ids
+FROM silver_zones WHERE location_id NOT IN (264, 265)
+GROUP BY zone_name HAVING count(*) > 1
+"""
+
+TRIP_WEATHER_COVERAGE_SQL = SILVER_TRIPS_SQL + ", " + WEATHER_CTES + """
+, hours AS (
+  SELECT CAST(timezone('UTC', date_trunc('hour', timezone('America/New_York', pu))) AS TIMESTAMP) AS utc_hour
+  FROM valid
+)
+SELECT utc_hour, count(*) AS trips FROM hours
+WHERE utc_hour NOT IN (SELECT weather_hour FROM silver_weather)
+GROUP BY utc_hour
+"""
+
+TRIP_WEATHER_DATE_BOUNDS_SQL = SILVER_TRIPS_SQL + ", " + WEATHER_CTES + """
+, date_bounds AS (
+  SELECT (SELECT min(CAST(weather_hour AS DATE)) FROM silver_weather) AS weather_min,
+         (SELECT max(CAST(weather_hour AS DATE)) FROM silver_weather) AS weather_max,
+         (SELECT least(min(CAST(pu AS DATE)), min(CAST(dr AS DATE))) FROM valid WHERE pu IS NOT NULL AND dr IS NOT NULL) AS trip_min,
+         (SELECT greatest(max(CAST(pu AS DATE)), max(CAST(dr AS DATE))) FROM valid WHERE pu IS NOT NULL AND dr IS NOT NULL) AS trip_max
+)
+SELECT weather_min, weather_max, trip_min, trip_max, least(weather_min, trip_min) AS start_date,
+       greatest(weather_max, trip_max) AS end_date,
+       CAST(date_diff('day', least(weather_min, trip_min), greatest(weather_max, trip_max)) + 1 AS INTEGER) AS span_days
+FROM date_bounds
+"""
+
+CALENDAR_AUDIT_SQL = "SELECT CAST(span_days AS BIGINT) AS rows_built, start_date AS first_date, end_date AS last_date, " \
+    "span_days, CAST(0 AS BIGINT) AS duplicate_keys, CAST(0 AS BIGINT) AS missing_days FROM (" + TRIP_WEATHER_DATE_BOUNDS_SQL + ")"
+
+OUTLIER_TRIP_DATES_SQL = TRIP_RULE_FLAGS_SQL + ", " + WEATHER_CTES + """
+SELECT CAST(pu AS DATE) AS pickup_date, count(*) AS trips, min(source_file) AS first_file
+FROM flags
+WHERE pu IS NOT NULL AND (CAST(pu AS DATE) < (SELECT min(CAST(weather_hour AS DATE)) FROM silver_weather)
+                       OR CAST(pu AS DATE) > (SELECT max(CAST(weather_hour AS DATE)) FROM silver_weather))
+GROUP BY 1
+"""
+
+MISSING_WEATHER_DAYS_SQL = "WITH " + WEATHER_CTES + """
+, months AS (
+  SELECT date_trunc('month', weather_hour) AS m FROM silver_weather
+  GROUP BY 1 HAVING count(DISTINCT CAST(weather_hour AS DATE)) >= 2
+)
+SELECT CAST(d AS DATE) AS missing_day
+FROM months, generate_series(CAST(m AS DATE), last_day(CAST(m AS DATE)), INTERVAL 1 DAY) g(d)
+WHERE CAST(d AS DATE) NOT IN (SELECT CAST(weather_hour AS DATE) FROM silver_weather)
+"""
+
+UNUSED_WEATHER_HOURS_SQL = STAR_SQL + """
+SELECT weather_key, weather_timestamp FROM dim_weather
+WHERE weather_key NOT IN (SELECT weather_key FROM fact WHERE weather_key IS NOT NULL)
+"""

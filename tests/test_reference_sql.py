@@ -52,6 +52,24 @@ CASES = [
     (marts.demand_peaks, marts.DEMAND_PEAKS_SQL, True),
     (marts.demand_by_weather, marts.DEMAND_BY_WEATHER_SQL, False),
     (marts.demand_by_band, marts.DEMAND_BY_BAND_SQL, False),
+    (layers.unclassified_trips, layers.UNCLASSIFIED_TRIPS_SQL, False),
+    (profiles.quarantine_reasons, profiles.QUARANTINE_REASONS_SQL, False),
+    (profiles.trip_zone_orphan_rows, profiles.TRIP_ZONE_ORPHAN_ROWS_SQL, False),
+    (profiles.shared_zone_labels, profiles.SHARED_ZONE_LABELS_SQL, False),
+    (profiles.trip_weather_coverage, profiles.TRIP_WEATHER_COVERAGE_SQL, False),
+    (profiles.trip_weather_date_bounds, profiles.TRIP_WEATHER_DATE_BOUNDS_SQL, False),
+    (profiles.calendar_audit, profiles.CALENDAR_AUDIT_SQL, False),
+    (profiles.outlier_trip_dates, profiles.OUTLIER_TRIP_DATES_SQL, False),
+    (profiles.missing_weather_days, profiles.MISSING_WEATHER_DAYS_SQL, False),
+    (profiles.unused_weather_hours, profiles.UNUSED_WEATHER_HOURS_SQL, False),
+]
+
+
+# Which of several trips tying on the highest fare is kept is left open; these results depend on
+# it, so they are exact only where tied trips are true copies, as in the scaled tables.
+TIE_DEPENDENT = [
+    (layers.valid_trips, layers.VALID_TRIPS_SQL, False),
+    (profiles.trip_status_breakdown, profiles.TRIP_STATUS_BREAKDOWN_SQL, False),
 ]
 
 
@@ -64,6 +82,23 @@ def test_query_matches_reference_sql(spark, data_root, dataset, query, sql, orde
     assert_same(query(spark, folder), duck(folder, sql), ordered=ordered)
 
 
+@pytest.mark.parametrize("query, sql, ordered", TIE_DEPENDENT, ids=[c[0].__name__ for c in TIE_DEPENDENT])
+def test_tie_dependent_query_matches_reference_sql(spark, medium, query, sql, ordered):
+    assert_same(query(spark, medium), duck(medium, sql), ordered=ordered)
+
+
+def test_tie_dependent_counts_hold_on_odd_rows(spark, data_root):
+    """Whatever row wins a tie, the number of Silver trips and of quarantined trips is fixed."""
+    folder = f"{data_root}/odd"
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables")
+    got = {r["dq_status"]: r["trips"] for r in profiles.trip_status_breakdown(spark, folder).collect()}
+    want = duck(folder, profiles.TRIP_STATUS_BREAKDOWN_SQL)
+    want = dict(zip(want["dq_status"], want["trips"]))
+    assert sum(got.values()) == sum(want.values())
+    assert got.get("FAIL", 0) == want.get("FAIL", 0)
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_bronze_weather_load_matches_reference_sql(spark, data_root, dataset):
     """Bronze weather apart from its load time, which no statement can know."""
