@@ -125,10 +125,14 @@ def append_new_batches(table: Table, source: DataFrame, batch_col: str = "source
     """Append every row of each batch (file) whose name the table does not hold yet.
 
     A corrected file re-sent under a loaded name is ignored, so reruns and restarts add nothing.
-    The loaded names are few (one per file), so the anti-join runs against a small distinct set.
+    The loaded names are few (one per file) and, once their count is checked, broadcast, so the
+    new rows are filtered where they are read instead of being shuffled.
     """
+    from mobilake.operators.joins import broadcast_checked
+
     spark = source.sparkSession
-    fresh = new_rows(source, table.read(spark), [batch_col])
+    loaded = broadcast_checked(_key_side(table.read(spark), [batch_col]))
+    fresh = source.join(loaded, _match(source, loaded, [batch_col], True), "left_anti")
     table.append(fresh)
     return fresh
 
@@ -160,6 +164,9 @@ def upsert(table: Table, source: DataFrame, keys: Sequence[str], null_safe: bool
     src = source.select(*[f.name for f in table.schema.fields])
     if check_keys:
         assert_unique_keys(src, keys)
+    if not table.exists(spark):
+        table.replace(src)
+        return
     table.replace(merged_upsert(table.read(spark), src, keys, null_safe))
 
 
@@ -223,3 +230,20 @@ def merge_metrics(before: DataFrame, after: DataFrame, keys: Sequence[str], igno
         F.count_if(F.col("__a").isNull()).alias("deleted"),
         F.count_if(matched & same).alias("unchanged"),
     )
+
+
+def compare_tables(a: DataFrame, b: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
+    """Rows of each side and whether the two are equal as multisets, in one aggregate.
+
+    Rows are grouped on every column but ``ignore`` (NULLs equal); a group whose counts differ
+    between the sides makes the tables unequal.
+    """
+    cols = [c for c in a.columns if c not in ignore]
+    both = a.select(*cols, F.lit(1).alias("__a"), F.lit(0).alias("__b")).unionByName(
+        b.select(*cols, F.lit(0).alias("__a"), F.lit(1).alias("__b")))
+    g = both.groupBy(*cols).agg(F.sum("__a").alias("na"), F.sum("__b").alias("nb"))
+    return g.agg(
+        F.coalesce(F.sum("na"), F.lit(0)).cast("bigint").alias("rows_a"),
+        F.coalesce(F.sum("nb"), F.lit(0)).cast("bigint").alias("rows_b"),
+        (F.count_if(F.col("na") != F.col("nb")) == 0).alias("equal"),
+    )

@@ -199,7 +199,7 @@ def monthly_refresh(
     wh.load_trips(land, year_month, at)
     wh.load_zones(land, at)
     wh.load_weather(land, at)
-    audits.audit_bronze(spark, wh, land, run_id=str(uuid.uuid4()), run_ts=now(), enforce=enforce)
+    audits.audit_bronze(spark, wh, land, run_id=str(uuid.uuid4()), run_ts=now(), enforce=enforce, year_month=year_month)
     wh.build_silver_trips(spark, as_of, at)
     wh.build_silver_zones(spark, at)
     wh.build_silver_weather(spark, at)

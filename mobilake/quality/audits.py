@@ -95,7 +95,7 @@ def gate_verdict(results: DataFrame, rules: DataFrame, layer: str) -> dict:
     if layer in ("bronze", "silver"):
         row = history.layer_gate(results, rules).first()
         return row.asDict() if row else {"verdict": "PROCEED", "blocking_names": []}
-    r = history._with_blocking(history.distinct_results(results), rules)
+    r = history.with_blocking(history.distinct_results(results), rules)
     row = r.agg(
         F.count_if(C("blocking") & (C("status") == "FAIL")).alias("blocking_failed"),
         F.sort_array(F.collect_set(F.when(C("blocking") & (C("status") == "FAIL"), C("check_name")))).alias("blocking_names"),
@@ -117,8 +117,14 @@ def record(spark: SparkSession, results_table: merge.Table, log_table: merge.Tab
     return stored
 
 
-def audit_bronze(spark: SparkSession, wh, land, run_id: str, run_ts: dt.datetime, enforce: bool = False) -> DataFrame:
-    pairs = bronze_suites(wh.bronze_trips.read(spark), wh.bronze_zones.read(spark), wh.bronze_weather.read(spark), land.trips)
+def audit_bronze(spark: SparkSession, wh, land, run_id: str, run_ts: dt.datetime, enforce: bool = False,
+                 year_month: str | None = None) -> DataFrame:
+    """The Bronze audit. With ``year_month`` load fidelity compares only that month's landed files,
+    so files still waiting for their month do not look like lost rows."""
+    from mobilake.sources.landing import of_month
+
+    landed = land.trips if year_month is None else of_month(land.trips, year_month)
+    pairs = bronze_suites(wh.bronze_trips.read(spark), wh.bronze_zones.read(spark), wh.bronze_weather.read(spark), landed)
     checks = [c for cs, _ in pairs for c in cs]
     return record(spark, wh.dq_results, wh.dq_run_log, evaluate(pairs, run_id, run_ts), checks, run_id, "bronze", enforce)
 

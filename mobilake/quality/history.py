@@ -43,7 +43,7 @@ def rule_flags(rules: DataFrame) -> DataFrame:
     )
 
 
-def _with_blocking(results: DataFrame, rules: DataFrame) -> DataFrame:
+def with_blocking(results: DataFrame, rules: DataFrame) -> DataFrame:
     flags = broadcast_checked(rule_flags(rules).select(*RULE_KEY, "blocking"))
     return results.join(flags, RULE_KEY, "left").withColumn("blocking", F.coalesce(C("blocking"), F.lit(False)))
 
@@ -106,7 +106,7 @@ def run_status_counts(results: DataFrame, run_id: str | None = None) -> DataFram
 
 def run_summary(results: DataFrame, rules: DataFrame) -> DataFrame:
     """Per run and layer: tables, checks and statuses, and the layer's overall verdict."""
-    r = _with_blocking(distinct_results(results), rules)
+    r = with_blocking(distinct_results(results), rules)
     g = r.groupBy("run_id", "layer").agg(
         F.max("run_ts").alias("run_ts"),
         F.count_distinct("table_name").cast("int").alias("tables_checked"),
@@ -126,7 +126,7 @@ def run_summary(results: DataFrame, rules: DataFrame) -> DataFrame:
 
 def layer_gate(results: DataFrame, rules: DataFrame, min_failures: int = 5, quarantine_limit: float = 5.0) -> DataFrame:
     """Per Bronze or Silver run: may the next layer proceed? The first matching reason wins."""
-    r = _with_blocking(distinct_results(results), rules).filter(C("layer").isin("bronze", "silver"))
+    r = with_blocking(distinct_results(results), rules).filter(C("layer").isin("bronze", "silver"))
     failed = C("status") == "FAIL"
     g = r.groupBy("run_id").agg(
         F.max("layer").alias("layer"),

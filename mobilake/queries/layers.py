@@ -25,6 +25,28 @@ def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
     return Warehouse(run_folder(spark, purpose))
 
 
+def loaded_trips(spark: SparkSession, folder: str, purpose: str) -> tuple[Landing, Warehouse]:
+    """Only the Bronze trip table: the three monthly loads in turn, into a new warehouse."""
+    land = Landing(spark, folder)
+    wh = _warehouse(spark, purpose)
+    for ym in MONTHS:
+        wh.load_trips(land, ym, now())
+    return land, wh
+
+
+def built_silver_trips(spark: SparkSession, folder: str, purpose: str) -> tuple[Landing, Warehouse]:
+    """Bronze and Silver trips only."""
+    land, wh = loaded_trips(spark, folder, purpose)
+    wh.build_silver_trips(spark, DEFAULT_AS_OF, now())
+    return land, wh
+
+
+def built_weather_dimension(spark: SparkSession, land: Landing, wh: Warehouse) -> None:
+    wh.load_weather(land, now())
+    wh.build_silver_weather(spark, now())
+    weather.build_dim(wh.dim_weather, wh.silver_weather.read(spark))
+
+
 def loaded_bronze(spark: SparkSession, folder: str, purpose: str = "bronze") -> tuple[Landing, Warehouse]:
     """Run the three Bronze loads, one trip month after another, into a new warehouse."""
     land = Landing(spark, folder)
@@ -95,8 +117,7 @@ def trip_repairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_trip_clean(spark: SparkSession, folder: str) -> DataFrame:
     """The Silver trip table: built from Bronze and upserted on the trip key."""
-    _, wh = loaded_bronze(spark, folder, "silver-trips")
-    wh.build_silver_trips(spark, DEFAULT_AS_OF, now())
+    _, wh = built_silver_trips(spark, folder, "silver-trips")
     return wh.silver_trips.read(spark)
 
 
@@ -160,12 +181,20 @@ def gold_dim_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    _, wh = built_gold(spark, folder, "dim-date")
+    """The calendar over the weather dimension's dates and the valid trips' dates."""
+    land, wh = built_silver_trips(spark, folder, "dim-date")
+    built_weather_dimension(spark, land, wh)
+    valid = trips.valid_trips(wh.silver_trips.read(spark))
+    weather.build_calendar(wh.dim_date, wh.dim_weather.read(spark).select("weather_date"), valid)
     return wh.dim_date.read(spark)
 
 
 def gold_fact_trip(spark: SparkSession, folder: str) -> DataFrame:
-    _, wh = built_gold(spark, folder, "fact")
+    """The trip fact, upserted from valid Silver trips and the weather dimension."""
+    land, wh = built_silver_trips(spark, folder, "fact")
+    built_weather_dimension(spark, land, wh)
+    valid = trips.valid_trips(wh.silver_trips.read(spark))
+    trips.build_fact(wh.fact, valid, wh.dim_weather.read(spark).select("weather_key"), now())
     return wh.fact.read(spark)
 
 
@@ -173,8 +202,7 @@ def gold_fact_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_merge_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Rerun the Silver trip upsert on the same Bronze input and count what it changed."""
-    _, wh = loaded_bronze(spark, folder, "merge-metrics")
-    wh.build_silver_trips(spark, DEFAULT_AS_OF, now())
+    _, wh = built_silver_trips(spark, folder, "merge-metrics")
     before_path = wh.silver_trips.current(spark)
     wh.build_silver_trips(spark, DEFAULT_AS_OF, now())
     before = spark.read.schema(schemas.SILVER_TRIPS).parquet(before_path)
@@ -211,16 +239,15 @@ def trip_backfill(spark: SparkSession, folder: str) -> DataFrame:
     whole.build_silver_zones(spark, at)
     whole.build_silver_weather(spark, at)
     whole.build_gold(spark, at)
-    rows = []
+    out = None
     for name, table in monthly.tables().items():
         if name.startswith("dq_"):
             continue
-        a, b = table.read(spark), whole.tables()[name].read(spark)
-        cols = [c for c in a.columns if c not in STAMPS]
-        a, b = a.select(*cols), b.select(*cols)
-        same = a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
-        rows.append((name, a.count(), b.count(), same))
-    return spark.createDataFrame(rows, "table_name string, rows_month_by_month bigint, rows_all_at_once bigint, equal boolean")
+        cmp = merge.compare_tables(table.read(spark), whole.tables()[name].read(spark), ignore=STAMPS)
+        part = cmp.select(F.lit(name).alias("table_name"), F.col("rows_a").alias("rows_month_by_month"),
+                          F.col("rows_b").alias("rows_all_at_once"), "equal")
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 # ------------------------------------------------------------------ reference SQL (DuckDB)

@@ -12,7 +12,7 @@ from mobilake.operators import clean, profile, rules
 from mobilake.operators.joins import broadcast_checked, missing_names
 from mobilake.plans import trips, weather
 from mobilake.plans.pipeline import Landing, Layers
-from mobilake.queries.layers import built_silver, loaded_bronze
+from mobilake.queries.layers import built_silver_trips, loaded_trips
 from mobilake.quality import checks as q
 from mobilake.quality import suites
 from mobilake.queries.layers import SILVER_TRIPS_SQL, TRIP_RULE_FLAGS_SQL, WEATHER_CTES, ZONE_CTES
@@ -170,14 +170,14 @@ def outlier_trip_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_load_fidelity(spark: SparkSession, folder: str) -> DataFrame:
     """Prove the Bronze trip load lost no rows or files and added no NULLs."""
-    land, wh = loaded_bronze(spark, folder, "fidelity")
+    land, wh = loaded_trips(spark, folder, "fidelity")
     m = suites.load_fidelity(land.trips, wh.bronze_trips.read(spark))
     return m.select("check_name", "failed_rows", "total_rows", q.grade(C("failed_rows"), C("total_rows"), F.lit(0.0)).alias("status"))
 
 
 def landed_files_missing(spark: SparkSession, folder: str) -> DataFrame:
     """Trip files that stopped between layers: landed but not in Bronze, or not in Silver."""
-    land, wh = built_silver(spark, folder, "files")
+    land, wh = built_silver_trips(spark, folder, "files")
     bronze = wh.bronze_trips.read(spark)
     silver = wh.silver_trips.read(spark)
     a = missing_names(land.trips, bronze, "source_file").select(F.lit("landed_to_bronze").alias("stage"), "source_file")
@@ -185,6 +185,25 @@ def landed_files_missing(spark: SparkSession, folder: str) -> DataFrame:
     return a.unionByName(b)
 
 
+def rule_firing_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rows firing each of the twenty row rules, with the rule's severity: which faults
+    the source sends and how often, before deduplication."""
+    L = _layers(spark, folder)
+    v = trips.row_verdicts(L.bronze_trips, L.as_of)
+    counts = v.select(F.explode("fired_rules").alias("rule_number")).groupBy("rule_number").agg(F.count(F.lit(1)).alias("rows"))
+    severity = F.create_map(*[x for r in trips.trip_rules(L.as_of) for x in (F.lit(r.number), F.lit(r.severity))])
+    return counts.select(C("rule_number").cast("int"), severity[C("rule_number")].alias("severity"), "rows")
+
+
+def late_trip_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file, trips whose pickup month precedes the month the file is named for."""
+    t = Landing(spark, folder).trips
+    file_month = F.regexp_extract("source_file", r"([0-9]{4}-[0-9]{2})", 1)
+    pickup_month = F.date_format("lpep_pickup_datetime", "yyyy-MM")
+    late = t.filter((file_month != "") & (pickup_month < file_month))
+    return late.groupBy("source_file", pickup_month.alias("pickup_month")).agg(F.count(F.lit(1)).alias("trips"))
+
+
 # ------------------------------------------------------------------ Silver
 
 def trip_status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,7 +266,7 @@ def trip_weather_date_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_trip_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Row conservation, revenue, files carried through and duplicate rate, Bronze to Silver."""
-    _, wh = built_silver(spark, folder, "reconcile")
+    _, wh = built_silver_trips(spark, folder, "reconcile")
     m = suites.trip_reconciliation(wh.bronze_trips.read(spark), wh.silver_trips.read(spark))
     thr = F.when(C("check_name") == "dedup_removal_rate", 5.0).otherwise(0.0)
     return m.select("check_name", "failed_rows", "total_rows", q.grade(C("failed_rows"), C("total_rows"), thr).alias("status"))
@@ -535,3 +554,16 @@ UNUSED_WEATHER_HOURS_SQL = STAR_SQL + """
 SELECT weather_key, weather_timestamp FROM dim_weather
 WHERE weather_key NOT IN (SELECT weather_key FROM fact WHERE weather_key IS NOT NULL)
 """
+
+RULE_FIRING_COUNTS_SQL = TRIP_RULE_FLAGS_SQL + """
+SELECT CAST(r AS INTEGER) AS rule_number, CASE WHEN r <= 6 THEN 'FAIL' ELSE 'WARN' END AS severity, count(*) AS rows
+FROM (SELECT unnest(fired_rules) AS r FROM flags) GROUP BY r
+"""
+
+LATE_TRIP_ARRIVALS_SQL = """
+SELECT source_file, strftime(lpep_pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS trips
+FROM trip_records
+WHERE regexp_extract(source_file, '([0-9]{4}-[0-9]{2})', 1) <> ''
+  AND strftime(lpep_pickup_datetime, '%Y-%m') < regexp_extract(source_file, '([0-9]{4}-[0-9]{2})', 1)
+GROUP BY ALL
+"""

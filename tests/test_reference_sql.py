@@ -62,6 +62,8 @@ CASES = [
     (profiles.outlier_trip_dates, profiles.OUTLIER_TRIP_DATES_SQL, False),
     (profiles.missing_weather_days, profiles.MISSING_WEATHER_DAYS_SQL, False),
     (profiles.unused_weather_hours, profiles.UNUSED_WEATHER_HOURS_SQL, False),
+    (profiles.rule_firing_counts, profiles.RULE_FIRING_COUNTS_SQL, False),
+    (profiles.late_trip_arrivals, profiles.LATE_TRIP_ARRIVALS_SQL, False),
 ]
 
 
