@@ -14,11 +14,16 @@ BROADCAST_MAX_ROWS = 2_000_000
 def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only when it is proven small; otherwise leave the join to the planner.
 
-    The row count is taken first (dimensions are small, so this is cheap). A larger side falls
-    back to the shuffle join the optimizer picks, and AQE may still broadcast it at run time.
+    The side is cached while its rows are counted, so a small side is computed once for the
+    count, the broadcast and any later use. A larger side is released again and falls back to
+    the shuffle join the optimizer picks; AQE may still broadcast it at run time.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    cached = df.persist()
+    n = cached.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df
 
 
 def orphan_keys(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
