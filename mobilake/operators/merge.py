@@ -3,8 +3,8 @@
 A table is a folder of committed versions (``v000001``, ``v000002``...). Readers take the newest
 version whose write committed (Spark leaves ``_SUCCESS``). Insert-only tables append to their
 newest version; upserts and full refreshes write a new version, because Spark cannot overwrite a
-path it is reading from. The fact table is the exception: it is partitioned by date and an upsert
-rewrites only the partitions the new rows touch. One writer per table is assumed.
+path it is reading from, and a failed write leaves no ``_SUCCESS`` so readers keep the previous
+version. Nothing is ever deleted. One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -84,20 +84,6 @@ class Table:
         cur = self.current(spark)
         self._write(df, cur or self._next(spark), "append")
 
-    def overwrite_partitions(self, df: DataFrame) -> None:
-        """Replace exactly the partitions present in ``df`` in the newest version."""
-        spark = df.sparkSession
-        cur = self.current(spark)
-        if cur is None:
-            self._write(df, self._next(spark), "overwrite")
-            return
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            self._write(df, cur, "overwrite")
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
 
 def _key_side(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct keys of ``df`` under private names, so self-joins stay unambiguous."""
@@ -170,14 +156,12 @@ def upsert(table: Table, source: DataFrame, keys: Sequence[str], null_safe: bool
     table.replace(merged_upsert(table.read(spark), src, keys, null_safe))
 
 
-def upsert_preserving(
-    table: Table, source: DataFrame, key: str, preserve: Sequence[str], checkpoint: bool = True
-) -> None:
+def upsert_preserving(table: Table, source: DataFrame, key: str, preserve: Sequence[str]) -> None:
     """Upsert on ``key`` where matched rows keep their ``preserve`` columns (first insert time).
 
-    For a partitioned table only the partitions the source touches are read and rewritten; the
-    key must determine the partition, as a trip key fixes its pickup date. The merged rows are
-    checkpointed to the shared folder so the rewrite never reads the files it replaces.
+    The merged table is written as a new committed version, so readers never see a partial
+    merge and no existing file is removed; a partitioned table is written partition by
+    partition, rebalanced so one busy partition value is split over several tasks.
     """
     spark = source.sparkSession
     cols = [f.name for f in table.schema.fields]
@@ -186,22 +170,13 @@ def upsert_preserving(
         table.replace(src)
         return
     target = table.read(spark)
-    if table.partition_by:
-        touched = src.select(*table.partition_by).distinct()
-        target = target.join(touched, table.partition_by, "left_semi")
     old = target.select(key, *[F.col(c).alias(f"__old_{c}") for c in preserve])
     joined = src.join(old, key, "left")
     merged_src = joined.select(
         *[F.coalesce(F.col(f"__old_{c}"), F.col(c)).alias(c) if c in preserve else F.col(c) for c in cols]
     )
     untouched = target.join(src.select(key), key, "left_anti")
-    merged = untouched.select(*cols).unionByName(merged_src)
-    if table.partition_by:
-        if checkpoint:
-            merged = merged.checkpoint(eager=True)
-        table.overwrite_partitions(merged)
-    else:
-        table.replace(merged)
+    table.replace(untouched.select(*cols).unionByName(merged_src))
 
 
 def replace_run(table: Table, rows: DataFrame, run_id: str, layer: str) -> None:

@@ -166,8 +166,14 @@ class Warehouse:
             weather.load_file(self.bronze_weather, one, at)
 
     # -- Silver
-    def build_silver_trips(self, spark: SparkSession, as_of: dt.datetime, at: dt.datetime) -> None:
-        trips.build_silver(self.silver_trips, self.bronze_trips.read(spark), as_of, at)
+    def build_silver_trips(self, spark: SparkSession, as_of: dt.datetime, at: dt.datetime,
+                           year_month: str | None = None) -> None:
+        """Rebuild Silver trips from all of Bronze, or fold in only one month's files."""
+        bronze = self.bronze_trips.read(spark)
+        if year_month is None:
+            trips.build_silver(self.silver_trips, bronze, as_of, at)
+        else:
+            trips.build_silver_increment(self.silver_trips, landing.of_month(bronze, year_month), as_of, at)
 
     def build_silver_zones(self, spark: SparkSession, at: dt.datetime) -> None:
         zones.build_silver(self.silver_zones, self.bronze_zones.read(spark), at)
@@ -176,11 +182,15 @@ class Warehouse:
         weather.build_silver(self.silver_weather, self.bronze_weather.read(spark), at)
 
     # -- Gold: dimensions first, the fact after its weather dimension, the calendar last
-    def build_gold(self, spark: SparkSession, at: dt.datetime) -> None:
+    def build_gold(self, spark: SparkSession, at: dt.datetime, silver_at: dt.datetime | None = None) -> None:
+        """Dimensions, then the fact, then the calendar. With ``silver_at`` the fact takes only the
+        Silver rows written at that time (the latest increment); otherwise every valid row."""
         zones.build_dim(self.dim_zone, self.silver_zones.read(spark))
         weather.build_dim(self.dim_weather, self.silver_weather.read(spark))
-        valid = trips.valid_trips(self.silver_trips.read(spark))
-        trips.build_fact(self.fact, valid, self.dim_weather.read(spark).select("weather_key"), at)
+        silver = self.silver_trips.read(spark)
+        valid = trips.valid_trips(silver)
+        changed = valid if silver_at is None else valid.filter(F.col("silver_at") == F.lit(silver_at).cast("timestamp"))
+        trips.build_fact(self.fact, changed, self.dim_weather.read(spark).select("weather_key"), at)
         weather.build_calendar(self.dim_date, self.dim_weather.read(spark).select("weather_date"), valid)
 
 
@@ -200,11 +210,11 @@ def monthly_refresh(
     wh.load_zones(land, at)
     wh.load_weather(land, at)
     audits.audit_bronze(spark, wh, land, run_id=str(uuid.uuid4()), run_ts=now(), enforce=enforce, year_month=year_month)
-    wh.build_silver_trips(spark, as_of, at)
+    wh.build_silver_trips(spark, as_of, at, year_month=year_month)
     wh.build_silver_zones(spark, at)
     wh.build_silver_weather(spark, at)
     audits.audit_silver(spark, wh, run_id=str(uuid.uuid4()), run_ts=now(), enforce=enforce)
-    wh.build_gold(spark, at)
+    wh.build_gold(spark, at, silver_at=at)
     audits.audit_gold(spark, wh, run_id=str(uuid.uuid4()), run_ts=now(), enforce=enforce)
     return wh.dq_run_log.read(spark)
 
@@ -213,14 +223,15 @@ def backfill(
     spark: SparkSession, land: Landing, wh: Warehouse, months: list[str] = MONTHS,
     as_of: dt.datetime = DEFAULT_AS_OF, at: dt.datetime | None = None,
 ) -> Warehouse:
-    """Take every month through Bronze, Silver and Gold one month at a time (no audits)."""
-    at = at or now()
+    """Take every month through Bronze, Silver and Gold one month at a time (no audits); each
+    month's Silver and fact work covers only that month's trips and the rows they compete with."""
     for ym in months:
-        wh.load_trips(land, ym, at)
-        wh.load_zones(land, at)
-        wh.load_weather(land, at)
-        wh.build_silver_trips(spark, as_of, at)
-        wh.build_silver_zones(spark, at)
-        wh.build_silver_weather(spark, at)
-        wh.build_gold(spark, at)
+        stamp = at or now()
+        wh.load_trips(land, ym, stamp)
+        wh.load_zones(land, stamp)
+        wh.load_weather(land, stamp)
+        wh.build_silver_trips(spark, as_of, stamp, year_month=ym)
+        wh.build_silver_zones(spark, stamp)
+        wh.build_silver_weather(spark, stamp)
+        wh.build_gold(spark, stamp, silver_at=stamp)
     return wh

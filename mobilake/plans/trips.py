@@ -143,6 +143,27 @@ def build_silver(table: merge.Table, bronze: DataFrame, as_of: dt.datetime, at)
     merge.upsert(table, silver_rows(bronze, as_of, at), schemas.TRIP_KEY, null_safe=True, check_keys=False)
 
 
+def build_silver_increment(table: merge.Table, new_bronze: DataFrame, as_of: dt.datetime, at) -> None:
+    """Upsert only the trips of newly loaded Bronze rows.
+
+    Their best rows compete with the stored Silver rows of the same keys, and keeping the best
+    row is associative, so the table ends as a rebuild from all of Bronze would leave it while
+    the work grows with the new month, not with the history.
+    """
+    spark = new_bronze.sparkSession
+    fresh = silver_rows(new_bronze, as_of, at)
+    stored = table.read(spark)
+    keys = fresh.select(*[F.col(k).alias(f"__k_{k}") for k in schemas.TRIP_KEY]).distinct()
+    cond = None
+    for k in schemas.TRIP_KEY:
+        term = stored[k].eqNullSafe(keys[f"__k_{k}"])
+        cond = term if cond is None else cond & term
+    rivals = stored.join(keys, cond, "left_semi")
+    best = dedup.keep_best(fresh.unionByName(rivals), schemas.TRIP_KEY, by=["fare_amount"])
+    best = best.withColumn("silver_at", F.lit(at).cast("timestamp"))
+    merge.upsert(table, best, schemas.TRIP_KEY, null_safe=True, check_keys=False)
+
+
 def valid_trips(silver: DataFrame) -> DataFrame:
     return rules.valid_rows(silver)
 
@@ -167,30 +188,42 @@ def weather_hour_key(pickup: str = "lpep_pickup_datetime") -> Column:
     return hour_key(local_to_utc(pickup))
 
 
-def fact_rows(valid: DataFrame, dim_weather_keys: DataFrame, at) -> DataFrame:
-    """The 31-column trip fact from valid Silver trips and the weather dimension's keys.
+def trip_times(df: DataFrame) -> DataFrame:
+    """Wall-clock pickup and dropoff dates and the duration in minutes (rounded to 2)."""
+    return df.withColumns({
+        "pickup_date": F.to_date("lpep_pickup_datetime"),
+        "dropoff_date": F.to_date("lpep_dropoff_datetime"),
+        "trip_duration_minutes": F.round(wall_seconds("lpep_pickup_datetime", "lpep_dropoff_datetime") / 60.0, 2),
+    })
 
-    ``dim_weather_keys`` holds one ``weather_key`` per hour; it is small and joined by broadcast
-    when its size allows.
+
+def join_hourly(df: DataFrame, weather_keys: DataFrame) -> DataFrame:
+    """Attach the weather hour a New York pickup falls in, as ``weather_key``: the pickup read as
+    local time, converted to UTC and truncated to the hour, when the hourly dimension has it.
+
+    ``weather_keys`` holds one ``weather_key`` per hour; it is small and joined by broadcast when
+    its size allows, so the trips are not shuffled.
     """
     from mobilake.operators.joins import broadcast_checked
 
-    keyed = valid.withColumns({
-        "trip_key": trip_key(),
-        "__hour": weather_hour_key(),
-    })
-    hours = broadcast_checked(dim_weather_keys.select(F.col("weather_key").alias("__hour")).distinct())
-    joined = keyed.join(hours.withColumn("weather_key", F.col("__hour")), "__hour", "left")
-    return joined.select(
+    hours = broadcast_checked(weather_keys.select(F.col("weather_key").alias("__hour")).distinct())
+    keyed = df.withColumn("__hour", weather_hour_key())
+    return keyed.join(hours.withColumn("weather_key", F.col("__hour")), "__hour", "left").drop("__hour")
+
+
+def fact_rows(valid: DataFrame, dim_weather_keys: DataFrame, at) -> DataFrame:
+    """The 31-column trip fact from valid Silver trips and the weather dimension's keys."""
+    keyed = join_hourly(trip_times(valid.withColumn("trip_key", trip_key())), dim_weather_keys)
+    return keyed.select(
         "trip_key",
-        F.to_date("lpep_pickup_datetime").alias("pickup_date"),
-        F.to_date("lpep_dropoff_datetime").alias("dropoff_date"),
+        "pickup_date",
+        "dropoff_date",
         "weather_key",
         F.col("pu_location_id").alias("pickup_location_id"),
         F.col("do_location_id").alias("dropoff_location_id"),
         "lpep_pickup_datetime",
         "lpep_dropoff_datetime",
-        F.round(wall_seconds("lpep_pickup_datetime", "lpep_dropoff_datetime") / 60.0, 2).alias("trip_duration_minutes"),
+        "trip_duration_minutes",
         "passenger_count",
         "trip_distance",
         "vendor_id",
@@ -212,8 +245,7 @@ def fact_rows(valid: DataFrame, dim_weather_keys: DataFrame, at) -> DataFrame:
 def build_fact(table: merge.Table, valid: DataFrame, dim_weather_keys: DataFrame, at) -> None:
     """Upsert the fact on ``trip_key``; a re-upserted trip keeps its first ``created_at``.
 
-    The table is partitioned by ``pickup_date`` and only the dates the new rows touch are
-    rewritten.
+    The table is stored partitioned by ``pickup_date``.
     """
     merge.upsert_preserving(table, fact_rows(valid, dim_weather_keys, at), "trip_key", ["created_at"])
 

@@ -127,27 +127,40 @@ def dim_rows(silver: DataFrame) -> DataFrame:
          F.col("apparent_temperature"), F.col("rain"), F.col("wind_speed_10m"),
          F.col("wind_gusts_10m"), F.col("weather_code")],
     )
-    day = Window.partitionBy("weather_date")
-    rows = hourly.withColumns({
-        "weather_key": hour_key("__hour"),
-        "weather_date": F.to_date("__hour"),
-        "weather_timestamp": F.col("__hour"),
-    })
+    rows = daily_extremes(hour_attributes(hourly, "__hour"), "temperature_2m")
     return rows.select(
         "weather_key", "weather_date", "weather_timestamp",
-        F.max("temperature_2m").over(day).alias("temp_max_c"),
-        F.min("temperature_2m").over(day).alias("temp_min_c"),
+        F.col("day_max").alias("temp_max_c"),
+        F.col("day_min").alias("temp_min_c"),
         F.col("temperature_2m").alias("temp_avg_c"),
         F.col("apparent_temperature").alias("feels_like_avg_c"),
         F.col("rain").alias("precipitation_mm"),
-        F.when(F.col("rain") > 0, 1.0).when(F.col("rain").isNotNull(), 0.0).alias("rain_hours"),
+        "rain_hours",
         F.col("wind_speed_10m").alias("wind_speed"),
         F.col("wind_gusts_10m").alias("wind_gust"),
         "weather_code",
-        F.coalesce(F.col("weather_description"), F.lit(codes.UNKNOWN)).alias("weather_condition"),
+        "weather_condition",
     )
 
 
+def hour_attributes(df: DataFrame, hour: str) -> DataFrame:
+    """Hour key and UTC date of an hour; rain hours 1 when rain > 0, NULL when rain is NULL, else 0;
+    the condition defaults to ``Unknown``."""
+    return df.withColumns({
+        "weather_key": hour_key(hour),
+        "weather_date": F.to_date(hour),
+        "weather_timestamp": F.col(hour),
+        "rain_hours": F.when(F.col("rain") > 0, 1.0).when(F.col("rain").isNotNull(), 0.0),
+        "weather_condition": F.coalesce(F.col("weather_description"), F.lit(codes.UNKNOWN)),
+    })
+
+
+def daily_extremes(df: DataFrame, col: str, day: str = "weather_date") -> DataFrame:
+    """Each hour with its day's largest and smallest ``col`` (a window over one day's hours)."""
+    w = Window.partitionBy(day)
+    return df.withColumns({"day_max": F.max(col).over(w), "day_min": F.min(col).over(w)})
+
+
 def build_dim(table: merge.Table, silver: DataFrame) -> None:
     merge.upsert(table, dim_rows(silver), ["weather_key"], null_safe=False, check_keys=False)
 

@@ -165,3 +165,34 @@ def test_zone_dimension_folds_unknown_labels(spark):
     dim = {r["location_id"]: r for r in zones.dim_rows(silver).collect()}
     assert dim[265]["borough"] == "Unknown" and dim[265]["service_zone"] == "Unknown"
     assert dim[7]["borough"] == "Queens" and dim[8]["borough"] is None and dim[8]["service_zone"] == "Unknown"
+
+
+def test_incremental_months_with_own_stamps_equal_one_load(spark, small):
+    """Each month folds only its own trips into Silver and the fact, stamped with its own time."""
+    land = Landing(spark, small)
+    root = f"{shared_dir(spark)}/inc-{uuid.uuid4().hex[:8]}"
+    monthly = Warehouse(f"{root}/monthly")
+    for i, ym in enumerate(MONTHS):
+        stamp = AT + dt.timedelta(hours=i)
+        monthly.load_trips(land, ym, stamp)
+        monthly.load_zones(land, stamp)
+        monthly.load_weather(land, stamp)
+        monthly.build_silver_trips(spark, DEFAULT_AS_OF, stamp, year_month=ym)
+        monthly.build_silver_zones(spark, stamp)
+        monthly.build_silver_weather(spark, stamp)
+        monthly.build_gold(spark, stamp, silver_at=stamp)
+    whole = Warehouse(f"{root}/whole")
+    for ym in MONTHS:
+        whole.load_trips(land, ym, AT)
+    whole.load_zones(land, AT)
+    whole.load_weather(land, AT)
+    whole.build_silver_trips(spark, DEFAULT_AS_OF, AT)
+    whole.build_silver_zones(spark, AT)
+    whole.build_silver_weather(spark, AT)
+    whole.build_gold(spark, AT)
+    stamps = ["ingestion_time", "ingestion_timestamp", "silver_at", "created_at"]
+    for name in ["silver_trips", "fact", "dim_date"]:
+        cmp = merge.compare_tables(getattr(monthly, name).read(spark), getattr(whole, name).read(spark), ignore=stamps).first()
+        assert cmp["equal"] and cmp["rows_a"] == cmp["rows_b"], name
+    created = {r[0] for r in monthly.fact.read(spark).select("created_at").distinct().collect()}
+    assert len(created) > 1, "each month's trips keep the time they first reached the fact"
