@@ -42,6 +42,7 @@ def built_silver_trips(spark: SparkSession, folder: str, purpose: str) -> tuple[
 
 
 def built_weather_dimension(spark: SparkSession, land: Landing, wh: Warehouse) -> None:
+    """Load Bronze weather, build Silver weather and upsert the hourly dimension."""
     wh.load_weather(land, now())
     wh.build_silver_weather(spark, now())
     weather.build_dim(wh.dim_weather, wh.silver_weather.read(spark))
@@ -59,6 +60,7 @@ def loaded_bronze(spark: SparkSession, folder: str, purpose: str = "bronze") ->
 
 
 def built_silver(spark: SparkSession, folder: str, purpose: str = "silver") -> tuple[Landing, Warehouse]:
+    """All three Bronze loads and all three Silver builds, into a new warehouse."""
     land, wh = loaded_bronze(spark, folder, purpose)
     at = now()
     wh.build_silver_trips(spark, DEFAULT_AS_OF, at)
@@ -68,6 +70,7 @@ def built_silver(spark: SparkSession, folder: str, purpose: str = "silver") -> t
 
 
 def built_gold(spark: SparkSession, folder: str, purpose: str = "gold") -> tuple[Landing, Warehouse]:
+    """The whole warehouse: Bronze, Silver, the dimensions, the fact and the calendar."""
     land, wh = built_silver(spark, folder, purpose)
     wh.build_gold(spark, now())
     return land, wh
@@ -122,16 +125,19 @@ def silver_trip_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def valid_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver trips fit for Gold (PASS or WARN): the key columns, fare, file and status."""
     L = Layers(Landing(spark, folder))
     return trips.valid_trips(L.silver_trips).select(*VIEW_COLUMNS)
 
 
 def quarantined_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver trips with status FAIL, with their FAIL entries and how many there are."""
     L = Layers(Landing(spark, folder))
     return trips.quarantined_trips(L.silver_trips).select(*VIEW_COLUMNS, "fail_reasons", "fail_count")
 
 
 def unclassified_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver trips whose status is missing or unknown; empty when Silver is sound."""
     L = Layers(Landing(spark, folder))
     return trips.unclassified_trips(L.silver_trips).select(*VIEW_COLUMNS)
 
@@ -163,6 +169,7 @@ def silver_weather_clean(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ Gold
 
 def gold_dim_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """The zone dimension, upserted from Silver zones with unknown labels folded."""
     land = Landing(spark, folder)
     wh = _warehouse(spark, "dim-zone")
     wh.load_zones(land, now())
@@ -172,6 +179,7 @@ def gold_dim_zone(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_dim_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly weather dimension with daily extremes, upserted from Silver weather."""
     land = Landing(spark, folder)
     wh = _warehouse(spark, "dim-weather")
     wh.load_weather(land, now())

@@ -72,11 +72,13 @@ def weather_unit_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def covered_months(spark: SparkSession, folder: str) -> DataFrame:
+    """UTC months with weather on at least two distinct days, with days and hours."""
     w = Landing(spark, folder).weather.withColumn("__ts", weather.parse_hour("date"))
     return profile.covered_months(w, "__ts")
 
 
 def weather_time_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC month of weather: covered or not, hours, stray hours and missing days."""
     w = Landing(spark, folder).weather.withColumn("__ts", weather.parse_hour("date"))
     return profile.time_coverage(w, "__ts")
 
@@ -207,6 +209,7 @@ def late_trip_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ Silver
 
 def trip_status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver trips per status: count, share of all trips and revenue."""
     return profile.status_breakdown(_layers(spark, folder).silver_trips)
 
 
@@ -240,6 +243,7 @@ def shared_zone_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten earliest Silver weather hours, to read by eye."""
     w = _layers(spark, folder).silver_weather
     return profile.preview(w, ["weather_hour"], 10).select(
         "weather_hour", "date", "temperature_2m", "rain", "weather_code", "weather_description"
@@ -247,6 +251,7 @@ def weather_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_weather_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days of covered months that have no Silver weather hour."""
     return profile.missing_days(_layers(spark, folder).silver_weather, "weather_hour")
 
 
@@ -259,6 +264,7 @@ def trip_weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_weather_date_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest and latest weather and trip dates and the span a calendar needs."""
     L = _layers(spark, folder)
     dates = L.silver_weather.select(F.to_date("weather_hour").alias("weather_date"))
     return weather.date_bounds(dates, L.valid_trips)
@@ -283,6 +289,7 @@ def silver_verdict_audit(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ Gold
 
 def unused_weather_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather dimension hours that no trip in the fact falls in."""
     L = _layers(spark, folder)
     used = L.fact.select(C("weather_key").alias("__u")).filter(C("__u").isNotNull()).distinct()
     return L.dim_weather.join(used, C("weather_key") == C("__u"), "left_anti").select("weather_key", "weather_timestamp")

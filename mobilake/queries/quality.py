@@ -47,64 +47,78 @@ def dq_rule_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ history reports
 
 def check_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each check's failure percentage beside its previous run's."""
     return history.check_trend(_land(spark, folder).check_results)
 
 
 def check_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks whose status, failed rows or threshold changed since their previous run."""
     return history.check_changes(_land(spark, folder).check_results)
 
 
 def latest_run_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Every result of the newest run that audited the Silver trip table."""
     return history.latest_run_results(_land(spark, folder).check_results)
 
 
 def run_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks per table and status in the newest audit run."""
     return history.run_status_counts(_land(spark, folder).check_results)
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per audit run and layer: tables, checks, statuses and the overall verdict."""
     land = _land(spark, folder)
     return history.run_summary(land.check_results, land.check_rules)
 
 
 def layer_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per Bronze or Silver run: proceed, or the first reason to stop."""
     land = _land(spark, folder)
     return history.layer_gate(land.check_results, land.check_rules)
 
 
 def open_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-passing checks of each layer's latest runs, worst first."""
     return history.open_issues(_land(spark, folder).check_results)
 
 
 def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The at-rest integrity checks of the latest Gold runs, most failed rows first."""
     return history.integrity_report(_land(spark, folder).check_results)
 
 
 def layer_health(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest run summary of each layer."""
     land = _land(spark, folder)
     return history.layer_health(land.check_results, land.check_rules)
 
 
 def inert_blockers(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocking rules that no audit run has ever produced."""
     land = _land(spark, folder)
     return history.inert_blockers(land.check_results, land.check_rules)
 
 
 def rule_basis(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue rules per rationale tag, with their share."""
     return history.rule_basis(_land(spark, folder).check_rules)
 
 
 def explain_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Open issues with their rule text and whether they block."""
     land = _land(spark, folder)
     return history.explain_issues(land.check_results, land.check_rules)
 
 
 def rule_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks run but not catalogued, catalogued but not run, or run with another threshold."""
     land = _land(spark, folder)
     return history.rule_drift(land.check_results, land.check_rules)
 
 
 def list_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue in layer and category order, flagging thresholds other than 5."""
     return history.list_rules(_land(spark, folder).check_rules)
 
 
