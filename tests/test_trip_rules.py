@@ -173,3 +173,16 @@ def test_views_partition_silver(spark):
     assert valid + quarantined.count() + unclassified == n
     q = quarantined.first()
     assert q["fail_count"] == 1 and q["fail_reasons"][0].startswith("FAIL:")
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    """One trip repeated with many fares (a third of all rows) collapses to its highest fare,
+    while every other trip passes through untouched."""
+    others = [{**BASE, "lpep_pickup_datetime": dt.datetime(2026, 3, 2, 9, 0) + dt.timedelta(minutes=i),
+               "lpep_dropoff_datetime": dt.datetime(2026, 3, 2, 9, 30) + dt.timedelta(minutes=i)} for i in range(200)]
+    hot = [{**BASE, "fare_amount": 10.0 + (i % 37)} for i in range(100)]
+    silver = trips.silver_rows(bronze_frame(spark, others + hot), AS_OF, AT)
+    rows = silver.collect()
+    assert len(rows) == 201
+    kept = [r for r in rows if r["lpep_pickup_datetime"] == BASE["lpep_pickup_datetime"]]
+    assert len(kept) == 1 and kept[0]["fare_amount"] == 46.0
