@@ -162,12 +162,15 @@ def trip_zone_orphans(spark: SparkSession, folder: str) -> DataFrame:
 def outlier_trip_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze pickup dates outside the Silver weather date range, with counts and a file name."""
     L = _layers(spark, folder)
-    rng = L.silver_weather.agg(F.min(F.to_date("weather_hour")).alias("__lo"), F.max(F.to_date("weather_hour")).alias("__hi"))
-    per_day = L.bronze_trips.filter(C("lpep_pickup_datetime").isNotNull()).groupBy(
-        F.to_date("lpep_pickup_datetime").alias("pickup_date")
-    ).agg(F.count(F.lit(1)).alias("trips"), F.min("source_file").alias("first_file"))
-    j = per_day.join(F.broadcast(rng), (C("pickup_date") < C("__lo")) | (C("pickup_date") > C("__hi")), "inner")
-    return j.select("pickup_date", "trips", "first_file")
+    # The weather date range is a one-row result; its two dates become literals of the filter.
+    rng = L.silver_weather.agg(F.min(F.to_date("weather_hour")).alias("lo"), F.max(F.to_date("weather_hour")).alias("hi")).first()
+    pickup = F.to_date("lpep_pickup_datetime")
+    if rng["lo"] is None:
+        outside = pickup.isNotNull()
+    else:
+        outside = (pickup < F.lit(rng["lo"])) | (pickup > F.lit(rng["hi"]))
+    rows = L.bronze_trips.filter(C("lpep_pickup_datetime").isNotNull() & outside)
+    return rows.groupBy(pickup.alias("pickup_date")).agg(F.count(F.lit(1)).alias("trips"), F.min("source_file").alias("first_file"))
 
 
 def trip_load_fidelity(spark: SparkSession, folder: str) -> DataFrame:
