@@ -139,8 +139,11 @@ def approx_quantiles(df: DataFrame, measures: dict[str, Column], ps: Sequence[fl
 
 def approx_key_cardinality(df: DataFrame, keys: Sequence[str], rsd: float = 0.005) -> DataFrame:
     """Exact rows, estimated distinct keys (NULL a value) and the implied duplicate share."""
+    # Hashing skips NULL fields, so (NULL, 5) and (5, NULL) would collide; the NULL flags keep
+    # the positions apart.
+    key = F.struct(*[F.col(k).isNull().alias(f"__null_{i}") for i, k in enumerate(keys)], *[F.col(k) for k in keys])
     g = df.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(F.struct(*keys), rsd).alias("keys"),
+        F.approx_count_distinct(key, rsd).alias("keys"),
     )
     return g.withColumn("duplicate_share", 1 - F.col("keys") / F.col("rows"))

@@ -38,3 +38,11 @@ def test_quantiles_rank_within_tolerance(spark, medium):
         ).first()
         n, target, slack = stats["n"], r["p"] * stats["n"], 0.001 * stats["n"]
         assert max(stats["lt"] + 1, target - slack) <= min(stats["le"], target + slack), (r, stats)
+
+
+def test_key_estimate_keeps_null_positions_apart(spark):
+    from mobilake.operators.profile import approx_key_cardinality
+
+    df = spark.createDataFrame([(None, 5), (5, None), (5, None)], "a int, b int")
+    row = approx_key_cardinality(df, ["a", "b"]).first()
+    assert (row["rows"], row["keys"]) == (3, 2)
