@@ -80,10 +80,12 @@ def status_of(issues: str | Column = "qc_error_descriptions") -> Column:
 
 
 def classify(df: DataFrame, issues: str = "qc_error_descriptions", status: str = "dq_status") -> DataFrame:
+    """Add the status that follows from each row's issue list."""
     return df.withColumn(status, status_of(issues))
 
 
 def status_from_rules(fired: str | Column, fail_rules: Sequence[int]) -> Column:
+    """PASS without fired rules, FAIL when one of ``fail_rules`` fired, else WARN."""
     arr = F.col(fired) if isinstance(fired, str) else fired
     return (
         F.when(F.size(arr) == 0, F.lit(PASS))

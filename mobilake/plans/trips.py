@@ -165,14 +165,17 @@ def build_silver_increment(table: merge.Table, new_bronze: DataFrame, as_of: dt.
 
 
 def valid_trips(silver: DataFrame) -> DataFrame:
+    """Silver trips fit for Gold: status PASS or WARN."""
     return rules.valid_rows(silver)
 
 
 def quarantined_trips(silver: DataFrame) -> DataFrame:
+    """Silver trips with status FAIL and their failing reasons."""
     return rules.quarantined_rows(silver)
 
 
 def unclassified_trips(silver: DataFrame) -> DataFrame:
+    """Silver trips with a missing or unknown status."""
     return rules.unclassified_rows(silver)
 
 
@@ -251,4 +254,5 @@ def build_fact(table: merge.Table, valid: DataFrame, dim_weather_keys: DataFrame
 
 
 def fact_table(path: str) -> merge.Table:
+    """The fact table at ``path``, stored partitioned by pickup date."""
     return merge.Table(path, schemas.FACT_TRIP, partition_by=["pickup_date"])

@@ -162,6 +162,7 @@ def daily_extremes(df: DataFrame, col: str, day: str = "weather_date") -> DataFr
 
 
 def build_dim(table: merge.Table, silver: DataFrame) -> None:
+    """Upsert the hourly weather dimension on ``weather_key``."""
     merge.upsert(table, dim_rows(silver), ["weather_key"], null_safe=False, check_keys=False)
 
 

@@ -43,6 +43,7 @@ def blocking_rules(spark: SparkSession, checks: list[Check]) -> DataFrame:
 # ------------------------------------------------------------------ suites per layer
 
 def bronze_suites(trips: DataFrame, zones: DataFrame, weather: DataFrame, landed: DataFrame) -> list[tuple[list[Check], DataFrame]]:
+    """The Bronze suites with the frame each is evaluated on: trips, zones and prepared weather."""
     w = suites.prepared_bronze_weather(weather)
     return [
         (suites.bronze_trip_checks(trips, zones, landed), trips),
@@ -55,6 +56,7 @@ def silver_suites(
     silver_trips: DataFrame, bronze_trips: DataFrame, silver_zones: DataFrame, bronze_zones: DataFrame,
     silver_weather: DataFrame, bronze_weather: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
 ) -> list[tuple[list[Check], DataFrame]]:
+    """The Silver suites with the frame each is evaluated on: trips, zones and prepared weather."""
     w = suites.prepared_silver_weather(silver_weather)
     return [
         (suites.silver_trip_checks(silver_trips, bronze_trips, silver_zones, silver_weather, as_of), silver_trips),
@@ -66,6 +68,7 @@ def silver_suites(
 def gold_suites(
     dim_date: DataFrame, dim_weather: DataFrame, dim_zone: DataFrame, fact: DataFrame, valid: DataFrame,
 ) -> list[tuple[list[Check], DataFrame]]:
+    """The Gold suites with the frame each is evaluated on: the three dimensions and the fact."""
     return [
         (suites.dim_date_checks(), dim_date),
         (suites.dim_weather_checks(), dim_weather),
@@ -131,6 +134,7 @@ def audit_bronze(spark: SparkSession, wh, land, run_id: str, run_ts: dt.datetime
 
 def audit_silver(spark: SparkSession, wh, run_id: str, run_ts: dt.datetime, enforce: bool = False,
                  as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The Silver audit: 69 checks over the stored Silver tables and their Bronze sources."""
     pairs = silver_suites(
         wh.silver_trips.read(spark), wh.bronze_trips.read(spark), wh.silver_zones.read(spark),
         wh.bronze_zones.read(spark), wh.silver_weather.read(spark), wh.bronze_weather.read(spark), as_of,
@@ -140,6 +144,7 @@ def audit_silver(spark: SparkSession, wh, run_id: str, run_ts: dt.datetime, enfo
 
 
 def audit_gold(spark: SparkSession, wh, run_id: str, run_ts: dt.datetime, enforce: bool = False) -> DataFrame:
+    """The Gold audit: 33 checks over the dimensions, the fact and its foreign keys."""
     valid = trip_plan.valid_trips(wh.silver_trips.read(spark))
     pairs = gold_suites(wh.dim_date.read(spark), wh.dim_weather.read(spark), wh.dim_zone.read(spark), wh.fact.read(spark), valid)
     checks = [c for cs, _ in pairs for c in cs]

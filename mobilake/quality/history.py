@@ -31,6 +31,7 @@ def rank_of(col: str | Column, values: list[str]) -> Column:
 
 
 def distinct_results(results: DataFrame) -> DataFrame:
+    """Each exact result row once, however often a run was appended."""
     return results.distinct()
 
 
@@ -44,6 +45,7 @@ def rule_flags(rules: DataFrame) -> DataFrame:
 
 
 def with_blocking(results: DataFrame, rules: DataFrame) -> DataFrame:
+    """Results with the catalogue's blocking flag (False for checks it lacks)."""
     flags = broadcast_checked(rule_flags(rules).select(*RULE_KEY, "blocking"))
     return results.join(flags, RULE_KEY, "left").withColumn("blocking", F.coalesce(C("blocking"), F.lit(False)))
 
