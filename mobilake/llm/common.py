@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def small_side(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is named inside lambdas."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
@@ -39,5 +46,9 @@ def words(text: Column) -> Column:
 
 def run_hashes(found: Column, length: int) -> Column:
     """(at, run) for every run of ``length`` words."""
-    hashed = lambda i: F.struct(i.alias("at"), F.xxhash64(F.lit(length), *[F.get(found, i + k) for k in range(length)]).alias("run"))
-    return F.when(F.size(found) >= length, F.transform(F.sequence(F.lit(0), F.size(found) - length), hashed)).otherwise(F.array())
+
+    def hashed(found: Column) -> Column:
+        run = lambda i: F.struct(i.alias("at"), F.xxhash64(F.lit(length), *[F.get(found, i + k) for k in range(length)]).alias("run"))
+        return F.when(F.size(found) >= length, F.transform(F.sequence(F.lit(0), F.size(found) - length), run)).otherwise(F.array())
+
+    return let(found, hashed)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mobilake.llm.common import text_or_empty
+from mobilake.llm.common import let, text_or_empty
 
 PARAGRAPH = r"[^\n.!?]{1,200}[\n.!?]*|[\n.!?]+"
 CHECK_BITS = 0xFFFFFF
@@ -67,8 +67,7 @@ def cells(added: Column, taken: Column | None, size: int) -> Column:
 
         return F.transform(F.array(*[F.lit(i) for i in range(3 * size)]), one)
 
-    lists = F.struct(placed(added).alias("a"), *([] if taken is None else [placed(taken).alias("b")]))
-    return F.get(F.transform(F.array(lists), fill), F.lit(0))
+    return let(F.struct(placed(added).alias("a"), *([] if taken is None else [placed(taken).alias("b")])), fill)
 
 
 def _peel(table: Column, most: Column, size: int) -> Column:
@@ -103,10 +102,10 @@ def _peel(table: Column, most: Column, size: int) -> Column:
 def _block_difference(a: Column, b: Column) -> Column:
     """How many digests of one block differ, from the smallest sketch that can be peeled."""
     most = F.size(a) + F.size(b)
+    found_or = lambda rest: lambda r: F.when(r["ok"], r["found"]).otherwise(rest)
     out = F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))  # no sketch size was enough
     for size in reversed(SIZES):
-        tried = F.transform(F.array(_peel(cells(a, b, size), most, size)), lambda r, rest=out: F.when(r["ok"], r["found"]).otherwise(rest))
-        out = F.get(tried, F.lit(0))
+        out = let(_peel(cells(a, b, size), most, size), found_or(out))
     return F.when(most == 0, 0).otherwise(out)
 
 
@@ -116,29 +115,19 @@ def differing(a: Column, b: Column) -> Column:
     Large texts are compared in blocks, chosen by bits of the digest, so that the work stays close
     to proportional to the number of paragraphs; blocks are dealt out in two levels.
     """
-    blocks = F.greatest(F.lit(1), F.ceil((F.size(a) + F.size(b)) / LOAD)).cast("int")
-    outer = F.ceil(F.sqrt(blocks)).cast("int")
-    spread = lambda d: F.call_function("shiftrightunsigned", d, F.lit(45))
-    part = lambda xs, n, k, by: F.filter(xs, lambda d: F.floor(spread(d) / by) % n == k)
-
-    def inner(pair: Column) -> Column:
-        return F.aggregate(
-            F.sequence(F.lit(0), outer - 1),
-            F.lit(0),
-            lambda total, k: total + F.get(
-                F.transform(
-                    F.array(F.struct(part(pair["a"], outer, k, F.lit(1)).alias("a"), part(pair["b"], outer, k, F.lit(1)).alias("b"))),
-                    lambda p: _block_difference(p["a"], p["b"]),
-                ),
-                F.lit(0),
-            ),
-        )
+    spread = lambda d: F.call_function("shiftrightunsigned", d, F.lit(45)).cast("int")
+    side = F.ceil(F.sqrt((F.size(a) + F.size(b)) / LOAD)).cast("int")
 
-    pairs = F.transform(
-        F.sequence(F.lit(0), outer - 1),
-        lambda k: F.struct(part(a, outer, k, outer).alias("a"), part(b, outer, k, outer).alias("b")),
-    )
-    return F.aggregate(F.transform(pairs, inner), F.lit(0), lambda s, n: s + n)
+    def deal(pair: Column, n: Column, skip: Column) -> Column:
+        """The pair's digests in ``n`` parts, by their bits from ``skip`` on."""
+        part = lambda xs, k: F.filter(xs, lambda d: F.call_function("shiftright", spread(d), skip) % n == k)
+        return F.transform(F.sequence(F.lit(0), n - 1), lambda k: F.struct(part(pair["a"], k).alias("a"), part(pair["b"], k).alias("b")))
+
+    def total(pair: Column) -> Column:
+        inner = lambda part: F.aggregate(deal(part, pair["n"], F.lit(9)), F.lit(0), lambda s, p: s + _block_difference(p["a"], p["b"]))
+        return F.aggregate(deal(pair, pair["n"], F.lit(0)), F.lit(0), lambda s, part: s + inner(part))
+
+    return let(F.struct(a.alias("a"), b.alias("b"), F.greatest(F.lit(1), side).alias("n")), total)
 
 
 def likeness(a: Column, b: Column, difference: Column) -> Column:

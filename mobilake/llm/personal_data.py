@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mobilake.llm.common import text_or_empty
+from mobilake.llm.common import let, text_or_empty
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 #: Possessive repeats keep long runs from overflowing the matcher or taking quadratic time; they match
@@ -72,7 +72,7 @@ def find(text: Column, pattern: str) -> Column:
         walked = F.aggregate(F.sequence(F.lit(0), F.size(both["hits"]) - 1), start, add, lambda s: s["spans"])
         return F.when(F.size(both["hits"]) > 0, walked).otherwise(empty)
 
-    return F.get(F.transform(F.transform(F.array(hits), parts), placed), F.lit(0))
+    return let(let(hits, parts), placed)
 
 
 def well_formed(kind: str, value: Column) -> Column:
