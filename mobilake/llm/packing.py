@@ -27,7 +27,7 @@ def cut(docs: DataFrame, tokenizer: str, end_id: int, size: int, id_col: str, te
     """One row for each piece of each document: where it starts, its length and its ids' crc32."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = id_encoder(tokenizer, " ")
+        encode = id_encoder(tokenizer)
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             row, start, length, crc, total = [], [], [], [], []

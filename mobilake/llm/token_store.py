@@ -109,7 +109,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1,
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = id_encoder(tokenizer, ""), end_id.to_bytes(4, "little")
+        encode, end = id_encoder(tokenizer), end_id.to_bytes(4, "little")
         part, number, held, size = TaskContext.get().partitionId(), 0, [], 0
 
         def flush() -> pa.RecordBatch:

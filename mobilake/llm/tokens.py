@@ -7,14 +7,24 @@ it met and hands only new ones to the tokenizer library.
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Callable
-
-CACHED_WORDS = 1_500_000
+import unicodedata
+from array import array
+from collections.abc import Callable, Iterator
+
+import tiktoken
+from tokenizers import Tokenizer
+
+CACHED_WORDS = 500_000
+TEXTS_AT_ONCE = 200
+WORDS_AT_ONCE = 5_000
+#: How byte-level tokenizers without an end-of-word mark cut a text into words.
+GPT_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _WHITE_RUN = re.compile(r"\s\s")
-_OPEN: dict[tuple[str, str], WordEncoder] = {}
+_OPEN: dict[str, Callable] = {}
 
 
 def words(text: str) -> list[str]:
@@ -27,51 +37,104 @@ def words(text: str) -> list[str]:
 class WordEncoder:
     """Looks up what ``encode`` gives for each word, with a bounded cache.
 
-    ``lead`` stands before every word but a text's first, for tokenizers that see the space as part
-    of the word. A special token's string may hold no such space.
+    ``encode`` must see a word as it would after a space. No special token may hold a space.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], lead: str, known: dict | None = None):
-        self.encode, self.lead, self.known, self.cache = encode, lead, known or {}, {}
+    def __init__(self, encode: Callable[[list[str]], list]):
+        self.encode, self.known, self.cache = encode, {}, {}
 
-    def __call__(self, texts: list[str]) -> list[list]:
-        """For each text, what each of its words encodes to."""
-        split = [words(t) for t in texts]
-        if self.lead:
-            split = [w[:1] + [self.lead + x for x in w[1:]] for w in split]
+    def __call__(self, texts: list[str]) -> Iterator[list]:
+        """For each text in turn, what each of its words encodes to."""
         cache = self.cache
-        if len(cache) > CACHED_WORDS:
-            cache.clear()
-        new = list({w for ws in split for w in ws if w not in cache and w not in self.known})
-        cache.update(zip(new, self.encode(new), strict=True))
-        if not self.known:
-            return [list(map(cache.__getitem__, ws)) for ws in split]
-        known = self.known
-        return [[known[w] if w in known else cache[w] for w in ws] for ws in split]
-
-
-def id_encoder(path: str, lead: str) -> WordEncoder:
-    """This worker's encoder for a tokenizer file: each word gives its ids as little-endian 32-bit
-    integers."""
-    if (path, lead) not in _OPEN:
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            split = [words(t) for t in texts[at : at + TEXTS_AT_ONCE]]
+            if len(cache) > CACHED_WORDS:
+                cache.clear()
+            if not cache:
+                cache.update(self.known)
+            new = list({w for ws in split for w in ws if w not in cache})
+            for k in range(0, len(new), WORDS_AT_ONCE):
+                cache.update(zip(new[k : k + WORDS_AT_ONCE], self.encode(new[k : k + WORDS_AT_ONCE]), strict=True))
+            for ws in split:
+                yield list(map(cache.__getitem__, ws))
+
+
+class _Merges:
+    """A tokenizer file's merges as ranks of byte strings, which short words are encoded with faster.
+
+    ``mark`` is a byte that stands for the end of a word where the vocabulary tells it apart.
+    """
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        self.suffix = model.get("end_of_word_suffix") or ""
+        self.mark = "\x01" if self.suffix else ""
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+
+        def raw(token: str) -> bytes:
+            ends = self.suffix and token.endswith(self.suffix)
+            return bytes(letters[c] for c in (token.removesuffix(self.suffix) if ends else token)) + (self.mark.encode() if ends else b"")
+
+        if not self.suffix:  # ids follow the order of the merges, so they are the ranks
+            ranks = {raw(t): i for t, i in model["vocab"].items() if not t.startswith("<|")}
+            self.encode = tiktoken.Encoding("merges", pat_str=GPT_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+            return
+        ranks = {bytes([b]): b for b in range(256)}
+        merged = ("".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"])
+        for token in [*(c + self.suffix for c in letters), *merged]:
+            ranks.setdefault(raw(token), len(ranks))
+        special = {t for t in model["vocab"] if t.startswith("<|")}
+        ids = {raw(t): i for t, i in model["vocab"].items() if t not in special}
+        self.ids = [ids.get(token, 0) for token in ranks]
+        self.encode = tiktoken.Encoding("merges", pat_str=r"[^\x01]+\x01", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def __call__(self, word: str) -> bytes | None:
+        """The ids of a word as bytes; None for what only the tokenizer itself splits rightly."""
+        low = word.lower()
+        stem, end = (low[:-1], low[-1] + self.mark) if low[-1:] in (".", ",") else (low, "")
+        if not stem.isalpha() or not word[: len(stem)].isalpha() or "Σ" in word or not unicodedata.is_normalized("NFC", word):
+            return None
+        return self._ids(stem + self.mark + end)
+
+    def _ids(self, text: str) -> bytes:
+        return array("I", [self.ids[r] for r in self.encode(text)]).tobytes()
+
+
+def id_encoder(path: str) -> Callable[[list[str]], Iterator[list[bytes]]]:
+    """This worker's encoder for a tokenizer file. For each text it gives the ids as little-endian
+    32-bit integers, in one or more pieces.
+
+    Vocabularies that mark the ends of words go through the word cache; others are fast enough
+    without. Texts with something like a special token are left to the tokenizer itself.
+    """
+    if path not in _OPEN:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from array import array
+        tokenizer, merges = Tokenizer.from_file(path), _Merges(path)
+        slow = lambda texts: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-        from tokenizers import Tokenizer
+        def encode(new: list[str]) -> list[bytes]:
+            out = [merges(w) for w in new]
+            rest = [i for i, ids in enumerate(out) if ids is None]
+            for i, ids in zip(rest, slow([new[i] for i in rest]), strict=True):
+                out[i] = ids
+            return out
 
-        tokenizer = Tokenizer.from_file(path)
-        encode = lambda new: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        _OPEN[path, lead] = WordEncoder(encode, lead)
-    return _OPEN[path, lead]
+        whole = lambda texts: (slow([t]) if "<|" in t else [array("I", merges.encode(t)).tobytes()] for t in texts)
+        _OPEN[path] = WordEncoder(encode) if merges.suffix else whole
+    return _OPEN[path]
 
 
 def length_encoder(path: str, known: dict[str, int]) -> WordEncoder:
     """This worker's encoder for a sentencepiece model: each word gives its number of tokens."""
-    if (path, "") not in _OPEN:
+    if path not in _OPEN:
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
-        _OPEN[path, ""] = WordEncoder(lambda new: list(map(len, model.encode(new, num_threads=1))) if new else [], "")
-    encoder = _OPEN[path, ""]
-    encoder.known = known
+        _OPEN[path] = WordEncoder(lambda new: list(map(len, model.encode(new, num_threads=1))) if new else [])
+    encoder = _OPEN[path]
+    if known and encoder.known is not known:
+        encoder.known = known
+        encoder.cache.update(known)
     return encoder
