@@ -24,7 +24,7 @@ from mobilake.llm.tokens import id_encoder
 from mobilake.session import run_folder
 
 MAGIC = b"DACTOKEN"
-FILE_IDS = 8_000_000
+FILE_IDS = 4_000_000
 #: Bytes of bitmap for each entry of the directory.
 STEP = 64
 NO_ID = -(2**63)
@@ -110,25 +110,24 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1,
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = id_encoder(tokenizer), end_id.to_bytes(4, "little")
-        part, number, held, size = TaskContext.get().partitionId(), 0, [], 0
+        part, number, known, ends, ids = TaskContext.get().partitionId(), 0, [], [], bytearray()
 
         def flush() -> pa.RecordBatch:
             path, stream = create(folder, ".tokens")
-            ids = np.frombuffer(b"".join(x for _, x in held), "<u4")
             with stream:
-                stream.write(pack([d for d, _ in held], np.cumsum([len(x) // 4 for _, x in held]).tolist(), ids))
-            return pa.RecordBatch.from_pydict({"part": [part], "number": [number], "path": [path], "ids": [len(ids)]})
+                stream.write(pack(known, ends, np.frombuffer(bytes(ids), "<u4")))
+            return pa.RecordBatch.from_pydict({"part": [part], "number": [number], "path": [path], "ids": [ends[-1]]})
 
         for batch in batches:
             for at in range(0, len(batch), 500):
                 some = batch.slice(at, 500)
                 for doc, got in zip(some.column(0).to_pylist(), encode(some.column(1).to_pylist()), strict=True):
-                    held.append((doc, b"".join([*got, end])))
-                    size += len(held[-1][1]) // 4
-                    if size >= FILE_IDS:
+                    ids += b"".join([*got, end])
+                    known.append(doc), ends.append(len(ids) // 4)
+                    if ends[-1] >= FILE_IDS:
                         yield flush()
-                        number, held, size = number + 1, [], 0
-        if held:
+                        number, known, ends, ids = number + 1, [], [], bytearray()
+        if known:
             yield flush()
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))

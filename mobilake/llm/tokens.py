@@ -14,10 +14,11 @@ import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 600_000
 TEXTS_AT_ONCE = 200
 WORDS_AT_ONCE = 5_000
 #: How byte-level tokenizers without an end-of-word mark cut a text into words.
@@ -87,19 +88,33 @@ class _Merges:
             ranks.setdefault(raw(token), len(ranks))
         special = {t for t in model["vocab"] if t.startswith("<|")}
         ids = {raw(t): i for t, i in model["vocab"].items() if t not in special}
-        self.ids = [ids.get(token, 0) for token in ranks]
+        self.ids = np.array([ids.get(token, 0) for token in ranks], "<u4")
+        self.ends = np.array([token.endswith(b"\x01") for token in ranks])
         self.encode = tiktoken.Encoding("merges", pat_str=r"[^\x01]+\x01", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-
-    def __call__(self, word: str) -> bytes | None:
-        """The ids of a word as bytes; None for what only the tokenizer itself splits rightly."""
-        low = word.lower()
-        stem, end = (low[:-1], low[-1] + self.mark) if low[-1:] in (".", ",") else (low, "")
-        if not stem.isalpha() or not word[: len(stem)].isalpha() or "Σ" in word or not unicodedata.is_normalized("NFC", word):
-            return None
-        return self._ids(stem + self.mark + end)
-
-    def _ids(self, text: str) -> bytes:
-        return array("I", [self.ids[r] for r in self.encode(text)]).tobytes()
+        self.stops = {c: self.ids[self.encode(c + self.mark)].tobytes() for c in ".,"}
+
+    def __call__(self, new: list[str]) -> list[bytes | None]:
+        """The ids of each word as bytes; None for what only the tokenizer itself splits rightly.
+
+        Plain words, with or without a full stop or comma, are lower-cased and encoded in one go;
+        ids that end a word tell them apart again.
+        """
+        out: list[bytes | None] = [None] * len(new)
+        place, stems, tails = [], [], []
+        for i, word in enumerate(new):
+            stem, tail = (word[:-1], self.stops[word[-1]]) if word[-1:] in self.stops else (word, b"")
+            low = stem.lower()
+            if stem.isalpha() and low.isalpha() and "Σ" not in stem:
+                place.append(i), stems.append(low), tails.append(tail)
+        text = "".join([s + self.mark for s in stems])
+        if not text or not unicodedata.is_normalized("NFC", text):
+            return out
+        got = np.array(self.encode(text), np.int64)
+        ids, start = self.ids[got].tobytes(), 0
+        for i, tail, end in zip(place, tails, (4 * (np.flatnonzero(self.ends[got]) + 1)).tolist(), strict=True):
+            out[i] = ids[start:end] + tail
+            start = end
+        return out
 
 
 def id_encoder(path: str) -> Callable[[list[str]], Iterator[list[bytes]]]:
@@ -115,7 +130,7 @@ def id_encoder(path: str) -> Callable[[list[str]], Iterator[list[bytes]]]:
         slow = lambda texts: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
         def encode(new: list[str]) -> list[bytes]:
-            out = [merges(w) for w in new]
+            out = merges(new)
             rest = [i for i, ids in enumerate(out) if ids is None]
             for i, ids in zip(rest, slow([new[i] for i in rest]), strict=True):
                 out[i] = ids
