@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import uuid
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from mobilake import schemas
 from mobilake.operators import merge
 from mobilake.plans import trips, weather, zones
-from mobilake.session import pin_utc
+from mobilake.session import TRIP_ZONE, pin_utc
 from mobilake.sources import landing
 
 # Trips after this wall-clock time are judged to be in the future.
@@ -66,6 +67,11 @@ class Landing:
         return self.spark.read.schema(schemas.DQ_RULES).parquet(self.path("check_rules"))
 
 
+def wall_clock() -> dt.datetime:
+    """The present time in New York, without a zone, as trip times are."""
+    return dt.datetime.now(ZoneInfo(TRIP_ZONE)).replace(tzinfo=None)
+
+
 class Layers:
     """Every table of the warehouse derived lazily from a landing folder, as one load would."""
 
@@ -178,8 +184,10 @@ class Warehouse:
     def build_silver_zones(self, spark: SparkSession, at: dt.datetime) -> None:
         zones.build_silver(self.silver_zones, self.bronze_zones.read(spark), at)
 
-    def build_silver_weather(self, spark: SparkSession, at: dt.datetime) -> None:
-        weather.build_silver(self.silver_weather, self.bronze_weather.read(spark), at)
+    def build_silver_weather(self, spark: SparkSession, at: dt.datetime, year_month: str | None = None) -> None:
+        """Silver weather; the load window is widened to take in ``year_month``."""
+        window = weather.LOAD_WINDOW if year_month is None else weather.window_with(year_month)
+        weather.build_silver(self.silver_weather, self.bronze_weather.read(spark), at, window)
 
     # -- Gold: dimensions first, the fact after its weather dimension, the calendar last
     def build_gold(self, spark: SparkSession, at: dt.datetime, silver_at: dt.datetime | None = None) -> None:
@@ -196,24 +204,25 @@ class Warehouse:
 
 def monthly_refresh(
     spark: SparkSession, land: Landing, wh: Warehouse, year_month: str,
-    as_of: dt.datetime = DEFAULT_AS_OF, at: dt.datetime | None = None, enforce: bool = True,
+    as_of: dt.datetime | None = None, at: dt.datetime | None = None, enforce: bool = True,
 ) -> DataFrame:
     """The whole monthly job: three Bronze loads, audit, three Silver builds, audit, Gold, audit.
 
     Each audit writes its results and run summary before its gate decides; with ``enforce`` a
-    stopping verdict raises and the later layers are not built. Returns the run summaries.
+    stopping verdict raises and the later layers are not built. Returns the run summaries. Trips
+    later than ``as_of``, by default the present New York time, are taken as faulty.
     """
     from mobilake.quality import audits
 
-    at = at or now()
+    at, as_of = at or now(), as_of or wall_clock()
     wh.load_trips(land, year_month, at)
     wh.load_zones(land, at)
     wh.load_weather(land, at)
     audits.audit_bronze(spark, wh, land, run_id=str(uuid.uuid4()), run_ts=now(), enforce=enforce, year_month=year_month)
     wh.build_silver_trips(spark, as_of, at, year_month=year_month)
     wh.build_silver_zones(spark, at)
-    wh.build_silver_weather(spark, at)
-    audits.audit_silver(spark, wh, run_id=str(uuid.uuid4()), run_ts=now(), enforce=enforce)
+    wh.build_silver_weather(spark, at, year_month)
+    audits.audit_silver(spark, wh, run_id=str(uuid.uuid4()), run_ts=now(), enforce=enforce, as_of=as_of)
     wh.build_gold(spark, at, silver_at=at)
     audits.audit_gold(spark, wh, run_id=str(uuid.uuid4()), run_ts=now(), enforce=enforce)
     return wh.dq_run_log.read(spark)
@@ -221,10 +230,11 @@ def monthly_refresh(
 
 def backfill(
     spark: SparkSession, land: Landing, wh: Warehouse, months: list[str] = MONTHS,
-    as_of: dt.datetime = DEFAULT_AS_OF, at: dt.datetime | None = None,
+    as_of: dt.datetime | None = None, at: dt.datetime | None = None,
 ) -> Warehouse:
     """Take every month through Bronze, Silver and Gold one month at a time (no audits); each
     month's Silver and fact work covers only that month's trips and the rows they compete with."""
+    as_of = as_of or wall_clock()
     for ym in months:
         stamp = at or now()
         wh.load_trips(land, ym, stamp)
@@ -232,6 +242,6 @@ def backfill(
         wh.load_weather(land, stamp)
         wh.build_silver_trips(spark, as_of, stamp, year_month=ym)
         wh.build_silver_zones(spark, stamp)
-        wh.build_silver_weather(spark, stamp)
+        wh.build_silver_weather(spark, stamp, ym)
         wh.build_gold(spark, stamp, silver_at=stamp)
     return wh

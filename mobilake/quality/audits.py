@@ -42,11 +42,13 @@ def blocking_rules(spark: SparkSession, checks: list[Check]) -> DataFrame:
 
 # ------------------------------------------------------------------ suites per layer
 
-def bronze_suites(trips: DataFrame, zones: DataFrame, weather: DataFrame, landed: DataFrame) -> list[tuple[list[Check], DataFrame]]:
+def bronze_suites(
+    trips: DataFrame, zones: DataFrame, weather: DataFrame, landed: DataFrame, loaded: DataFrame | None = None
+) -> list[tuple[list[Check], DataFrame]]:
     """The Bronze suites with the frame each is evaluated on: trips, zones and prepared weather."""
     w = suites.prepared_bronze_weather(weather)
     return [
-        (suites.bronze_trip_checks(trips, zones, landed), trips),
+        (suites.bronze_trip_checks(trips, zones, landed, loaded), trips),
         (suites.bronze_zone_checks(zones), zones),
         (suites.bronze_weather_checks(w), w),
     ]
@@ -122,12 +124,14 @@ def record(spark: SparkSession, results_table: merge.Table, log_table: merge.Tab
 
 def audit_bronze(spark: SparkSession, wh, land, run_id: str, run_ts: dt.datetime, enforce: bool = False,
                  year_month: str | None = None) -> DataFrame:
-    """The Bronze audit. With ``year_month`` load fidelity compares only that month's landed files,
-    so files still waiting for their month do not look like lost rows."""
+    """The Bronze audit. With ``year_month`` load fidelity compares only that month's files,
+    landed and loaded, so that neither months still waiting nor earlier ones look like a fault."""
     from mobilake.sources.landing import of_month
 
     landed = land.trips if year_month is None else of_month(land.trips, year_month)
-    pairs = bronze_suites(wh.bronze_trips.read(spark), wh.bronze_zones.read(spark), wh.bronze_weather.read(spark), landed)
+    stored = wh.bronze_trips.read(spark)
+    loaded = None if year_month is None else of_month(stored, year_month)
+    pairs = bronze_suites(stored, wh.bronze_zones.read(spark), wh.bronze_weather.read(spark), landed, loaded)
     checks = [c for cs, _ in pairs for c in cs]
     return record(spark, wh.dq_results, wh.dq_run_log, evaluate(pairs, run_id, run_ts), checks, run_id, "bronze", enforce)
 

@@ -222,7 +222,7 @@ def monthly_refresh_job(spark: SparkSession, folder: str, year_month: str = "202
     """Run the whole monthly job for one month and return the three audit summaries."""
     land = Landing(spark, folder)
     wh = _warehouse(spark, "monthly")
-    return monthly_refresh(spark, land, wh, year_month, enforce=False)
+    return monthly_refresh(spark, land, wh, year_month, as_of=DEFAULT_AS_OF, enforce=False)
 
 
 # Audit times and load stamps differ between two runs by construction.
@@ -236,7 +236,7 @@ def trip_backfill(spark: SparkSession, folder: str) -> DataFrame:
     audit stamps aside.
     """
     land = Landing(spark, folder)
-    monthly = backfill(spark, land, _warehouse(spark, "backfill-monthly"))
+    monthly = backfill(spark, land, _warehouse(spark, "backfill-monthly"), as_of=DEFAULT_AS_OF)
     whole = _warehouse(spark, "backfill-whole")
     at = now()
     for ym in MONTHS:

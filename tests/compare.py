@@ -72,14 +72,14 @@ def _coarse(v):
 
 def _close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     return a == b
 
 
 def assert_same(spark_df, expected: pd.DataFrame, ordered: bool = False) -> None:
-    """Same columns and the same rows (as a multiset unless ``ordered``), floats within 2e-6."""
+    """Same columns and the same rows (as a multiset unless ``ordered``), floats within a relative 1e-9."""
     columns = list(spark_df.columns)
     assert list(expected.columns) == columns, (list(expected.columns), columns)
     got = spark_rows(spark_df, columns)

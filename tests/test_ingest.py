@@ -119,3 +119,13 @@ def test_monthly_landing_is_immutable(spark, root):
     changed = rows.withColumn("temperature_2m", F.lit("99.0"))
     with pytest.raises(weather_csv.MonthChanged):
         weather_csv.land_monthly(changed, f"{root}/csv")
+
+
+def test_streams_read_tables_stored_as_folders(spark, small, tmp_path):
+    from mobilake.queries import ingest as jobs
+
+    for table in ("trip_records", "weather_readings"):
+        spark.read.parquet(f"{small}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    trips = spark.read.parquet(f"{small}/trip_records.parquet").count()
+    assert jobs.trip_file_stream(spark, str(tmp_path)).count() == trips
+    assert jobs.weather_file_stream(spark, str(tmp_path)).count() == jobs.weather_file_stream(spark, small).count() > 0

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from mobilake import schemas
 from mobilake.operators import merge
 from mobilake.plans import trips, weather, zones
-from mobilake.plans.pipeline import DEFAULT_AS_OF, MONTHS, Landing, Warehouse, backfill
+from mobilake.plans.pipeline import DEFAULT_AS_OF, MONTHS, Landing, Warehouse, backfill, monthly_refresh
+from mobilake.plans.weather import window_with
 from mobilake.session import shared_dir
 
 AT = dt.datetime(2026, 7, 2, 12, 0, 0)
@@ -196,3 +197,16 @@ def test_incremental_months_with_own_stamps_equal_one_load(spark, small):
         assert cmp["equal"] and cmp["rows_a"] == cmp["rows_b"], name
     created = {r[0] for r in monthly.fact.read(spark).select("created_at").distinct().collect()}
     assert len(created) > 1, "each month's trips keep the time they first reached the fact"
+
+
+def test_second_month_passes_load_fidelity(spark, small, tmp_path):
+    land, wh = Landing(spark, small), Warehouse(str(tmp_path))
+    for month in MONTHS[:2]:
+        monthly_refresh(spark, land, wh, month, as_of=DEFAULT_AS_OF, enforce=False)
+    wrong = wh.dq_results.read(spark).filter("check_name = 'row_count_matches_source' or check_name like 'no_nulls_added_%'").filter("failed_rows > 0")
+    assert wrong.count() == 0
+
+
+def test_window_takes_in_the_loaded_month():
+    assert window_with("2026-12") == ("2026-03-01 00:00:00", "2027-01-01 00:00:00")
+    assert window_with("2026-01")[0] == "2026-01-01 00:00:00"
