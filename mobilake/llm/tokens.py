@@ -13,6 +13,7 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import tiktoken
@@ -53,7 +54,7 @@ class WordEncoder:
                 cache.clear()
             if not cache:
                 cache.update(self.known)
-            new = list({w for ws in split for w in ws if w not in cache})
+            new = list(set(chain.from_iterable(split)).difference(cache))
             for k in range(0, len(new), WORDS_AT_ONCE):
                 cache.update(zip(new[k : k + WORDS_AT_ONCE], self.encode(new[k : k + WORDS_AT_ONCE]), strict=True))
             for ws in split:
