@@ -1,15 +1,14 @@
 """Idempotent loads and upserts on plain Parquet.
 
-A table is a folder of committed versions (``v000001``, ``v000002``...). Readers take the newest
-version whose write committed (Spark leaves ``_SUCCESS``). Insert-only tables append to their
-newest version; upserts and full refreshes write a new version, because Spark cannot overwrite a
-path it is reading from, and a failed write leaves no ``_SUCCESS`` so readers keep the previous
-version. Nothing is ever deleted. One writer per table is assumed.
+A table is a folder of commits, numbered in order. A commit holds the whole table (``full``), rows
+to add (``add``), or new content for some of its parts (``parts``). Spark leaves ``_SUCCESS`` when a
+write is complete, and readers only see commits that have it, so a load that stops half-way shows
+nothing and the next run does it again. Nothing is ever deleted. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,9 @@ from pyspark.sql import types as T
 
 from mobilake.functions.columns import null_safe_equal
 
+PART = "stored_part"
+NO_PART = "__HIVE_DEFAULT_PARTITION__"
+
 
 def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -25,64 +27,77 @@ def filesystem(spark: SparkSession, path: str):
 
 
 class Table:
-    """A Parquet table with versioned, atomically visible rewrites."""
+    """A Parquet table whose writes become visible as a whole.
+
+    ``split_by`` is an SQL expression over the table's columns, such as a month. Its rows are stored
+    apart by that value, and an upsert rewrites only the parts that its source has rows for. Rows
+    with equal keys must lie in the same part.
+    """
 
-    def __init__(self, path: str, schema: T.StructType, partition_by: Sequence[str] = ()):
+    def __init__(self, path: str, schema: T.StructType, split_by: str | None = None):
         self.path = path.rstrip("/")
         self.schema = schema
-        self.partition_by = list(partition_by)
-
-    def versions(self, spark: SparkSession) -> list[str]:
-        fs, p = filesystem(spark, self.path)
-        if not fs.exists(p):
-            return []
-        names = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-                marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    names.append(name)
-        return sorted(names)
-
-    def current(self, spark: SparkSession) -> str | None:
-        v = self.versions(spark)
-        return f"{self.path}/{v[-1]}" if v else None
-
-    def _next(self, spark: SparkSession) -> str:
-        fs, p = filesystem(spark, self.path)
-        taken = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
-        nums = [int(n[1:]) for n in taken if n.startswith("v") and n[1:].isdigit()]
-        return f"{self.path}/v{(max(nums) + 1 if nums else 1):06d}"
+        self.split_by = split_by
 
-    def exists(self, spark: SparkSession) -> bool:
-        return self.current(spark) is not None
+    def _folders(self, spark: SparkSession, path: str) -> list[str]:
+        fs, p = filesystem(spark, path)
+        return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        cur = self.current(spark)
-        if cur is None:
+    def commits(self, spark: SparkSession) -> list[str]:
+        """Names of the complete commits, oldest first: number, kind and, if given, a tag."""
+        done = lambda name: filesystem(spark, self.path)[0].exists(filesystem(spark, f"{self.path}/{name}/_SUCCESS")[1])
+        return [name for name in self._folders(spark, self.path) if name[:6].isdigit() and done(name)]
+
+    def exists(self, spark: SparkSession) -> bool:
+        return bool(self.commits(spark))
+
+    def files(self, spark: SparkSession, parts: Collection[str] | None = None, without: str | None = None) -> list[str]:
+        """The folders that hold the present rows, of all parts or only the given ones. ``without``
+        leaves out rows added under tags that start with it."""
+        live: dict[str, list[str]] = {}
+        names = self.commits(spark)
+        fulls = [i for i, name in enumerate(names) if name.split("-")[1] == "full"]
+        for name in names[fulls[-1] if fulls else 0 :]:
+            _, kind, *tag = name.split("-", 2)
+            if without and tag and tag[0].startswith(without):
+                continue
+            folder = f"{self.path}/{name}"
+            inside = {f.removeprefix(f"{PART}="): f"{folder}/{f}" for f in self._folders(spark, folder)} if self.split_by else {"": folder}
+            for part, place in inside.items():
+                live[part] = [place] if kind == "parts" else [*live.get(part, []), place]
+        return [place for part, places in sorted(live.items()) if parts is None or part in parts for place in places]
+
+    def read(self, spark: SparkSession, parts: Collection[str] | None = None, without: str | None = None) -> DataFrame:
+        """The present rows. Later writes don't change what the returned DataFrame reads."""
+        found = self.files(spark, parts, without)
+        if not found:
             return spark.createDataFrame([], self.schema)
-        df = spark.read.schema(self.schema).parquet(cur)
-        return df.select(*[f.name for f in self.schema.fields])
+        return spark.read.schema(self.schema).parquet(*found).select(*[f.name for f in self.schema.fields])
 
-    def _write(self, df: DataFrame, path: str, mode: str) -> None:
+    def parts_in(self, rows: DataFrame) -> list[str] | None:
+        """The parts that ``rows`` fall in; None if the table isn't split."""
+        if not self.split_by:
+            return None
+        return [r[0] for r in rows.select(F.coalesce(F.expr(self.split_by).cast("string"), F.lit(NO_PART))).distinct().collect()]
+
+    def _write(self, df: DataFrame, kind: str) -> None:
+        taken = [int(name[:6]) for name in self._folders(df.sparkSession, self.path) if name[:6].isdigit()]
+        path = f"{self.path}/{max(taken, default=0) + 1:06d}-{kind}"
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        if self.partition_by:
-            # Group rows of a partition value into few files; AQE splits a hot value (one busy
-            # day) across tasks and merges small ones, so no task writes a third of the table.
-            out = out.hint("rebalance", *self.partition_by)
-            out.write.mode(mode).partitionBy(*self.partition_by).parquet(path)
+        if self.split_by:
+            # Group the rows of a part into few files; AQE splits a hot part across tasks and merges
+            # small ones, so no task writes a third of the table.
+            out = out.withColumn(PART, F.expr(self.split_by).cast("string")).hint("rebalance", PART)
+            out.write.partitionBy(PART).parquet(path)
         else:
-            out.write.mode(mode).parquet(path)
+            out.write.parquet(path)
 
-    def replace(self, df: DataFrame) -> None:
-        """Write ``df`` as the new content (a new version; old versions stay readable)."""
-        self._write(df, self._next(df.sparkSession), "overwrite")
+    def replace(self, df: DataFrame, parts: Collection[str] | None = None) -> None:
+        """Make ``df`` the new content of the table, or only of the parts it has rows for."""
+        self._write(df, "full" if parts is None else "parts")
 
-    def append(self, df: DataFrame) -> None:
-        spark = df.sparkSession
-        cur = self.current(spark)
-        self._write(df, cur or self._next(spark), "append")
+    def append(self, df: DataFrame, tag: str | None = None) -> None:
+        self._write(df, f"add-{tag}" if tag else "add")
 
 
 def _key_side(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -107,20 +122,23 @@ def new_rows(source: DataFrame, target: DataFrame, keys: Sequence[str], null_saf
     return source.join(t, _match(source, t, keys, null_safe), "left_anti")
 
 
-def append_new_batches(table: Table, source: DataFrame, batch_col: str = "source_file") -> DataFrame:
+def append_new_batches(table: Table, source: DataFrame, batch_col: str = "source_file", delivery: str | None = None, batch: int = 0) -> None:
     """Append every row of each batch (file) whose name the table does not hold yet.
 
     A corrected file re-sent under a loaded name is ignored, so reruns and restarts add nothing.
+    A ``delivery`` that comes in several numbered batches, such as a stream, may spread one file
+    over them: names that it loaded itself don't count, and a batch number is loaded once.
     The loaded names are few (one per file) and, once their count is checked, broadcast, so the
     new rows are filtered where they are read instead of being shuffled.
     """
     from mobilake.operators.joins import broadcast_checked
 
     spark = source.sparkSession
-    loaded = broadcast_checked(_key_side(table.read(spark), [batch_col]))
-    fresh = source.join(loaded, _match(source, loaded, [batch_col], True), "left_anti")
-    table.append(fresh)
-    return fresh
+    tag = f"{delivery}.{batch}" if delivery else None
+    if tag and any(name.endswith(f"-add-{tag}") for name in table.commits(spark)):
+        return
+    loaded = broadcast_checked(_key_side(table.read(spark, without=f"{delivery}." if delivery else None), [batch_col]))
+    table.append(source.join(loaded, _match(source, loaded, [batch_col], True), "left_anti"), tag)
 
 
 def insert_missing(table: Table, source: DataFrame, keys: Sequence[str], null_safe: bool = True) -> None:
@@ -153,15 +171,14 @@ def upsert(table: Table, source: DataFrame, keys: Sequence[str], null_safe: bool
     if not table.exists(spark):
         table.replace(src)
         return
-    table.replace(merged_upsert(table.read(spark), src, keys, null_safe))
+    parts = table.parts_in(src)
+    table.replace(merged_upsert(table.read(spark, parts), src, keys, null_safe), parts)
 
 
 def upsert_preserving(table: Table, source: DataFrame, key: str, preserve: Sequence[str]) -> None:
     """Upsert on ``key`` where matched rows keep their ``preserve`` columns (first insert time).
 
-    The merged table is written as a new committed version, so readers never see a partial
-    merge and no existing file is removed; a partitioned table is written partition by
-    partition, rebalanced so one busy partition value is split over several tasks.
+    Only the parts that the source has rows for are read and written.
     """
     spark = source.sparkSession
     cols = [f.name for f in table.schema.fields]
@@ -169,14 +186,15 @@ def upsert_preserving(table: Table, source: DataFrame, key: str, preserve: Seque
     if not table.exists(spark):
         table.replace(src)
         return
-    target = table.read(spark)
+    parts = table.parts_in(src)
+    target = table.read(spark, parts)
     old = target.select(key, *[F.col(c).alias(f"__old_{c}") for c in preserve])
     joined = src.join(old, key, "left")
     merged_src = joined.select(
         *[F.coalesce(F.col(f"__old_{c}"), F.col(c)).alias(c) if c in preserve else F.col(c) for c in cols]
     )
     untouched = target.join(src.select(key), key, "left_anti")
-    table.replace(untouched.select(*cols).unionByName(merged_src))
+    table.replace(untouched.select(*cols).unionByName(merged_src), parts)
 
 
 def replace_run(table: Table, rows: DataFrame, run_id: str, layer: str) -> None:

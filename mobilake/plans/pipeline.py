@@ -141,7 +141,7 @@ class Warehouse:
         self.bronze_trips = merge.Table(f"{r}/bronze/green_taxi", schemas.BRONZE_TRIPS)
         self.bronze_zones = merge.Table(f"{r}/bronze/taxi_zones", schemas.BRONZE_ZONES)
         self.bronze_weather = merge.Table(f"{r}/bronze/weather", schemas.BRONZE_WEATHER)
-        self.silver_trips = merge.Table(f"{r}/silver/green_taxi_clean", schemas.SILVER_TRIPS)
+        self.silver_trips = trips.silver_table(f"{r}/silver/green_taxi_clean")
         self.silver_zones = merge.Table(f"{r}/silver/taxi_zones_clean", schemas.SILVER_ZONES)
         self.silver_weather = merge.Table(f"{r}/silver/weather_clean", schemas.SILVER_WEATHER)
         self.dim_date = merge.Table(f"{r}/gold/dim_date", schemas.DIM_DATE)

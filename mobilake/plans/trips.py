@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mobilake import schemas
 from mobilake.functions import codes
-from mobilake.functions.columns import hour_key, local_to_utc, surrogate_key, wall_seconds
+from mobilake.functions.columns import hour_key, local_to_utc, null_safe_equal, surrogate_key, wall_seconds
 from mobilake.operators import clean, dedup, merge, rules
 from mobilake.operators.rules import RowRule
 from mobilake.sources import landing
@@ -41,10 +41,10 @@ def bronze_rows(landed: DataFrame, at) -> DataFrame:
     return clean.conform(stamped, LANDING_NAMES, schemas.BRONZE_TRIPS)
 
 
-def load_month(table: merge.Table, landed: DataFrame, year_month: str, at) -> DataFrame:
+def load_month(table: merge.Table, landed: DataFrame, year_month: str, at) -> None:
     """Load one month's files into the Bronze trip table; a file already loaded is skipped whole."""
     rows = bronze_rows(landing.of_month(landed, year_month), at)
-    return merge.append_new_batches(table, rows, "source_file")
+    merge.append_new_batches(table, rows, "source_file")
 
 
 # ---------------------------------------------------------------- row rules
@@ -147,21 +147,23 @@ def build_silver_increment(table: merge.Table, new_bronze: DataFrame, as_of: dt.
     """Upsert only the trips of newly loaded Bronze rows.
 
     Their best rows compete with the stored Silver rows of the same keys, and keeping the best
-    row is associative, so the table ends as a rebuild from all of Bronze would leave it while
-    the work grows with the new month, not with the history.
+    row is associative, so the table ends as a rebuild from all of Bronze would leave it. A trip's
+    key holds its pickup time, so only the pickup months of the new rows are read and rewritten.
     """
-    spark = new_bronze.sparkSession
+    months = table.parts_in(new_bronze)
     fresh = silver_rows(new_bronze, as_of, at)
-    stored = table.read(spark)
+    stored = table.read(new_bronze.sparkSession, months)
     keys = fresh.select(*[F.col(k).alias(f"__k_{k}") for k in schemas.TRIP_KEY]).distinct()
-    cond = None
-    for k in schemas.TRIP_KEY:
-        term = stored[k].eqNullSafe(keys[f"__k_{k}"])
-        cond = term if cond is None else cond & term
-    rivals = stored.join(keys, cond, "left_semi")
+    same = null_safe_equal([stored[k] for k in schemas.TRIP_KEY], [keys[f"__k_{k}"] for k in schemas.TRIP_KEY])
+    rivals = stored.join(keys, same, "left_semi")
     best = dedup.keep_best(fresh.unionByName(rivals), schemas.TRIP_KEY, by=["fare_amount"])
     best = best.withColumn("silver_at", F.lit(at).cast("timestamp"))
-    merge.upsert(table, best, schemas.TRIP_KEY, null_safe=True, check_keys=False)
+    table.replace(merge.merged_upsert(stored, best, schemas.TRIP_KEY), months)
+
+
+def silver_table(path: str) -> merge.Table:
+    """The Silver trip table at ``path``, stored by pickup month."""
+    return merge.Table(path, schemas.SILVER_TRIPS, split_by="date_format(lpep_pickup_datetime, 'yyyy-MM')")
 
 
 def valid_trips(silver: DataFrame) -> DataFrame:
@@ -248,11 +250,11 @@ def fact_rows(valid: DataFrame, dim_weather_keys: DataFrame, at) -> DataFrame:
 def build_fact(table: merge.Table, valid: DataFrame, dim_weather_keys: DataFrame, at) -> None:
     """Upsert the fact on ``trip_key``; a re-upserted trip keeps its first ``created_at``.
 
-    The table is stored partitioned by ``pickup_date``.
+    The table is stored by pickup date, and only the dates of the given trips are rewritten.
     """
     merge.upsert_preserving(table, fact_rows(valid, dim_weather_keys, at), "trip_key", ["created_at"])
 
 
 def fact_table(path: str) -> merge.Table:
-    """The fact table at ``path``, stored partitioned by pickup date."""
-    return merge.Table(path, schemas.FACT_TRIP, partition_by=["pickup_date"])
+    """The fact table at ``path``, stored by pickup date."""
+    return merge.Table(path, schemas.FACT_TRIP, split_by="pickup_date")

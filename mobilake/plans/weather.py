@@ -123,16 +123,13 @@ def build_silver(table: merge.Table, bronze: DataFrame, at, window: tuple[str, s
 def dim_rows(silver: DataFrame) -> DataFrame:
     """One row per UTC hour with its day's temperature extremes and a rain-hour flag.
 
-    When several readings fall in one hour the newest load wins, then the latest reading, then
-    the larger measures (NULLs lowest).
+    When several readings fall in one hour the newest load wins, then the latest reading.
     """
     hourly = dedup.one_per_bucket(
         silver,
         F.date_trunc("hour", F.col("weather_hour")),
         "__hour",
-        [F.col("ingestion_timestamp"), F.col("weather_hour"), F.col("temperature_2m"),
-         F.col("apparent_temperature"), F.col("rain"), F.col("wind_speed_10m"),
-         F.col("wind_gusts_10m"), F.col("weather_code")],
+        [F.col("ingestion_timestamp"), F.col("weather_hour")],
     )
     rows = daily_extremes(hour_attributes(hourly, "__hour"), "temperature_2m")
     return rows.select(

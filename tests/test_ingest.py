@@ -129,3 +129,14 @@ def test_streams_read_tables_stored_as_folders(spark, small, tmp_path):
     trips = spark.read.parquet(f"{small}/trip_records.parquet").count()
     assert jobs.trip_file_stream(spark, str(tmp_path)).count() == trips
     assert jobs.weather_file_stream(spark, str(tmp_path)).count() == jobs.weather_file_stream(spark, small).count() > 0
+
+
+def test_one_trip_file_spread_over_several_batches(spark, small, root):
+    rows = spark.read.schema(schemas.LANDED_TRIPS).parquet(f"{small}/trip_records.parquet")
+    rows.repartition(4).write.parquet(f"{root}/spread")
+    table = merge.Table(f"{root}/bronze-spread", schemas.BRONZE_TRIPS)
+    for _ in range(2):
+        ingest.ingest_trip_files(ingest.trip_stream(spark, f"{root}/spread", max_files=1), table, f"{root}/_spread")
+    assert table.read(spark).count() == rows.count()
+    merge.append_new_batches(table, table.read(spark))
+    assert table.read(spark).count() == rows.count()

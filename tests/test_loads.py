@@ -80,9 +80,8 @@ def test_silver_rerun_is_idempotent(spark, small, wh):
     for ym in MONTHS:
         wh.load_trips(land, ym, AT)
     wh.build_silver_trips(spark, DEFAULT_AS_OF, AT)
-    before_path = wh.silver_trips.current(spark)
+    before = wh.silver_trips.read(spark)
     wh.build_silver_trips(spark, DEFAULT_AS_OF, AT + dt.timedelta(hours=1))
-    before = spark.read.schema(schemas.SILVER_TRIPS).parquet(before_path)
     m = merge.merge_metrics(before, wh.silver_trips.read(spark), schemas.TRIP_KEY, ignore=["silver_at"]).first()
     assert (m["inserted"], m["updated"], m["deleted"]) == (0, 0, 0)
     assert m["unchanged"] == before.count()
@@ -210,3 +209,31 @@ def test_second_month_passes_load_fidelity(spark, small, tmp_path):
 def test_window_takes_in_the_loaded_month():
     assert window_with("2026-12") == ("2026-03-01 00:00:00", "2027-01-01 00:00:00")
     assert window_with("2026-01")[0] == "2026-01-01 00:00:00"
+
+
+def test_interrupted_load_is_done_again(spark, small, wh):
+    land = Landing(spark, small)
+    for month in MONTHS[:2]:
+        wh.load_trips(land, month, AT)
+    loaded = wh.bronze_trips.read(spark).count()
+    april = wh.bronze_trips.commits(spark)[-1]
+    stopped = merge.Table(f"{wh.root}/stopped", schemas.BRONZE_TRIPS)
+    for name in wh.bronze_trips.commits(spark):
+        rows = spark.read.schema(schemas.BRONZE_TRIPS).parquet(f"{wh.bronze_trips.path}/{name}")
+        # A write that stops half-way leaves some rows and no marker.
+        marker = "false" if name == april else "true"
+        rows.limit(100 if name == april else 10**9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marker).parquet(f"{stopped.path}/{name}")
+    assert stopped.commits(spark) == wh.bronze_trips.commits(spark)[:1]
+    trips.load_month(stopped, land.trips, MONTHS[1], AT)
+    assert stopped.read(spark).count() == loaded
+
+
+def test_upsert_rewrites_only_the_parts_it_touches(spark, wh):
+    table = merge.Table(f"{wh.root}/t", schemas.struct(("month", schemas.S), ("k", schemas.I), ("v", schemas.S)), split_by="month")
+    rows = lambda *r: spark.createDataFrame(list(r), "month string, k int, v string")
+    merge.upsert(table, rows(("a", 1, "x"), ("b", 2, "x"), (None, 3, "x")), ["month", "k"])
+    before, old = table.files(spark), table.read(spark)
+    merge.upsert(table, rows(("b", 2, "y"), ("b", 4, "y"), (None, 3, "y"), ("c", 5, "y")), ["month", "k"])
+    assert set(table.files(spark, ["a"])) == set(table.files(spark)) & set(before)
+    assert sorted(table.read(spark).collect(), key=str) == sorted([("a", 1, "x"), ("b", 2, "y"), ("b", 4, "y"), (None, 3, "y"), ("c", 5, "y")], key=str)
+    assert old.count() == 3 and old.filter("v = 'x'").count() == 3
