@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from mobilake.plans.pipeline import MONTHS, Landing, Warehouse, backfill, monthly_refresh
+from mobilake.plans.pipeline import Landing, Warehouse, backfill, monthly_refresh
 from mobilake.quality.audits import GateStopped
 
 
@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     b = sub.add_parser("backfill", help="take several months through the layers one at a time")
     b.add_argument("--landing", required=True)
     b.add_argument("--warehouse", required=True)
-    b.add_argument("--months", default=",".join(MONTHS))
+    b.add_argument("--months", help="separated by commas; by default all that landed")
     j = sub.add_parser("job", help="run one named job and write its result")
     j.add_argument("--landing", required=True)
     j.add_argument("--name", required=True)
@@ -66,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
             print(stop, file=sys.stderr)
             return 2
     elif args.command == "backfill":
-        months = [m for m in args.months.split(",") if m]
+        months = args.months.split(",") if args.months else None
         backfill(spark, Landing(spark, args.landing), Warehouse(args.warehouse), months)
     else:
         jobs = _jobs()

@@ -83,28 +83,6 @@ def as_ntz(c: str | Column) -> Column:
     return col(c).cast("timestamp_ntz")
 
 
-def money_sum(c: str | Column) -> Column:
-    """Exact sum of dollar amounts: summed as cents so the result does not depend on order."""
-    return F.sum(col(c).cast(CENTS)).cast("double")
-
-
-def money_avg(c: str | Column) -> Column:
-    return F.avg(col(c).cast(CENTS)).cast("double")
-
-
-def exact_sum(c: str | Column, scale: int = 6) -> Column:
-    """Order-independent sum of a measure with up to ``scale`` decimals."""
-    return F.sum(col(c).cast(f"decimal(30,{scale})")).cast("double")
-
-
-def exact_avg(c: str | Column, scale: int = 6) -> Column:
-    return F.avg(col(c).cast(f"decimal(30,{scale})")).cast("double")
-
-
 def pct(part: Column, whole: Column, places: int) -> Column:
     """100 * part / whole rounded, NULL when whole is 0."""
     return F.round(F.try_divide(part.cast("double") * F.lit(100.0), whole.cast("double")), places)
-
-
-def dec(value: float) -> Column:
-    return F.lit(Decimal(str(value)))

@@ -26,13 +26,6 @@ def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
-def orphan_keys(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Distinct non-NULL child keys with no parent row."""
-    keys = child.select(F.col(fk).alias("__k")).filter(F.col("__k").isNotNull()).distinct()
-    parents = parent.select(F.col(pk).alias("__p")).filter(F.col("__p").isNotNull()).distinct()
-    return keys.join(broadcast_checked(parents), F.col("__k") == F.col("__p"), "left_anti").select(F.col("__k").alias(fk))
-
-
 def unmatched_flag(child: DataFrame, fk: str, parent: DataFrame, pk: str, flag: str, count_nulls: bool) -> DataFrame:
     """Add a flag telling whether each child row's key has no parent.
 
@@ -47,12 +40,6 @@ def unmatched_flag(child: DataFrame, fk: str, parent: DataFrame, pk: str, flag:
     return j.withColumn(flag, value).drop(f"__p_{flag}", f"__hit_{flag}")
 
 
-def unused_members(dim: DataFrame, fact: DataFrame, key: str, fact_key: str | None = None) -> DataFrame:
-    """Dimension rows that no fact row references."""
-    used = fact.select(F.col(fact_key or key).alias("__u")).filter(F.col("__u").isNotNull()).distinct()
-    return dim.join(used, dim[key] == F.col("__u"), "left_anti")
-
-
 def latest_per_group(history: DataFrame, group: Sequence[str], ts: str) -> DataFrame:
     """All rows at each group's greatest timestamp, ties kept."""
     latest = history.groupBy(*group).agg(F.max(ts).alias("__latest"))
@@ -83,11 +70,3 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
     for s in stackable[1:]:
         out = out.unionByName(s)
     return out.agg(*[F.max(n).alias(n) for n in names])
-
-
-def null_safe_join_cond(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    cond = None
-    for a, b in pairs:
-        term = left[a].eqNullSafe(right[b])
-        cond = term if cond is None else cond & term
-    return cond

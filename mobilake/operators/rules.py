@@ -84,16 +84,6 @@ def classify(df: DataFrame, issues: str = "qc_error_descriptions", status: str =
     return df.withColumn(status, status_of(issues))
 
 
-def status_from_rules(fired: str | Column, fail_rules: Sequence[int]) -> Column:
-    """PASS without fired rules, FAIL when one of ``fail_rules`` fired, else WARN."""
-    arr = F.col(fired) if isinstance(fired, str) else fired
-    return (
-        F.when(F.size(arr) == 0, F.lit(PASS))
-        .when(F.exists(arr, lambda x: x.isin(*fail_rules)), F.lit(FAIL))
-        .otherwise(F.lit(WARN))
-    )
-
-
 def valid_rows(df: DataFrame, status: str = "dq_status") -> DataFrame:
     """Rows fit for the next layer: PASS and WARN."""
     return df.filter(F.col(status).isin(PASS, WARN))

@@ -32,7 +32,11 @@ def now() -> dt.datetime:
 
 
 class Landing:
-    """Landed inputs in one folder: one Parquet table per source, named after it."""
+    """Landed inputs in one folder, each source in one of two forms.
+
+    Either as a Parquet table named after it, or as the files that were fetched:
+    ``green-taxi/green_tripdata_YYYY-MM.parquet``, ``taxi-zone-lookup/*.csv`` and ``weather/*.csv``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         pin_utc(spark)
@@ -42,17 +46,35 @@ class Landing:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def _files(self, name: str) -> str | None:
+        """The folder of fetched files, if there is one."""
+        fs, path = merge.filesystem(self.spark, f"{self.folder}/{name}")
+        return f"{self.folder}/{name}" if fs.exists(path) else None
+
     @functools.cached_property
     def trips(self) -> DataFrame:
-        return landing.landed_trips(self.spark, self.path("trip_records"))
+        files = self._files("green-taxi")
+        return landing.read_trip_files(self.spark, files) if files else landing.landed_trips(self.spark, self.path("trip_records"))
+
+    def trips_of(self, year_month: str) -> DataFrame:
+        """The month's landed trips; of fetched files, only the month's own is read."""
+        files = self._files("green-taxi")
+        return landing.read_month(self.spark, files, year_month) if files else landing.of_month(self.trips, year_month)
+
+    def months(self) -> list[str]:
+        """The months that trip files have landed for, in order."""
+        month = F.regexp_extract("source_file", landing.TRIP_FILE_PREFIX + r"(\d{4}-\d{2})", 1)
+        return sorted(r[0] for r in self.trips.select(month).distinct().collect() if r[0])
 
     @functools.cached_property
     def zones(self) -> DataFrame:
-        return landing.landed_zones(self.spark, self.path("zone_lookup"))
+        files = self._files("taxi-zone-lookup")
+        return landing.read_lookup_csv(self.spark, files) if files else landing.landed_zones(self.spark, self.path("zone_lookup"))
 
     @functools.cached_property
     def weather(self) -> DataFrame:
-        return landing.landed_weather(self.spark, self.path("weather_readings"))
+        files = self._files("weather")
+        return landing.read_strict_csv(self.spark, files) if files else landing.landed_weather(self.spark, self.path("weather_readings"))
 
     @functools.cached_property
     def responses(self) -> DataFrame:
@@ -157,7 +179,7 @@ class Warehouse:
 
     # -- Bronze
     def load_trips(self, land: Landing, year_month: str, at: dt.datetime) -> None:
-        trips.load_month(self.bronze_trips, land.trips, year_month, at)
+        trips.load_month(self.bronze_trips, land.trips_of(year_month), year_month, at)
 
     def load_zones(self, land: Landing, at: dt.datetime) -> None:
         zones.load_zones(self.bronze_zones, land.zones, at)
@@ -229,13 +251,14 @@ def monthly_refresh(
 
 
 def backfill(
-    spark: SparkSession, land: Landing, wh: Warehouse, months: list[str] = MONTHS,
+    spark: SparkSession, land: Landing, wh: Warehouse, months: list[str] | None = None,
     as_of: dt.datetime | None = None, at: dt.datetime | None = None,
 ) -> Warehouse:
-    """Take every month through Bronze, Silver and Gold one month at a time (no audits); each
-    month's Silver and fact work covers only that month's trips and the rows they compete with."""
+    """Take the given months, by default all that landed, through Bronze, Silver and Gold one at a
+    time (no audits); each month's Silver and fact work covers only that month's trips and the rows
+    they compete with."""
     as_of = as_of or wall_clock()
-    for ym in months:
+    for ym in land.months() if months is None else months:
         stamp = at or now()
         wh.load_trips(land, ym, stamp)
         wh.load_zones(land, stamp)

@@ -5,8 +5,11 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from mobilake.__main__ import _jobs, main
+from mobilake.operators.merge import filesystem
+from mobilake.plans.pipeline import Landing, Warehouse
 from mobilake.session import shared_dir
 
 
@@ -29,9 +32,30 @@ def test_unknown_job_is_refused(spark, small):
         main(["job", "--landing", small, "--name", "no_such_job", "--output", "/nonexistent"])
 
 
+def test_refresh_from_fetched_files(spark, small):
+    root = f"{shared_dir(spark)}/cli-{uuid.uuid4().hex[:8]}"
+    table = Landing(spark, small)
+    names = [r[0] for r in table.trips.select("source_file").distinct().collect()]
+    for name in names:
+        table.trips.filter(F.col("source_file") == name).drop("source_file").coalesce(1).write.parquet(f"{root}/parts/{name}")
+        fs, folder = filesystem(spark, f"{root}/parts/{name}")
+        part = next(s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-"))
+        to = filesystem(spark, f"{root}/green-taxi/{name}")[1]
+        fs.mkdirs(to.getParent())
+        assert fs.rename(part, to)
+    table.zones.drop("source_file").write.option("header", True).csv(f"{root}/taxi-zone-lookup")
+    table.weather.drop("source_file").coalesce(1).write.option("header", True).csv(f"{root}/weather")
+    land, wh = Landing(spark, root), Warehouse(f"{root}/wh")
+    assert land.months() == table.months()
+    month = land.months()[0]
+    assert main(["refresh", "--landing", root, "--warehouse", wh.root, "--month", month, "--no-enforce"]) == 0
+    assert wh.bronze_trips.read(spark).count() == table.trips_of(month).count()
+    assert wh.bronze_zones.read(spark).count() == table.zones.count()
+    assert wh.fact.read(spark).count() > 0
+
+
 def test_refresh_stops_at_a_failing_gate(spark, small):
-    wh = f"{shared_dir(spark)}/cli-wh-{uuid.uuid4().hex[:8]}"
-    code = main(["refresh", "--landing", small, "--warehouse", wh, "--month", "2026-03"])
-    assert code in (0, 2)
-    log = spark.read.parquet(f"{wh}/quality/dq_run_log/v000001")
-    assert log.filter("layer = 'bronze'").count() == 1
+    wh = Warehouse(f"{shared_dir(spark)}/cli-wh-{uuid.uuid4().hex[:8]}")
+    assert main(["refresh", "--landing", small, "--warehouse", wh.root, "--month", "2026-03"]) == 2
+    assert wh.dq_run_log.read(spark).filter("layer = 'bronze'").count() == 1
+    assert not wh.fact.exists(spark)
