@@ -235,7 +235,7 @@ def trip_backfill(spark: SparkSession, folder: str) -> DataFrame:
     audit stamps aside.
     """
     land = Landing(spark, folder)
-    monthly = backfill(spark, land, _warehouse(spark, "backfill-monthly"), as_of=DEFAULT_AS_OF)
+    monthly = backfill(spark, land, _warehouse(spark, "backfill-monthly"), MONTHS, as_of=DEFAULT_AS_OF)
     whole = _warehouse(spark, "backfill-whole")
     at = now()
     for ym in MONTHS:
