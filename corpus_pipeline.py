@@ -37,8 +37,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind in brackets; n_chars follows the new text."""
-    found = personal_data.with_spans(docs, personal_data.learn(docs))
-    out = found.withColumn("text", personal_data.redacted(F.col("text"), F.col("all_spans")))
+    found = written(personal_data.candidates(docs), "personal-data")
+    out = found.withColumn("text", personal_data.redacted(F.col("text"), personal_data.all_spans(personal_data.learn(found))))
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

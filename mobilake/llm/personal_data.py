@@ -6,20 +6,20 @@ before it, and what it stands next to. Expectation-maximisation over the counts
 estimates how reliable each labeler is, without any labelled text. A logistic classifier trained on
 the resulting probabilities then decides which further candidates are personal data.
 
-Texts are only touched by DataFrame functions. The driver sees the counts of vote patterns, of which
-there are a few hundred at most.
+Texts are only touched by DataFrame functions, and once: candidates are stored with their votes,
+which both the estimates and the results are made from. The driver sees the counts of vote patterns,
+of which there are a few hundred at most.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mobilake.llm.common import let, text_or_empty
+from mobilake.llm.common import let, text_or_empty, written
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 #: Possessive repeats keep long runs from overflowing the matcher or taking quadratic time; they match
@@ -56,16 +56,25 @@ SURE = 0.9
 
 
 def find(text: Column, pattern: str) -> Column:
-    """The leftmost matches that don't overlap: start and end in characters, and the value."""
+    """The leftmost matches that don't overlap: start and end in characters, the value, the
+    characters before it and the one after it.
+
+    What stands around a match comes from the pieces between matches, so that a long text with many
+    matches is not walked through again for each.
+    """
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = lambda found: F.struct(F.when(F.size(found) > 0, F.split(text, pattern, -1)).alias("parts"), found.alias("hits"))
-    empty = F.expr("cast(array() as array<struct<start:int,end:int,value:string>>)")
+    empty = F.expr("cast(array() as array<struct<start:int,end:int,value:string,before:string,after:string>>)")
+    last = lambda value: F.substring(value, -CONTEXT, CONTEXT)
 
     def placed(both: Column) -> Column:
         def add(state: Column, i: Column) -> Column:
-            start = state["at"] + F.length(F.get(both["parts"], i))
-            end = start + F.length(F.get(both["hits"], i))
-            span = F.struct(start.alias("start"), end.alias("end"), F.get(both["hits"], i).alias("value"))
+            part, hit = F.get(both["parts"], i), F.get(both["hits"], i)
+            start = state["at"] + F.length(part)
+            end = start + F.length(hit)
+            before = last(F.concat(last(F.coalesce(F.get(both["hits"], i - 1), F.lit(""))), last(part)))
+            after = F.substring(F.concat(F.substring(F.get(both["parts"], i + 1), 1, 1), F.substring(F.coalesce(F.get(both["hits"], i + 1), F.lit("")), 1, 1)), 1, 1)
+            span = F.struct(start.alias("start"), end.alias("end"), hit.alias("value"), before.alias("before"), after.alias("after"))
             return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
         start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
@@ -88,34 +97,29 @@ def well_formed(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def votes(kind: str, span: Column, fixed: bool) -> Column:
+    """The labelers' votes on one match as a code: base 3 digits, 0 against, 1 no opinion, 2 for."""
+    form = F.lit(2) if fixed else F.when(span["value"].rlike("[0-9]"), 2).otherwise(0) if kind == "secret" else F.lit(1)
+    inside = span["after"].rlike(r"[\p{L}\p{N}]") | span["before"].rlike(r"[\p{L}\p{N}]$")
+    each = [form, F.when(span["value"].rlike(GAZETTEER[kind]), 2).otherwise(0), F.when(span["before"].rlike(CUES[kind]), 2).otherwise(1), F.when(inside, 0).otherwise(2)]
+    return F.concat(F.lit(f"{kind}:"), *[v.cast("string") for v in each])
+
+
+def _named(kind: str, matches: Column, fixed: bool) -> Column:
+    """Matches as spans: (rank, start, end, kind, code), which sort by kind, then start."""
+    rank = F.lit(KINDS.index(kind)).alias("rank")
+    return F.transform(matches, lambda s: F.struct(rank, s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind"), votes(kind, s, fixed).alias("code")))
+
+
 def base_spans(text: Column) -> Column:
-    """The spans of the fixed patterns as (rank, start, end, kind, value), by kind, then start."""
-    named = lambda k, kind, spans: F.transform(
-        F.filter(spans, lambda s: well_formed(kind, s["value"])),
-        lambda s: F.struct(F.lit(k).alias("rank"), s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind"), s["value"].alias("value")),
-    )
-    return F.concat(*[named(k, kind, find(text, BASE[kind])) for k, kind in enumerate(KINDS) if kind in BASE])
+    """The spans of the fixed patterns, by kind, then start."""
+    return F.concat(*[_named(kind, F.filter(find(text, BASE[kind]), lambda s: well_formed(kind, s["value"])), True) for kind in KINDS if kind in BASE])
 
 
 def loose_spans(text: Column, base: Column) -> Column:
     """Candidates beside the fixed spans, none overlapping one of them."""
     apart = lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    named = lambda kind: F.transform(
-        F.filter(find(text, LOOSE[kind]), apart),
-        lambda s: F.struct(F.lit(KINDS.index(kind)).alias("rank"), s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind"), s["value"].alias("value")),
-    )
-    return F.concat(*[named(kind) for kind in LOOSE])
-
-
-def votes(text: Column, span: Column, fixed: bool) -> Column:
-    """The labelers' votes on one span as a code: base 3 digits, 0 against, 1 no opinion, 2 for."""
-    by_kind = lambda table: reduce(lambda rest, k: F.when(span["kind"] == k, span["value"].rlike(table[k])).otherwise(rest), KINDS, F.lit(False))
-    before = F.substring(text, F.greatest(F.lit(1), span["start"] + 1 - CONTEXT), F.least(F.lit(CONTEXT), span["start"]))
-    cued = reduce(lambda rest, k: F.when(span["kind"] == k, before.rlike(CUES[k])).otherwise(rest), KINDS, F.lit(False))
-    inside = F.substring(text, span["end"] + 1, F.lit(1)).rlike(r"[\p{L}\p{N}]") | before.rlike(r"[\p{L}\p{N}]$")
-    form = F.lit(2) if fixed else F.when(span["kind"] == "secret", F.when(span["value"].rlike("[0-9]"), 2).otherwise(0)).otherwise(1)
-    each = [form, F.when(by_kind(GAZETTEER), 2).otherwise(0), F.when(cued, 2).otherwise(1), F.when(inside, 0).otherwise(2)]
-    return F.concat(span["kind"], F.lit(":"), *[v.cast("string") for v in each])
+    return F.concat(*[_named(kind, F.filter(find(text, LOOSE[kind]), apart), False) for kind in LOOSE])
 
 
 def reliabilities(patterns: dict[str, int], rounds: int = 60) -> dict[str, float]:
@@ -154,24 +158,24 @@ def train_classifier(patterns: dict[str, int], real: dict[str, float], steps: in
     return dict(zip(keys, (1 / (1 + np.exp(-x @ w))).tolist(), strict=True))
 
 
-def learn(docs: DataFrame, text_col: str = "text") -> list[str]:
-    """The vote patterns that mark further personal data, estimated from all texts."""
-    text = F.col("text")
-    rows = docs.select(text_or_empty(text_col).alias("text")).withColumn("base", base_spans(text)).withColumn("loose", loose_spans(text, F.col("base")))
-    codes = F.concat(F.transform("base", lambda s: votes(text, s, True)), F.transform("loose", lambda s: votes(text, s, False)))
-    counted = rows.select(F.explode(codes).alias("code")).groupBy("code").count()
+def candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add to every row the spans of the fixed patterns (``__base``) and further candidates (``__loose``)."""
+    text = text_or_empty(text_col)
+    return docs.withColumn("__base", base_spans(text)).withColumn("__loose", loose_spans(text, F.col("__base")))
+
+
+def learn(found: DataFrame) -> list[str]:
+    """The vote patterns that mark further personal data, estimated from the candidates of all texts."""
+    counted = found.select(F.explode(F.concat("__base.code", "__loose.code")).alias("code")).groupBy("code").count()
     patterns = {r["code"]: r["count"] for r in counted.collect()}
     if not patterns:
         return []
     return sorted(k for k, p in train_classifier(patterns, reliabilities(patterns)).items() if p >= SURE)
 
 
-def with_spans(docs: DataFrame, accepted: Sequence[str], text_col: str = "text") -> DataFrame:
-    """Add base_spans and all_spans to every row, each sorted by kind, then start."""
-    text = text_or_empty(text_col)
-    more = F.filter("__loose", lambda s: F.array_contains(F.lit(list(accepted)) if accepted else F.array(F.lit("")), votes(text, s, False)))
-    found = docs.withColumn("base_spans", base_spans(text)).withColumn("__loose", loose_spans(text, F.col("base_spans")))
-    return found.withColumn("all_spans", F.array_sort(F.concat("base_spans", more))).drop("__loose")
+def all_spans(accepted: Sequence[str]) -> Column:
+    """The fixed spans and the candidates with an accepted vote pattern, by kind, then start."""
+    return F.array_sort(F.concat("__base", F.filter("__loose", lambda s: s["code"].isin(*accepted))))
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -180,11 +184,12 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Spans are ``kind:start:end`` in characters, the end exclusive. A NULL text counts as empty and
     has none.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
-    found = with_spans(rows, learn(docs, text_col)).select("doc_id", "base_spans", "all_spans")
-    shown = lambda c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *[count(k) for k in BASE], F.sha2(shown("base_spans").cast("binary"), 256).alias("base_sha256"), shown("all_spans").alias("spans"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    found = written(candidates(rows).drop("text"), "personal-data")
+    shown = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("__base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    digest = F.sha2(shown(F.col("__base")).cast("binary"), 256)
+    return found.select("doc_id", *[count(k) for k in BASE], digest.alias("base_sha256"), shown(all_spans(learn(found))).alias("spans"))
 
 
 def redacted(text: Column, spans: Column) -> Column:

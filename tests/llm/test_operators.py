@@ -196,7 +196,7 @@ def test_personal_data_spans_and_redaction(spark, docs):
     want = [(k, text.index(v), v) for k, v in (("email", "me.x@mail.example.com"), ("email", "a@b.c"), ("email", "_d@e.f"), ("ip", "10.0.0.1"), ("card", "4111 1111 1111 1111"), ("phone", "+49 (30) 123-4567"))]
     spans = ",".join(f"{k}:{s}:{s + len(v)}" for k, s, v in want)
     assert first.spans == spans and first.base_sha256 == hashlib.sha256(spans.encode()).hexdigest() and second.spans == ""
-    clean = personal_data.with_spans(row, []).select(personal_data.redacted(F.col("text"), F.col("all_spans"))).first()[0]
+    clean = personal_data.candidates(row).select(personal_data.redacted(F.col("text"), personal_data.all_spans([]))).first()[0]
     assert clean == "é [EMAIL], 1.2.3.256 [IP]; [CARD] or [PHONE]. [EMAIL][EMAIL]"
     assert personal_data.personal_data(docs).count() == docs.count()
 
