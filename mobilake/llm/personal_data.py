@@ -14,6 +14,8 @@ of which there are a few hundred at most.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -36,6 +38,9 @@ LOOSE = {
     "phone": r"(?<![0-9.+(-])\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,5}(?![0-9.-])",
     "secret": r"(?i)(?<![a-z])(?:password|passwd|pwd|secret|token|api[_-]?key)[\x20]{0,2}[:=][\x20]{0,2}[\"']?[^\s\"',;]{6,200}+[\"']?",
 }
+#: Strings of which every match of a pattern holds one; texts without them need no matching.
+BASE_HOLDS = {"email": ("@",), "ip": (".",), "phone": ("+",)}
+LOOSE_HOLDS = {"email": ("at)", "at]", "AT)", "AT]"), "secret": (":", "=")}
 #: Mail domain endings, calling codes with area forms, card issuers' first digits, credential names.
 GAZETTEER = {
     "email": r"(?i)(?:com|org|net|edu|gov|io|info|de|fr|es|uk|eu)$",
@@ -55,12 +60,13 @@ CONTEXT = 30
 SURE = 0.9
 
 
-def find(text: Column, pattern: str) -> Column:
+def find(text: Column, pattern: str, holds: Sequence[str] = ()) -> Column:
     """The leftmost matches that don't overlap: start and end in characters, the value, the
     characters before it and the one after it.
 
     What stands around a match comes from the pieces between matches, so that a long text with many
-    matches is not walked through again for each.
+    matches is not walked through again for each. Where ``holds`` is given, every match must
+    hold one of its strings.
     """
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = lambda found: F.struct(F.when(F.size(found) > 0, F.split(text, pattern, -1)).alias("parts"), found.alias("hits"))
@@ -81,7 +87,8 @@ def find(text: Column, pattern: str) -> Column:
         walked = F.aggregate(F.sequence(F.lit(0), F.size(both["hits"]) - 1), start, add, lambda s: s["spans"])
         return F.when(F.size(both["hits"]) > 0, walked).otherwise(empty)
 
-    return let(let(hits, parts), placed)
+    found = let(let(hits, parts), placed)
+    return F.when(reduce(or_, [F.contains(text, F.lit(h)) for h in holds]), found).otherwise(empty) if holds else found
 
 
 def well_formed(kind: str, value: Column) -> Column:
@@ -113,13 +120,13 @@ def _named(kind: str, matches: Column, fixed: bool) -> Column:
 
 def base_spans(text: Column) -> Column:
     """The spans of the fixed patterns, by kind, then start."""
-    return F.concat(*[_named(kind, F.filter(find(text, BASE[kind]), lambda s: well_formed(kind, s["value"])), True) for kind in KINDS if kind in BASE])
+    return F.concat(*[_named(kind, F.filter(find(text, BASE[kind], BASE_HOLDS.get(kind, ())), lambda s: well_formed(kind, s["value"])), True) for kind in KINDS if kind in BASE])
 
 
 def loose_spans(text: Column, base: Column) -> Column:
     """Candidates beside the fixed spans, none overlapping one of them."""
     apart = lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    return F.concat(*[_named(kind, F.filter(find(text, LOOSE[kind]), apart), False) for kind in LOOSE])
+    return F.concat(*[_named(kind, F.filter(find(text, LOOSE[kind], LOOSE_HOLDS.get(kind, ())), apart), False) for kind in LOOSE])
 
 
 def reliabilities(patterns: dict[str, int], rounds: int = 60) -> dict[str, float]:
