@@ -94,16 +94,14 @@ def newest_run(results: DataFrame, where: Column | None = None) -> DataFrame:
 
 def latest_run_results(results: DataFrame, table: str = "green_taxi_clean") -> DataFrame:
     """All results of the newest run that touched ``table``."""
-    r = distinct_results(results)
-    run = newest_run(r, C("table_name") == table)
-    return r.join(run, "run_id", "left_semi").select("run_id", "table_name", "check_name", "status", "failed_rows", "total_rows")
+    run = newest_run(results, C("table_name") == table)
+    return distinct_results(results.join(run, "run_id", "left_semi")).select("run_id", "table_name", "check_name", "status", "failed_rows", "total_rows")
 
 
 def run_status_counts(results: DataFrame, run_id: str | None = None) -> DataFrame:
     """Checks per table and status in one run (default: the newest run)."""
-    r = distinct_results(results)
-    run = newest_run(r) if run_id is None else r.sparkSession.createDataFrame([(run_id,)], "run_id string")
-    return r.join(run, "run_id", "left_semi").groupBy("table_name", "status").agg(F.count(F.lit(1)).alias("checks"))
+    run = newest_run(results) if run_id is None else results.sparkSession.createDataFrame([(run_id,)], "run_id string")
+    return distinct_results(results.join(run, "run_id", "left_semi")).groupBy("table_name", "status").agg(F.count(F.lit(1)).alias("checks"))
 
 
 def run_summary(results: DataFrame, rules: DataFrame) -> DataFrame:
@@ -151,7 +149,7 @@ def layer_gate(results: DataFrame, rules: DataFrame, min_failures: int = 5, quar
 
 def latest_rows(results: DataFrame) -> DataFrame:
     """All result rows at each layer's greatest run_ts (ties keep every run)."""
-    return latest_per_group(distinct_results(results), ["layer"], "run_ts")
+    return distinct_results(latest_per_group(results, ["layer"], "run_ts"))
 
 
 def open_issues(results: DataFrame) -> DataFrame:

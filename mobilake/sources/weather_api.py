@@ -73,6 +73,20 @@ def response_report(responses: DataFrame, variables: Sequence[str] = VARIABLES)
     )
 
 
+def series_faults(responses: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
+    """Hours that the accepted responses taken together miss or repeat: (weather_hour, readings).
+
+    The series runs from the first to the last fetched hour. A missing hour has 0 readings, one that
+    several responses hold has as many. Without accepted responses the result is empty.
+    """
+    hour = F.date_trunc("hour", "weather_hour").alias("weather_hour")
+    seen = unpack_hourly(responses, variables).groupBy(hour).agg(F.count(F.lit(1)).alias("__n"))
+    ends = seen.agg(F.min("weather_hour").alias("first"), F.max("weather_hour").alias("last")).filter(C("first").isNotNull())
+    hours = ends.select(F.explode(F.sequence("first", "last", F.expr("interval 1 hour"))).alias("weather_hour"))
+    readings = F.coalesce(C("__n"), F.lit(0)).cast("bigint").alias("readings")
+    return hours.join(seen, "weather_hour", "left").select("weather_hour", readings).filter(C("readings") != 1)
+
+
 def request_field(name: str) -> Column:
     """A top-level field of the request JSON as text."""
     return F.get_json_object(C("request_json"), f"$.{name}")

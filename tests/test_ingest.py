@@ -140,3 +140,15 @@ def test_one_trip_file_spread_over_several_batches(spark, small, root):
     assert table.read(spark).count() == rows.count()
     merge.append_new_batches(table, table.read(spark))
     assert table.read(spark).count() == rows.count()
+
+
+def test_faults_of_the_combined_weather_series(spark):
+    """Made-up fetches: hours 0-3, hours 2-5, hours 8-9, and a rejected half-hourly one over the gap."""
+    from mobilake.sources import weather_api
+
+    fetch = lambda i, a, b, step=3600: (i, "{}", a * 3600, b * 3600, step, [[1.0] * (b - a)] * len(weather_api.VARIABLES), b"x")
+    schema = "response_id long, request_json string, start_epoch long, end_epoch long, interval_s int, values array<array<double>>, payload binary"
+    responses = spark.createDataFrame([fetch(1, 0, 4), fetch(2, 2, 6), fetch(3, 8, 10), fetch(4, 6, 8, 1800)], schema)
+    got = {int(r.weather_hour.timestamp()) // 3600: r.readings for r in weather_api.series_faults(responses).collect()}
+    assert got == {2: 2, 3: 2, 6: 0, 7: 0}
+    assert weather_api.series_faults(responses.limit(0)).count() == 0
