@@ -8,9 +8,8 @@ the fact uses.
 from __future__ import annotations
 
 import datetime as dt
-import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobilake import schemas
@@ -27,15 +26,16 @@ MONTH_NAMES = [
     "january", "february", "march", "april", "may", "june",
     "july", "august", "september", "october", "november", "december",
 ]
-_MONTHLY_FILE = re.compile(r"^weather_([a-z]+)_(\d{4})\.csv$")
+_MONTHLY_FILE = r"^weather_([a-z]+)_([0-9]{4})\.csv$"
 
 
-def file_order(name: str | None) -> tuple:
-    """Load order of landed weather files: real months by date, then any other name ascending."""
-    m = _MONTHLY_FILE.match(name or "")
-    if m and m.group(1) in MONTH_NAMES:
-        return (0, int(m.group(2)), MONTH_NAMES.index(m.group(1)), name)
-    return (1, 0, 0, name or "")
+def file_order(name: Column) -> Column:
+    """Load order of landed weather files: real months by date, then any other name ascending, then
+    rows without one."""
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.regexp_extract(name, _MONTHLY_FILE, 1))
+    year = F.regexp_extract(name, _MONTHLY_FILE, 2)
+    real = F.when(month > 0, F.struct(year.alias("year"), month.alias("month")))
+    return F.struct(name.isNull().alias("unnamed"), real.isNull().alias("other"), real.alias("real"), name.alias("name"))
 
 
 def parse_hour(c: str = "date"):
@@ -63,21 +63,12 @@ def load_file(table: merge.Table, landed_file: DataFrame, at) -> None:
     merge.insert_missing(table, bronze_rows(landed_file, at), ["date"], null_safe=True)
 
 
-def landed_files(landed: DataFrame) -> list[str | None]:
-    """Distinct landed file names in load order (one name per file, so the list is short)."""
-    names = [r[0] for r in landed.select("source_file").distinct().collect()]
-    return sorted(names, key=file_order)
-
-
 def first_file_wins(landed: DataFrame, at) -> DataFrame:
     """The rows a file-by-file load in order would keep: within a file the greatest payload hash,
     across files the earliest file in load order. One aggregate instead of one job per file."""
     per_file = bronze_rows(landed, at)
-    names = [n for n in landed_files(landed) if n is not None]
-    order = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i))])
-    rank = F.coalesce(F.try_element_at(order, F.col("source_file_month")), F.lit(len(names)))
     rest = [c for c in per_file.columns if c != "date"]
-    first = per_file.groupBy("date").agg(F.min(F.struct(rank.alias("__rank"), *rest)).alias("w"))
+    first = per_file.groupBy("date").agg(F.min(F.struct(file_order(F.col("source_file_month")).alias("__rank"), *rest)).alias("w"))
     return first.select("date", *[F.col(f"w.{c}") for c in rest])
 
 
