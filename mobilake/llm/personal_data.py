@@ -36,7 +36,7 @@ BASE = {
 LOOSE = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?[(\[](?:at|AT)[)\]] ?[A-Za-z0-9-]{1,63}+(?:(?:\.| ?[(\[](?:dot|DOT)[)\]] ?)[A-Za-z0-9-]{1,63}+){1,8}+",
     "phone": r"(?<![0-9.+(-])\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,5}(?![0-9.-])",
-    "secret": r"(?i)(?<![a-z])(?:password|passwd|pwd|secret|token|api[_-]?key)[\x20]{0,2}[:=][\x20]{0,2}[\"']?[^\s\"',;]{6,200}+[\"']?",
+    "secret": r"(?i)(?<![a-z])(?:password|passwd|pwd|secret|token|api[_-]?key)[\x20]{0,2}[:=][\x20]{0,2}[\"']?[^\s\"',;]{6,}+[\"']?",
 }
 #: Strings of which every match of a pattern holds one; texts without them need no matching.
 BASE_HOLDS = {"email": ("@",), "ip": (".",), "phone": ("+",)}

@@ -201,6 +201,14 @@ def test_personal_data_spans_and_redaction(spark, docs):
     assert personal_data.personal_data(docs).count() == docs.count()
 
 
+def test_long_credentials_are_redacted_whole(spark):
+    values = ["k9Z" * n for n in (4, 66, 67, 100, 7000)]  # made up, from 12 to 21,000 characters
+    rows = [(i, f"login token={v} {WORDS[i]}") for i, v in enumerate(values * 10)]
+    found = personal_data.candidates(spark.createDataFrame(rows, "doc_id int, text string"))
+    clean = found.select("doc_id", personal_data.redacted(F.col("text"), personal_data.all_spans(personal_data.learn(found)))).collect()
+    assert dict(map(tuple, clean)) == {i: f"login [SECRET] {WORDS[i]}" for i, _ in rows}
+
+
 def test_benchmark_passages_are_found(spark, docs, empty):
     item = " ".join(WORDS[:40])
     bench = spark.createDataFrame([(1, item), (2, " ".join(WORDS[50:90])), (3, None), (4, "too short")], "item_id int, text string")
