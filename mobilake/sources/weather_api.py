@@ -73,18 +73,27 @@ def response_report(responses: DataFrame, variables: Sequence[str] = VARIABLES)
     )
 
 
+def requested_hours(responses: DataFrame) -> DataFrame:
+    """Every UTC hour that a request asked for, once: ``start_date`` 00:00 to ``end_date`` 23:00.
+
+    A request without both dates asks for nothing.
+    """
+    day = lambda name: F.try_to_timestamp(request_field(name), F.lit("yyyy-MM-dd"))
+    asked = responses.select(day("start_date").alias("first"), (day("end_date") + F.expr("interval 23 hours")).alias("last")).distinct()
+    hours = F.sequence("first", "last", F.expr("interval 1 hour"))
+    return asked.filter(C("first") <= C("last")).select(F.explode(hours).alias("weather_hour")).distinct()
+
+
 def series_faults(responses: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
     """Hours that the accepted responses taken together miss or repeat: (weather_hour, readings).
 
-    The series runs from the first to the last fetched hour. A missing hour has 0 readings, one that
-    several responses hold has as many. Without accepted responses the result is empty.
+    Expected are the hours that any response, accepted or not, was requested for. A missing hour has
+    0 readings, one that several responses hold has as many, whether it was requested or not.
     """
     hour = F.date_trunc("hour", "weather_hour").alias("weather_hour")
     seen = unpack_hourly(responses, variables).groupBy(hour).agg(F.count(F.lit(1)).alias("__n"))
-    ends = seen.agg(F.min("weather_hour").alias("first"), F.max("weather_hour").alias("last")).filter(C("first").isNotNull())
-    hours = ends.select(F.explode(F.sequence("first", "last", F.expr("interval 1 hour"))).alias("weather_hour"))
     readings = F.coalesce(C("__n"), F.lit(0)).cast("bigint").alias("readings")
-    return hours.join(seen, "weather_hour", "left").select("weather_hour", readings).filter(C("readings") != 1)
+    return requested_hours(responses).join(seen, "weather_hour", "full").select("weather_hour", readings).filter(C("readings") != 1)
 
 
 def request_field(name: str) -> Column:

@@ -143,12 +143,18 @@ def test_one_trip_file_spread_over_several_batches(spark, small, root):
 
 
 def test_faults_of_the_combined_weather_series(spark):
-    """Made-up fetches: hours 0-3, hours 2-5, hours 8-9, and a rejected half-hourly one over the gap."""
+    """Made-up fetches of 1 to 4 January 1970: hours 0-47, hours 24-47 again, a rejected half-hourly
+    answer for the third day, none of the fourth day's last hour, and two hours nobody asked for."""
     from mobilake.sources import weather_api
 
-    fetch = lambda i, a, b, step=3600: (i, "{}", a * 3600, b * 3600, step, [[1.0] * (b - a)] * len(weather_api.VARIABLES), b"x")
+    def fetch(i, days, a, b, step=3600):
+        request = "{}" if days is None else f'{{"start_date": "1970-01-0{days[0]}", "end_date": "1970-01-0{days[1]}"}}'
+        return i, request, a * 3600, b * 3600, step, [[1.0] * (b - a)] * len(weather_api.VARIABLES), b"x"
+
     schema = "response_id long, request_json string, start_epoch long, end_epoch long, interval_s int, values array<array<double>>, payload binary"
-    responses = spark.createDataFrame([fetch(1, 0, 4), fetch(2, 2, 6), fetch(3, 8, 10), fetch(4, 6, 8, 1800)], schema)
-    got = {int(r.weather_hour.timestamp()) // 3600: r.readings for r in weather_api.series_faults(responses).collect()}
-    assert got == {2: 2, 3: 2, 6: 0, 7: 0}
-    assert weather_api.series_faults(responses.limit(0)).count() == 0
+    fetches = [fetch(1, (1, 2), 0, 48), fetch(2, (2, 2), 24, 48), fetch(3, (3, 3), 48, 72, 1800), fetch(4, (4, 4), 72, 95), fetch(5, None, 200, 202), fetch(6, None, 201, 202)]
+    found = lambda rows: {int(r.weather_hour.timestamp()) // 3600: r.readings for r in weather_api.series_faults(spark.createDataFrame(rows, schema)).collect()}
+    assert found(fetches) == dict.fromkeys(range(24, 48), 2) | dict.fromkeys([*range(48, 72), 95], 0) | {201: 2}
+    assert found(fetches[:1] + fetches[2:3]) == dict.fromkeys(range(48, 72), 0)
+    assert found(fetches[2:3]) == dict.fromkeys(range(48, 72), 0)
+    assert found([]) == {}
