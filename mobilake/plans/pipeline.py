@@ -214,13 +214,17 @@ class Warehouse:
     # -- Gold: dimensions first, the fact after its weather dimension, the calendar last
     def build_gold(self, spark: SparkSession, at: dt.datetime, silver_at: dt.datetime | None = None) -> None:
         """Dimensions, then the fact, then the calendar. With ``silver_at`` the fact takes only the
-        Silver rows written at that time (the latest increment); otherwise every valid row."""
+        Silver rows written at that time (the latest increment), and earlier trips whose weather hour
+        was still missing get it; otherwise it takes every valid row."""
         zones.build_dim(self.dim_zone, self.silver_zones.read(spark))
         weather.build_dim(self.dim_weather, self.silver_weather.read(spark))
         silver = self.silver_trips.read(spark)
         valid = trips.valid_trips(silver)
         changed = valid if silver_at is None else valid.filter(F.col("silver_at") == F.lit(silver_at).cast("timestamp"))
-        trips.build_fact(self.fact, changed, self.dim_weather.read(spark).select("weather_key"), at)
+        hours = self.dim_weather.read(spark).select("weather_key")
+        trips.build_fact(self.fact, changed, hours, at)
+        if silver_at is not None:
+            trips.join_late_weather(self.fact, hours)
         weather.build_calendar(self.dim_date, self.dim_weather.read(spark).select("weather_date"), valid)
 
 

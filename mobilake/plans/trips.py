@@ -255,6 +255,14 @@ def build_fact(table: merge.Table, valid: DataFrame, dim_weather_keys: DataFrame
     merge.upsert_preserving(table, fact_rows(valid, dim_weather_keys, at), "trip_key", ["created_at"])
 
 
+def join_late_weather(table: merge.Table, dim_weather_keys: DataFrame) -> None:
+    """Give stored trips without a weather hour the one that has come in since."""
+    bare = table.read(dim_weather_keys.sparkSession).filter("weather_key is null").drop("weather_key")
+    found = join_hourly(bare, dim_weather_keys).filter("weather_key is not null")
+    if not found.isEmpty():
+        merge.upsert_preserving(table, found, "trip_key", ["created_at"])
+
+
 def fact_table(path: str) -> merge.Table:
     """The fact table at ``path``, stored by pickup date."""
     return merge.Table(path, schemas.FACT_TRIP, split_by="pickup_date")

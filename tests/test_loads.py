@@ -207,10 +207,24 @@ def test_second_month_passes_load_fidelity(spark, small, tmp_path):
 
 
 def test_window_takes_in_the_loaded_month():
-    assert window_with("2026-12") == ("2026-03-01 00:00:00", "2027-01-01 00:00:00")
+    assert window_with("2026-12") == ("2026-03-01 00:00:00", "2027-01-02 00:00:00")
+    assert window_with("2026-05") == weather.LOAD_WINDOW
     assert window_with("2026-01")[0] == "2026-01-01 00:00:00"
 
 
+def test_last_evening_of_a_month_gets_weather_that_lands_later(spark, wh):
+    """A made-up pickup on 30 June at 21:00 in New York, which is 1 July 01:00 UTC."""
+    pickup, later = dt.datetime(2026, 6, 30, 21), AT + dt.timedelta(days=1)
+    trip = {"lpep_pickup_datetime": pickup, "lpep_dropoff_datetime": pickup, "dq_status": "PASS", "silver_at": AT}
+    wh.silver_trips.replace(spark.createDataFrame([trip], schemas.SILVER_TRIPS))
+    for at, hour in ((AT, "2026-06-30T12:00:00Z"), (later, "2026-07-01T01:00:00Z")):
+        wh.bronze_weather.append(spark.createDataFrame([{"date": hour, "ingestion_timestamp": at}], schemas.BRONZE_WEATHER))
+        wh.build_silver_weather(spark, at, "2026-06")
+        wh.build_gold(spark, at, silver_at=at)
+        [row] = wh.fact.read(spark).collect()
+        assert (row.weather_key is not None, row.created_at) == (at == later, AT)
+
+
 def test_interrupted_load_is_done_again(spark, small, wh):
     land = Landing(spark, small)
     for month in MONTHS[:2]:
