@@ -32,29 +32,51 @@ NOTICES = {
     "cc-by-4.0": ["licensed under cc by 4 0", "licensed under a creative commons attribution 4 0 international license"],
     "mpl-2.0": ["this source code form is subject to the terms of the mozilla public license v 2 0"],
 }
+#: Short wordings that name a license and its version; a word may be put in between their ends.
+WORDINGS = {
+    "apache-2.0": ["apache license version 2 0"],
+    "gpl-3.0": ["gnu general public license version 3", "gnu general public license v3"],
+    "gpl-2.0": ["gnu general public license version 2", "gnu general public license v2"],
+    "mpl-2.0": ["mozilla public license version 2 0"],
+}
+#: Names too short to spare a word: with another word in them they would name another license.
+NAMES = {
+    "apache-2.0": ["apache license 2 0", "apache license v2 0", "apache license v 2 0", "apache 2 0 license"],
+    "gpl-3.0": ["gnu general public license 3", "gpl version 3", "gpl v3", "gpl 3 0"],
+    "gpl-2.0": ["gnu general public license 2", "gpl version 2", "gpl v2", "gpl 2 0"],
+    "cc-by-nc-4.0": ["cc by nc 4 0"],
+    "cc-by-4.0": ["cc by 4 0"],
+    "mpl-2.0": ["mozilla public license 2 0", "mozilla public license v 2 0", "mpl 2 0"],
+}
 PHRASE_RUN, NOTICE_RUN = 2, 4
 #: Words by which two diagonals of one copy may differ, and the share of a notice's runs to find. Its
 #: last run, which often names the version, must be among them.
 DRIFT, LEAST_SHARE = 3, 0.6
+#: The share for short wordings, whose first run must be found too.
+WORDING_SHARE = 0.75
 
 
-def template_runs(spark, phrases: dict[str, str], notices: dict[str, list[str]]) -> DataFrame:
-    """Every run of every template: run, template, place, runs in the template, label, base."""
-    rows = [(p, label, True) for p, label in phrases.items()] + [(t, label, False) for label, ts in notices.items() for t in ts]
-    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "template int, text string, label string, base boolean")
+def template_runs(spark, phrases: dict[str, str], notices: dict[str, list[str]], wordings: dict[str, list[str]], names: dict[str, list[str]]) -> DataFrame:
+    """Every run of every template: run, template, place, runs in the template, label, base, and the
+    share of runs that a copy must hold (``least``)."""
+    rows = [(p, label, True, 1.0) for p, label in phrases.items()]
+    for templates, least in ((notices, LEAST_SHARE), (wordings, WORDING_SHARE), (names, 1.0)):
+        rows += [(t, label, False, least) for label, ts in templates.items() for t in ts]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "template int, text string, label string, base boolean, least double")
     found = words(F.col("text"))
-    runs = F.when(F.col("base"), run_hashes(found, PHRASE_RUN)).otherwise(run_hashes(found, NOTICE_RUN))
-    return table.select("template", "label", "base", F.size(runs).alias("runs"), F.inline(runs)).withColumnRenamed("at", "place")
+    runs = F.when(F.col("least") == LEAST_SHARE, run_hashes(found, NOTICE_RUN)).otherwise(run_hashes(found, PHRASE_RUN))
+    return table.select("template", "label", "base", "least", F.size(runs).alias("runs"), F.inline(runs)).withColumnRenamed("at", "place")
 
 
 def scan_licenses(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrases: dict[str, str] = PHRASES, notices: dict[str, list[str]] = NOTICES
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrases: dict[str, str] = PHRASES, notices: dict[str, list[str]] = NOTICES,
+    wordings: dict[str, list[str]] = WORDINGS, names: dict[str, list[str]] = NAMES,
 ) -> DataFrame:
     """What licenses each text names: doc_id, n_words, n_base, first_word, last_word, base_labels,
     labels and score, one row per input row.
 
     ``base`` columns tell of phrases: all their places, the first and last one (in words from 0, else
-    NULL) and their labels. ``labels`` adds those of notices. ``score`` is the largest share of a
+    NULL) and their labels. ``labels`` adds those of notices, short wordings and names. ``score`` is the largest share of a
     notice that was found, and at least a half where a phrase stands. A NULL text counts as empty.
     The templates, not the data, set the size of the broadcast table.
     """
@@ -66,17 +88,18 @@ def scan_licenses(
     key = ["doc_id", "text_hash"]
     hits = (
         rows.select(*key, F.inline(runs))
-        .join(F.broadcast(template_runs(docs.sparkSession, phrases, notices)), "run")
-        .select(*key, "template", "label", "base", "runs", "place", (F.col("at") - F.col("place")).alias("start"))
+        .join(F.broadcast(template_runs(docs.sparkSession, phrases, notices, wordings, names)), "run")
+        .select(*key, "template", "label", "base", "least", "runs", "place", (F.col("at") - F.col("place")).alias("start"))
         .distinct()  # repeated rows have the same hits
     )
-    votes = hits.groupBy(*key, "template", "label", "base", "runs", "start").agg(F.count("*").alias("votes"), F.max("place").alias("last"))
+    votes = hits.groupBy(*key, "template", "label", "base", "least", "runs", "start").agg(F.count("*").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last"))
     order = Window.partitionBy(*key, "template").orderBy("start")
-    apart = F.col("base") | (F.col("start") - F.lag("start", 1, -(10**9)).over(order) > DRIFT)
+    apart = (F.col("least") == 1) | (F.col("start") - F.lag("start", 1, -(10**9)).over(order) > DRIFT)
     merged = votes.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(order))
-    spans = merged.groupBy(*key, "template", "label", "base", "runs", "span").agg(F.min("start").alias("start"), F.sum("votes").alias("votes"), F.max("last").alias("last"))
+    spans = merged.groupBy(*key, "template", "label", "base", "least", "runs", "span").agg(F.min("start").alias("start"), F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last"))
     share = F.least(F.lit(1.0), F.col("votes") / F.col("runs"))
-    good = spans.withColumn("share", share).filter(F.when(F.col("base"), F.col("votes") == F.col("runs")).otherwise((F.col("share") >= LEAST_SHARE) & (F.col("last") == F.col("runs") - 1)))
+    ends = (F.col("last") == F.col("runs") - 1) & ((F.col("least") == LEAST_SHARE) | (F.col("first") == 0))
+    good = spans.withColumn("share", share).filter((F.col("share") >= F.col("least")) & ends)
     base = lambda c: F.when(F.col("base"), F.col(c))
     joined = lambda c: F.array_join(F.array_sort(F.collect_set(c)), ",")
     found = good.groupBy(*key).agg(

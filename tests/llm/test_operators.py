@@ -138,6 +138,17 @@ def test_license_phrases_and_notices(spark):
     assert [r.labels for r in got] == ["apache,apache-2.0", "mit", "cc-by,gpl", "", "", "gpl,gpl-3.0"]
 
 
+def test_short_license_wordings(spark):
+    want = {
+        "Apache License, Version 2.0": "apache,apache-2.0", "Apache License (ASL), Version 2.0": "apache,apache-2.0", "Licensed under the Apache License 2.0": "apache,apache-2.0",
+        "GNU General Public License v3": "gpl,gpl-3.0", "GNU General Public Software License v3": "gpl-3.0", "GNU General Public License (GPL) version 2": "gpl,gpl-2.0",
+        "Mozilla Public License, Version 2.0": "mpl-2.0", "the Mozilla Public License (MPL), version 2.0": "mpl-2.0", "CC BY 4.0": "cc-by,cc-by-4.0", "CC BY-NC 4.0": "cc-by,cc-by-nc-4.0",
+        "GNU Lesser General Public License v3": "", "CC BY-NC-SA 4.0": "cc-by", "Eclipse Public License, Version 2.0": "", "Apache License and EPL 2.0": "apache",
+    }
+    got = licenses.scan_licenses(spark.createDataFrame([(t, t) for t in want], "doc_id string, text string")).collect()
+    assert {r.doc_id: r.labels for r in got} == want
+
+
 def test_toxicity_on_held_out_labels(spark):
     rng = random.Random(5)
     rows = [(i, " ".join(rng.choices(WORDS, k=60) + (rng.choices(["grobnik", "you idiot", "zorfal"], k=3) if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(600)]
