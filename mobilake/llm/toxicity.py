@@ -73,7 +73,7 @@ def features(text: str, table: _Words) -> list[float]:
     chars = np.bincount(np.frombuffer(text.encode("utf-8", "replace"), np.uint8), minlength=256)
     size = chars.sum()
     return [
-        len(hit) / n, min(len(hit), 20), weights[hit].sum() / n, weights[hit].max(initial=0), np.minimum(weights[hit].sum(), 100), len({words[i] for i in hit[:50]}),
+        len(hit) / n, min(len(hit), 20), weights[hit].sum() / n, weights[hit].max(initial=0), np.minimum(weights[hit].sum(), 100), len({words[i] for i in hit}),
         np.sum(near) / n, chars[65:91].sum() / size, (chars[33] + chars[63]) / size, float(np.sum(flags == DISGUISED)) / n, np.log1p(n),
     ]
 

@@ -149,6 +149,11 @@ def test_short_license_wordings(spark):
     assert {r.doc_id: r.labels for r in got} == want
 
 
+def test_different_insults_count_wherever_they_stand():
+    text = " ".join([toxicity.INSULTS[0]] * 60 + list(toxicity.INSULTS[:20]))
+    assert toxicity.features(text, toxicity._Words(dict.fromkeys(toxicity.INSULTS, 6.0)))[5] == 20
+
+
 def test_toxicity_on_held_out_labels(spark):
     rng = random.Random(5)
     rows = [(i, " ".join(rng.choices(WORDS, k=60) + (rng.choices(["grobnik", "you idiot", "zorfal"], k=3) if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(600)]
