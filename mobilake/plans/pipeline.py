@@ -57,7 +57,7 @@ class Landing:
         return landing.read_trip_files(self.spark, files) if files else landing.landed_trips(self.spark, self.path("trip_records"))
 
     def trips_of(self, year_month: str) -> DataFrame:
-        """The month's landed trips; of fetched files, only the month's own is read."""
+        """The month's landed trips; of fetched files, only the month's own are read."""
         files = self._files("green-taxi")
         return landing.read_month(self.spark, files, year_month) if files else landing.of_month(self.trips, year_month)
 

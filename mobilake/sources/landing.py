@@ -24,8 +24,9 @@ def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_month(spark: SparkSession, root: str, year_month: str) -> DataFrame:
-    """The one trip file named for a month, ``green_tripdata_YYYY-MM.parquet``."""
-    return read_trip_files(spark, f"{root.rstrip('/')}/{TRIP_FILE_PREFIX}{year_month}.parquet")
+    """The trip files named for a month: ``green_tripdata_YYYY-MM.parquet`` and parts such as
+    ``green_tripdata_YYYY-MM-001.parquet``."""
+    return read_trip_files(spark, f"{root.rstrip('/')}/{TRIP_FILE_PREFIX}{year_month}*.parquet")
 
 
 def landed_trips(spark: SparkSession, path: str) -> DataFrame:

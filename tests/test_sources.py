@@ -77,3 +77,16 @@ def test_weather_csv_stream_equals_the_batch_load(spark, root):
     assert got["2026-03-01T00:00:00Z"]["temperature_2m"] in ("0.0", "99.0")
     batch = weather.first_file_wins(landing.read_strict_csv(spark, f"{root}/landing/*"), AT).count()
     assert batch == 4
+
+
+def test_a_month_may_come_in_several_files(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from mobilake.sources import landing
+
+    names = [f"green_tripdata_2026-{end}.parquet" for end in ("03", "03-001", "03-002", "04")]
+    for name in names:
+        pq.write_table(pa.table({"trip_distance": [1.0]}), tmp_path / name)
+    got = landing.read_month(spark, str(tmp_path), "2026-03").select("source_file").collect()
+    assert sorted(r[0] for r in got) == sorted(names[:3])
