@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from contextlib import AbstractContextManager
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 
 
@@ -28,3 +31,11 @@ def open_stream(path: str) -> AbstractContextManager:
 def read_bytes(path: str) -> bytes:
     with open_stream(path) as stream:
         return stream.read()
+
+
+def batches_of(folder: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a Parquet folder that Spark has written, some at a time and always in the same order."""
+    store, root = fs.FileSystem.from_uri(folder)
+    for path in sorted(f.path for f in store.get_file_info(fs.FileSelector(root)) if f.path.endswith(".parquet")):
+        with store.open_input_file(path) as file:
+            yield from pq.ParquetFile(file).iter_batches(batch_size=rows)

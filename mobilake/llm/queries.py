@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mobilake.llm import decontamination, fingerprints, licenses, packing, personal_data, simhash, token_counts, token_store, toxicity, warc
+from mobilake.llm import decontamination, fingerprints, html_blocks, licenses, packing, personal_data, ranked_search, simhash, token_counts, token_store, toxicity, warc
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -68,3 +68,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Find the benchmark items that documents hold."""
     return decontamination.contaminated(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank all documents for every benchmark item and return the 20 best of each."""
+    return ranked_search.best_documents(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), k=20)
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return html_blocks.extract(_read(spark, folder, "pages"))
