@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mobilake.session import TRIP_ZONE
 
+HOUR_KEY = "yyyyMMddHH"
 NULL_MARKER = "<NULL>"
 CENTS = "decimal(20,2)"
 
@@ -70,7 +71,7 @@ def elapsed_seconds(start: str | Column, end: str | Column, zone: str = TRIP_ZON
 
 def hour_key(instant: str | Column) -> Column:
     """The UTC hour of an instant as ``yyyyMMddHH`` text."""
-    return F.date_format(F.date_trunc("hour", col(instant)), "yyyyMMddHH")
+    return F.date_format(F.date_trunc("hour", col(instant)), HOUR_KEY)
 
 
 def utc_hour_of_local(c: str | Column, zone: str = TRIP_ZONE) -> Column:

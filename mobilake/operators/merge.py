@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mobilake.functions.columns import null_safe_equal
+from mobilake.session import stored
 
 PART = "stored_part"
 NO_PART = "__HIVE_DEFAULT_PARTITION__"
@@ -74,6 +75,11 @@ class Table:
             return spark.createDataFrame([], self.schema)
         return spark.read.schema(self.schema).parquet(*found).select(*[f.name for f in self.schema.fields])
 
+    def since(self, spark: SparkSession, commit: str | None) -> DataFrame:
+        """Present rows that commits after the named one wrote: all rows of the parts they renewed."""
+        found = [f for f in self.files(spark) if f.removeprefix(f"{self.path}/").split("/")[0] > (commit or "")]
+        return spark.read.schema(self.schema).parquet(*found).select(*self.schema.names) if found else spark.createDataFrame([], self.schema)
+
     def parts_in(self, rows: DataFrame) -> list[str] | None:
         """The parts that ``rows`` fall in; None if the table isn't split."""
         if not self.split_by:
@@ -163,16 +169,43 @@ def merged_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], nul
 
 
 def upsert(table: Table, source: DataFrame, keys: Sequence[str], null_safe: bool = True, check_keys: bool = True) -> None:
-    """Replace matched rows, insert the rest, never delete. Extra source columns are ignored."""
+    """Replace matched rows, insert the rest, never delete. Extra source columns are ignored.
+
+    An upsert into an existing table stores its source first, since it is read for its parts, its keys
+    and its rows.
+    """
     spark = source.sparkSession
     src = source.select(*[f.name for f in table.schema.fields])
+    exists = table.exists(spark)
+    if exists:
+        src = stored(src, "upsert")
     if check_keys:
         assert_unique_keys(src, keys)
-    if not table.exists(spark):
+    if not exists:
         table.replace(src)
         return
     parts = table.parts_in(src)
-    table.replace(merged_upsert(table.read(spark, parts), src, keys, null_safe), parts)
+    if parts != []:
+        table.replace(merged_upsert(table.read(spark, parts), src, keys, null_safe), parts)
+
+
+def changes(table: Table, source: DataFrame, keys: Sequence[str], by: str, ignore: Sequence[str], parts: Collection[str] | None = None) -> DataFrame:
+    """The source rows that an upsert would put into the table, and what each of them ``change``s.
+
+    Where the table holds a row with the same key (NULLs equal), the greater ``by`` wins, NULL lowest; on
+    a tie the greater rest of the row does, except the columns in ``ignore``. ``change`` is
+    ``inserted`` for a new key, ``updated`` if ``by`` rose, and ``unchanged`` if only other columns did.
+    The source needs unique keys and lies within ``parts``, if given. The result is stored, so it stays as it is once the table changes.
+    """
+    cols = table.schema.names
+    rest = [c for c in cols if c not in (*keys, by, *ignore)]
+    held = table.read(source.sparkSession, parts)
+    old = held.select(*[F.col(k).alias(f"__k_{k}") for k in keys], F.struct(by, *rest).alias("__old"))
+    new = F.struct(by, *rest)
+    joined = source.select(*cols).join(old, null_safe_equal([F.col(k) for k in keys], [F.col(f"__k_{k}") for k in keys]), "left")
+    rose = F.struct(F.col(by)) > F.struct(F.col(f"__old.{by}"))
+    change = F.when(F.col("__old").isNull(), "inserted").when(rose, "updated").otherwise("unchanged")
+    return stored(joined.filter(F.col("__old").isNull() | (new > F.col("__old"))).select(*cols, change.alias("change")), "changes")
 
 
 def upsert_preserving(table: Table, source: DataFrame, key: str, preserve: Sequence[str]) -> None:
@@ -187,14 +220,12 @@ def upsert_preserving(table: Table, source: DataFrame, key: str, preserve: Seque
         table.replace(src)
         return
     parts = table.parts_in(src)
-    target = table.read(spark, parts)
-    old = target.select(key, *[F.col(c).alias(f"__old_{c}") for c in preserve])
-    joined = src.join(old, key, "left")
-    merged_src = joined.select(
-        *[F.coalesce(F.col(f"__old_{c}"), F.col(c)).alias(c) if c in preserve else F.col(c) for c in cols]
-    )
-    untouched = target.join(src.select(key), key, "left_anti")
-    table.replace(untouched.select(*cols).unionByName(merged_src), parts)
+    if parts == []:
+        return
+    held = table.read(spark, parts).select(F.col(key).alias("__key"), F.struct(*cols).alias("__old"))
+    joined = held.join(src.select(F.struct(*cols).alias("__new"), F.col(key).alias("__key")), "__key", "full")
+    kept = lambda c: F.coalesce(F.col(f"__old.{c}"), F.col(f"__new.{c}")) if c in preserve else F.col(f"__new.{c}")
+    table.replace(joined.select(*[F.when(F.col("__new").isNull(), F.col(f"__old.{c}")).otherwise(kept(c)).alias(c) for c in cols]), parts)
 
 
 def replace_run(table: Table, rows: DataFrame, run_id: str, layer: str) -> None:

@@ -170,12 +170,15 @@ class Warehouse:
         self.dim_zone = merge.Table(f"{r}/gold/dim_taxi_zone", schemas.DIM_ZONE)
         self.dim_weather = merge.Table(f"{r}/gold/dim_weather", schemas.DIM_WEATHER)
         self.fact = trips.fact_table(f"{r}/gold/fact_taxi_trip")
+        self.waiting_dates = merge.Table(f"{r}/gold/waiting_dates", schemas.WAITING_DATES)
+        self.fact_progress = merge.Table(f"{r}/gold/fact_progress", schemas.FACT_PROGRESS)
         self.dq_results = merge.Table(f"{r}/quality/dq_results", schemas.DQ_RESULTS)
         self.dq_run_log = merge.Table(f"{r}/quality/dq_run_log", schemas.DQ_RUN_LOG)
         self.dq_rules = merge.Table(f"{r}/quality/dq_rules", schemas.DQ_RULES)
 
     def tables(self) -> dict[str, merge.Table]:
-        return {k: v for k, v in vars(self).items() if isinstance(v, merge.Table)}
+        """The tables by name, without the fact's own notes on its progress."""
+        return {k: v for k, v in vars(self).items() if isinstance(v, merge.Table) and k != "fact_progress"}
 
     # -- Bronze
     def load_trips(self, land: Landing, year_month: str, at: dt.datetime) -> None:
@@ -195,13 +198,12 @@ class Warehouse:
 
     # -- Silver
     def build_silver_trips(self, spark: SparkSession, as_of: dt.datetime, at: dt.datetime,
-                           year_month: str | None = None) -> None:
-        """Rebuild Silver trips from all of Bronze, or fold in only one month's files."""
+                           year_month: str | None = None) -> DataFrame | None:
+        """Rebuild Silver trips from all of Bronze, or fold in only one month's files and return what changed."""
         bronze = self.bronze_trips.read(spark)
         if year_month is None:
-            trips.build_silver(self.silver_trips, bronze, as_of, at)
-        else:
-            trips.build_silver_increment(self.silver_trips, landing.of_month(bronze, year_month), as_of, at)
+            return trips.build_silver(self.silver_trips, bronze, as_of, at)
+        return trips.build_silver_increment(self.silver_trips, landing.of_month(bronze, year_month), as_of, at)
 
     def build_silver_zones(self, spark: SparkSession, at: dt.datetime) -> None:
         zones.build_silver(self.silver_zones, self.bronze_zones.read(spark), at)
@@ -212,20 +214,30 @@ class Warehouse:
         weather.build_silver(self.silver_weather, self.bronze_weather.read(spark), at, window)
 
     # -- Gold: dimensions first, the fact after its weather dimension, the calendar last
-    def build_gold(self, spark: SparkSession, at: dt.datetime, silver_at: dt.datetime | None = None) -> None:
-        """Dimensions, then the fact, then the calendar. With ``silver_at`` the fact takes only the
-        Silver rows written at that time (the latest increment), and earlier trips whose weather hour
-        was still missing get it; otherwise it takes every valid row."""
+    def build_gold(self, spark: SparkSession, at: dt.datetime, increment: bool = False) -> None:
+        """Dimensions, then the fact, then the calendar.
+
+        An ``increment`` reads only the Silver months written since the fact last took them in, and the
+        waiting dates that new weather hours fall on; otherwise the fact takes every valid row.
+        """
         zones.build_dim(self.dim_zone, self.silver_zones.read(spark))
+        known_hours = self.dim_weather.read(spark).select("weather_key")
         weather.build_dim(self.dim_weather, self.silver_weather.read(spark))
-        silver = self.silver_trips.read(spark)
+        dimension = self.dim_weather.read(spark)
+        hours = dimension.select("weather_key")
+        newest, silver = self.silver_trips.commits(spark)[-1:], self.silver_trips.read(spark)
+        taken = self.fact_progress.read(spark).orderBy(F.desc("silver_commit")).first() if increment else None
+        if taken:
+            # Renewed months hold older rows too. Rows of the same time are taken again, which changes nothing.
+            silver = self.silver_trips.since(spark, taken.silver_commit).filter(F.col("silver_at") >= F.lit(taken.silver_at).cast("timestamp"))
         valid = trips.valid_trips(silver)
-        changed = valid if silver_at is None else valid.filter(F.col("silver_at") == F.lit(silver_at).cast("timestamp"))
-        hours = self.dim_weather.read(spark).select("weather_key")
-        trips.build_fact(self.fact, changed, hours, at)
-        if silver_at is not None:
-            trips.join_late_weather(self.fact, hours)
-        weather.build_calendar(self.dim_date, self.dim_weather.read(spark).select("weather_date"), valid)
+        trips.build_fact(self.fact, valid, hours, at)
+        trips.note_waiting(self.waiting_dates, self.fact, spark, self.fact.parts_in(trips.trip_times(valid)) if taken else None)
+        if taken:
+            trips.join_late_weather(self.fact, self.waiting_dates, hours.join(known_hours, "weather_key", "left_anti"))
+        weather.build_calendar(self.dim_date, dimension.select("weather_date"), valid)
+        if newest:
+            self.fact_progress.append(silver.agg(F.lit(newest[0]).alias("silver_commit"), F.coalesce(F.max("silver_at"), F.lit(taken and taken.silver_at)).alias("silver_at")))
 
 
 def monthly_refresh(
@@ -249,7 +261,7 @@ def monthly_refresh(
     wh.build_silver_zones(spark, at)
     wh.build_silver_weather(spark, at, year_month)
     audits.audit_silver(spark, wh, run_id=str(uuid.uuid4()), run_ts=now(), enforce=enforce, as_of=as_of)
-    wh.build_gold(spark, at, silver_at=at)
+    wh.build_gold(spark, at, increment=True)
     audits.audit_gold(spark, wh, run_id=str(uuid.uuid4()), run_ts=now(), enforce=enforce)
     return wh.dq_run_log.read(spark)
 
@@ -270,5 +282,5 @@ def backfill(
         wh.build_silver_trips(spark, as_of, stamp, year_month=ym)
         wh.build_silver_zones(spark, stamp)
         wh.build_silver_weather(spark, stamp, ym)
-        wh.build_gold(spark, stamp, silver_at=stamp)
+        wh.build_gold(spark, stamp, increment=True)
     return wh

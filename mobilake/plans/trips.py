@@ -9,15 +9,17 @@ whole in one task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobilake import schemas
 from mobilake.functions import codes
-from mobilake.functions.columns import hour_key, local_to_utc, null_safe_equal, surrogate_key, wall_seconds
+from mobilake.functions.columns import HOUR_KEY, hour_key, local_to_utc, surrogate_key, wall_seconds
 from mobilake.operators import clean, dedup, merge, rules
 from mobilake.operators.rules import RowRule
+from mobilake.session import TRIP_ZONE
 from mobilake.sources import landing
 
 # Bronze column <- landing column, where the names differ.
@@ -143,22 +145,18 @@ def build_silver(table: merge.Table, bronze: DataFrame, as_of: dt.datetime, at)
     merge.upsert(table, silver_rows(bronze, as_of, at), schemas.TRIP_KEY, null_safe=True, check_keys=False)
 
 
-def build_silver_increment(table: merge.Table, new_bronze: DataFrame, as_of: dt.datetime, at) -> None:
-    """Upsert only the trips of newly loaded Bronze rows.
+def build_silver_increment(table: merge.Table, new_bronze: DataFrame, as_of: dt.datetime, at) -> DataFrame:
+    """Fold the trips of newly loaded Bronze rows into Silver and return the changes.
 
-    Their best rows compete with the stored Silver rows of the same keys, and keeping the best
-    row is associative, so the table ends as a rebuild from all of Bronze would leave it. A trip's
-    key holds its pickup time, so only the pickup months of the new rows are read and rewritten.
+    The best new row of each trip competes with the stored one, and keeping the best row is
+    associative, so the table ends as a rebuild from all of Bronze would leave it. A trip's
+    key holds its pickup time, so only the pickup months of the new rows are read and only months with
+    changes are rewritten. Rows that lose change nothing, so folding a file in again doesn't either.
     """
-    months = table.parts_in(new_bronze)
-    fresh = silver_rows(new_bronze, as_of, at)
-    stored = table.read(new_bronze.sparkSession, months)
-    keys = fresh.select(*[F.col(k).alias(f"__k_{k}") for k in schemas.TRIP_KEY]).distinct()
-    same = null_safe_equal([stored[k] for k in schemas.TRIP_KEY], [keys[f"__k_{k}"] for k in schemas.TRIP_KEY])
-    rivals = stored.join(keys, same, "left_semi")
-    best = dedup.keep_best(fresh.unionByName(rivals), schemas.TRIP_KEY, by=["fare_amount"])
-    best = best.withColumn("silver_at", F.lit(at).cast("timestamp"))
-    table.replace(merge.merged_upsert(stored, best, schemas.TRIP_KEY), months)
+    fresh, stamps = silver_rows(new_bronze, as_of, at), ["ingestion_time", "silver_at"]
+    changed = merge.changes(table, fresh, schemas.TRIP_KEY, by="fare_amount", ignore=stamps, parts=table.parts_in(new_bronze))
+    merge.upsert(table, changed, schemas.TRIP_KEY, check_keys=False)
+    return changed
 
 
 def silver_table(path: str) -> merge.Table:
@@ -255,12 +253,27 @@ def build_fact(table: merge.Table, valid: DataFrame, dim_weather_keys: DataFrame
     merge.upsert_preserving(table, fact_rows(valid, dim_weather_keys, at), "trip_key", ["created_at"])
 
 
-def join_late_weather(table: merge.Table, dim_weather_keys: DataFrame) -> None:
-    """Give stored trips without a weather hour the one that has come in since."""
-    bare = table.read(dim_weather_keys.sparkSession).filter("weather_key is null").drop("weather_key")
-    found = join_hourly(bare, dim_weather_keys).filter("weather_key is not null")
-    if not found.isEmpty():
-        merge.upsert_preserving(table, found, "trip_key", ["created_at"])
+def note_waiting(waiting: merge.Table, fact: merge.Table, spark: SparkSession, dates: Sequence[str] | None = None) -> None:
+    """Renew the list of pickup dates that have trips without weather, for all dates or the given ones."""
+    bare = fact.read(spark, dates).filter("weather_key IS NULL").groupBy("pickup_date").agg(F.count(F.lit(1)).alias("trips"))
+    if dates is not None:
+        bare = bare.unionByName(waiting.read(spark).filter(~F.col("pickup_date").cast("string").isin(*dates)))
+    waiting.replace(bare.coalesce(1))
+
+
+def join_late_weather(fact: merge.Table, waiting: merge.Table, new_hours: DataFrame) -> None:
+    """Give stored trips without a weather hour the one that has come in since.
+
+    ``new_hours`` are the weather keys that the dimension lacked before. Of the fact, only waiting dates
+    that these hours fall on in New York are read, whatever else waits.
+    """
+    spark = new_hours.sparkSession
+    local = F.to_date(F.from_utc_timestamp(F.to_timestamp("weather_key", HOUR_KEY), TRIP_ZONE))
+    dates = [str(r[0]) for r in new_hours.select(local.alias("pickup_date")).distinct().join(waiting.read(spark), "pickup_date", "left_semi").collect()]
+    if dates:
+        bare = fact.read(spark, dates).filter("weather_key IS NULL").drop("weather_key")
+        merge.upsert_preserving(fact, join_hourly(bare, new_hours).filter("weather_key IS NOT NULL"), "trip_key", ["created_at"])
+        note_waiting(waiting, fact, spark, dates)
 
 
 def fact_table(path: str) -> merge.Table:

@@ -223,6 +223,10 @@ def calendar(spark, start: dt.date, end: dt.date) -> DataFrame:
 
 
 def build_calendar(table: merge.Table, weather_dates: DataFrame, valid_trips: DataFrame) -> None:
-    """Guard the span, then upsert the calendar on ``date_key``. Nothing is written on error."""
+    """Guard the span, then upsert the calendar on ``date_key``. Nothing is written on error.
+
+    The dates the calendar already has count too, so later builds need only bring what is new.
+    """
+    weather_dates = weather_dates.unionByName(table.read(weather_dates.sparkSession).select(F.col("full_date").alias("weather_date")))
     start, end = guard_span(date_bounds(weather_dates, valid_trips))
     merge.upsert(table, calendar(weather_dates.sparkSession, start, end), ["date_key"], null_safe=False, check_keys=False)

@@ -1,8 +1,7 @@
-"""The rule catalogue, generated from the running checks so it cannot drift from them.
+"""The rule catalogue: the checks that the latest audit runs held, with their documentation.
 
-Names, categories, thresholds, blocking flags and denominators come from the suites. The prose
-(description, rationale and the Silver action) is curated text kept in a rules table; where a
-check has no curated text, its own short description is used.
+It follows the recorded results, so it cannot drift from what runs; a curated rules table says what each
+check means, why it is there and whether it blocks.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobilake import schemas
+from mobilake.operators import merge
 from mobilake.quality import suites
 from mobilake.quality.checks import Check
 
@@ -42,31 +42,18 @@ def all_checks(spark: SparkSession, as_of: dt.datetime = dt.datetime(2026, 7, 1)
     ]
 
 
-def rule_catalogue(spark: SparkSession, texts: DataFrame | None = None) -> DataFrame:
-    """The catalogue as ``dq_rules`` rows, one per running check."""
-    rows = [
-        (c.layer, c.table, c.category, c.name, float(c.threshold), c.description, c.blocking, c.scope)
-        for c in all_checks(spark)
-    ]
-    base = spark.createDataFrame(
-        rows,
-        "layer string, table_name string, check_category string, check_name string, threshold_pct double, "
-        "own_description string, blocking boolean, denominator_scope string",
-    )
-    if texts is None:
-        return base.select(
-            "layer", "table_name", "check_category", "check_name", "threshold_pct",
-            C("own_description").alias("rule_description"), F.lit(None).cast("string").alias("rationale"),
-            F.lit(None).cast("string").alias("silver_action"), "blocking", "denominator_scope",
-        )
-    prose = texts.groupBy("layer", "table_name", "check_name").agg(
-        F.max("rule_description").alias("rule_description"),
-        F.max("rationale").alias("rationale"),
-        F.max("silver_action").alias("silver_action"),
-    )
-    j = base.join(prose, ["layer", "table_name", "check_name"], "left")
-    return j.select(
-        "layer", "table_name", "check_category", "check_name", "threshold_pct",
-        F.coalesce(C("rule_description"), C("own_description")).alias("rule_description"),
-        "rationale", "silver_action", "blocking", "denominator_scope",
-    )
+def rule_catalogue(results: DataFrame, texts: DataFrame) -> DataFrame:
+    """The catalogue as ``dq_rules`` rows: one per check that each layer's newest run holds.
+
+    Category and threshold are the run's. What documents a check comes from its row in ``texts``, as it stands
+    there; a check without one is listed too, as not blocking. Rules whose check doesn't run are left out.
+    """
+    newest = results.groupBy("layer").agg(F.max(F.struct("run_ts", "run_id")).alias("r")).select("layer", C("r.run_id").alias("run_id"), C("r.run_ts").alias("run_ts"))
+    running = results.join(newest, ["layer", "run_id", "run_ts"], "left_semi").select("layer", "table_name", "check_category", "check_name", "threshold_pct").distinct()
+    documented = texts.select("layer", "table_name", "check_name", "rule_description", "rationale", "silver_action", "blocking", "denominator_scope").distinct()
+    return running.join(documented, ["layer", "table_name", "check_name"], "left").withColumn("blocking", F.coalesce("blocking", F.lit(False))).select(*schemas.DQ_RULES.names)
+
+
+def publish(table: merge.Table, results: DataFrame, texts: DataFrame) -> None:
+    """Replace the stored catalogue with that of the latest runs."""
+    table.replace(rule_catalogue(results, texts))

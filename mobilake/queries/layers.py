@@ -16,6 +16,7 @@ from mobilake.operators import merge
 from mobilake.plans import trips, weather, zones
 from mobilake.plans.pipeline import DEFAULT_AS_OF, MONTHS, Landing, Layers, Warehouse, backfill, monthly_refresh, now
 from mobilake.session import run_folder
+from mobilake.sources import landing
 
 C = F.col
 VIEW_COLUMNS = [*schemas.TRIP_KEY, "fare_amount", "source_file", "dq_status"]
@@ -197,13 +198,18 @@ def gold_dim_date(spark: SparkSession, folder: str) -> DataFrame:
     return wh.dim_date.read(spark)
 
 
-def gold_fact_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """The trip fact, upserted from valid Silver trips and the weather dimension."""
-    land, wh = built_silver_trips(spark, folder, "fact")
+def built_fact(spark: SparkSession, folder: str, purpose: str) -> tuple[Landing, Warehouse]:
+    """Bronze and Silver trips, the weather dimension and the fact."""
+    land, wh = built_silver_trips(spark, folder, purpose)
     built_weather_dimension(spark, land, wh)
     valid = trips.valid_trips(wh.silver_trips.read(spark))
     trips.build_fact(wh.fact, valid, wh.dim_weather.read(spark).select("weather_key"), now())
-    return wh.fact.read(spark)
+    return land, wh
+
+
+def gold_fact_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip fact, upserted from valid Silver trips and the weather dimension."""
+    return built_fact(spark, folder, "fact")[1].fact.read(spark)
 
 
 # ------------------------------------------------------------------ whole jobs
@@ -217,6 +223,56 @@ def trip_merge_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return merge.merge_metrics(before, after, schemas.TRIP_KEY, ignore=["silver_at"])
 
 
+def silver_month_increment(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold the delivered June trips into Silver and the fact that March to May left.
+
+    One row per Silver trip afterwards: its key and fare, whether the fact holds it and with which weather
+    hour, and ``change``: ``inserted`` for a new key, ``updated`` if the fare rose, else ``unchanged``.
+    """
+    _, wh = built_fact(spark, folder, "month-increment")
+    changed = fold_month(wh, landing.landed_trips(spark, f"{folder}/trip_delivery.parquet"), "2026-06")
+    fact = wh.fact.read(spark).select("trip_key", "weather_key", F.lit(True).alias("__in_fact"))
+    silver = wh.silver_trips.read(spark).withColumn("trip_key", trips.trip_key())
+    out = silver.join(fact, "trip_key", "left").join(changed.select(trips.trip_key().alias("trip_key"), "change"), "trip_key", "left")
+    return out.select(*schemas.TRIP_KEY, "fare_amount", F.coalesce("__in_fact", F.lit(False)).alias("in_fact"), "weather_key",
+                      F.coalesce("change", F.lit("unchanged")).alias("change"))
+
+
+def fold_month(wh: Warehouse, landed: DataFrame, year_month: str) -> DataFrame:
+    """Take one landed month through Bronze and Silver into the fact; returns the changes in Silver."""
+    spark, at = landed.sparkSession, now()
+    trips.load_month(wh.bronze_trips, landed, year_month, at)
+    changed = wh.build_silver_trips(spark, DEFAULT_AS_OF, at, year_month)
+    trips.build_fact(wh.fact, trips.valid_trips(changed), wh.dim_weather.read(spark).select("weather_key"), at)
+    return changed
+
+
+def late_weather_refresh(spark: SparkSession, folder: str, late_file: str = "weather_april_2026.csv") -> DataFrame:
+    """Fold a weather file in that lands after the trips of its month are in the fact.
+
+    One row per pickup date with trips that had no weather hour before: all its trips, and how many
+    had none before and have none after. Only dates that the new hours fall on are opened in the fact.
+    """
+    land, wh = built_silver_trips(spark, folder, "late-weather")
+    late = F.col("source_file").eqNullSafe(late_file)
+    for files in (land.weather.filter(~late), land.weather.filter(late)):
+        at, known = now(), wh.dim_weather.read(spark).select("weather_key")
+        weather.load_all(wh.bronze_weather, files, at)
+        wh.build_silver_weather(spark, at)
+        weather.build_dim(wh.dim_weather, wh.silver_weather.read(spark))
+        hours = wh.dim_weather.read(spark).select("weather_key")
+        if not wh.fact.exists(spark):
+            trips.build_fact(wh.fact, trips.valid_trips(wh.silver_trips.read(spark)), hours, at)
+            trips.note_waiting(wh.waiting_dates, wh.fact, spark)
+            before = wh.waiting_dates.read(spark)
+        else:
+            trips.join_late_weather(wh.fact, wh.waiting_dates, hours.join(known, "weather_key", "left_anti"))
+    counts = wh.fact.read(spark).groupBy("pickup_date").agg(F.count(F.lit(1)).alias("trips"))
+    after = wh.waiting_dates.read(spark).select("pickup_date", F.col("trips").alias("waiting_after"))
+    out = before.withColumnRenamed("trips", "waiting_before").join(counts, "pickup_date").join(after, "pickup_date", "left")
+    return out.select("pickup_date", "trips", "waiting_before", F.coalesce("waiting_after", F.lit(0).cast("long")).alias("waiting_after"))
+
+
 def monthly_refresh_job(spark: SparkSession, folder: str, year_month: str = "2026-03") -> DataFrame:
     """Run the whole monthly job for one month and return the three audit summaries."""
     land = Landing(spark, folder)

@@ -6,9 +6,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mobilake.plans.pipeline import Landing, now
+from mobilake.plans.pipeline import Landing, Warehouse, now
 from mobilake.queries.layers import built_gold, built_silver, loaded_bronze
 from mobilake.quality import audits, catalogue, history
+from mobilake.session import run_folder
 
 
 def _land(spark: SparkSession, folder: str) -> Landing:
@@ -40,8 +41,10 @@ def gold_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dq_rule_catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    """The 217 running checks with their curated descriptions and rationale."""
-    return catalogue.rule_catalogue(spark, _land(spark, folder).check_rules)
+    """Publish the catalogue of the checks that the latest runs held, and return the stored table."""
+    land, wh = _land(spark, folder), Warehouse(run_folder(spark, "catalogue"))
+    catalogue.publish(wh.dq_rules, land.check_results, land.check_rules)
+    return wh.dq_rules.read(spark)
 
 
 # ------------------------------------------------------------------ history reports
@@ -273,3 +276,15 @@ ORDER BY CASE layer WHEN 'bronze' THEN 0 WHEN 'silver' THEN 1 WHEN 'gold' THEN 2
               WHEN 'consistency' THEN 3 WHEN 'business' THEN 4 WHEN 'at_rest_integrity' THEN 5 ELSE 6 END,
          table_name, check_name
 """
+
+DQ_RULE_CATALOGUE_SQL = """
+WITH newest AS (
+  SELECT layer, run_id, run_ts FROM check_results QUALIFY row_number() OVER (PARTITION BY layer ORDER BY run_ts DESC, run_id DESC) = 1
+), running AS (
+  SELECT DISTINCT r.layer, table_name, check_category, check_name, threshold_pct
+  FROM check_results r JOIN newest n ON r.layer = n.layer AND r.run_id = n.run_id AND r.run_ts = n.run_ts
+)
+SELECT r.layer, r.table_name, r.check_category, r.check_name, r.threshold_pct, d.rule_description, d.rationale, d.silver_action,
+       coalesce(d.blocking, false) AS blocking, d.denominator_scope
+FROM running r LEFT JOIN check_rules d ON r.layer = d.layer AND r.table_name = d.table_name AND r.check_name = d.check_name
+"""

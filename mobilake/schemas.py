@@ -140,6 +140,10 @@ DQ_RULES = struct(
     ("blocking", B), ("denominator_scope", S),
 )
 
+# Pickup dates with trips that have no weather hour yet, and how much of Silver the fact has taken in.
+WAITING_DATES = struct(("pickup_date", T.DateType()), ("trips", L))
+FACT_PROGRESS = struct(("silver_commit", S), ("silver_at", TS))
+
 # The seven columns that identify a trip, in key order.
 TRIP_KEY = [
     "vendor_id", "lpep_pickup_datetime", "lpep_dropoff_datetime", "pu_location_id",

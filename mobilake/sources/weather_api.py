@@ -96,6 +96,25 @@ def series_faults(responses: DataFrame, variables: Sequence[str] = VARIABLES) ->
     return requested_hours(responses).join(seen, "weather_hour", "full").select("weather_hour", readings).filter(C("readings") != 1)
 
 
+def series_gaps(responses: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
+    """Hours of the combined series that need a look before it is loaded, and who delivered them.
+
+    ``problem`` is ``unrequested`` for a delivered hour that no request asked for, ``missing`` for a requested
+    one that no accepted response delivered, and ``repeated`` for one delivered more than once.
+    ``readings_differ`` tells whether its deliveries disagree in any measure (NULLs equal).
+    """
+    reading = F.struct(*variables)
+    seen = unpack_hourly(responses, variables).groupBy("weather_hour").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.sort_array(F.collect_set("response_id")).alias("response_ids"), (F.min(reading) != F.max(reading)).alias("readings_differ")
+    )
+    asked = requested_hours(responses).withColumn("asked", F.lit(True))
+    problem = F.when(C("asked").isNull(), "unrequested").when(C("deliveries").isNull(), "missing").when(C("deliveries") > 1, "repeated")
+    return asked.join(seen, "weather_hour", "full").select(
+        "weather_hour", problem.alias("problem"), F.coalesce("deliveries", F.lit(0).cast("long")).alias("deliveries"),
+        F.coalesce("response_ids", F.array().cast("array<bigint>")).alias("response_ids"), F.coalesce("readings_differ", F.lit(False)).alias("readings_differ"),
+    ).filter("problem IS NOT NULL")
+
+
 def request_field(name: str) -> Column:
     """A top-level field of the request JSON as text."""
     return F.get_json_object(C("request_json"), f"$.{name}")

@@ -13,7 +13,9 @@ from mobilake.operators import merge
 from mobilake.plans import trips, weather, zones
 from mobilake.plans.pipeline import DEFAULT_AS_OF, MONTHS, Landing, Warehouse, backfill, monthly_refresh
 from mobilake.plans.weather import window_with
+from mobilake.queries import layers
 from mobilake.session import shared_dir
+from mobilake.sources import landing
 
 AT = dt.datetime(2026, 7, 2, 12, 0, 0)
 
@@ -180,7 +182,7 @@ def test_incremental_months_with_own_stamps_equal_one_load(spark, small):
         monthly.build_silver_trips(spark, DEFAULT_AS_OF, stamp, year_month=ym)
         monthly.build_silver_zones(spark, stamp)
         monthly.build_silver_weather(spark, stamp)
-        monthly.build_gold(spark, stamp, silver_at=stamp)
+        monthly.build_gold(spark, stamp, increment=True)
     whole = Warehouse(f"{root}/whole")
     for ym in MONTHS:
         whole.load_trips(land, ym, AT)
@@ -220,7 +222,7 @@ def test_last_evening_of_a_month_gets_weather_that_lands_later(spark, wh):
     for at, hour in ((AT, "2026-06-30T12:00:00Z"), (later, "2026-07-01T01:00:00Z")):
         wh.bronze_weather.append(spark.createDataFrame([{"date": hour, "ingestion_timestamp": at}], schemas.BRONZE_WEATHER))
         wh.build_silver_weather(spark, at, "2026-06")
-        wh.build_gold(spark, at, silver_at=at)
+        wh.build_gold(spark, at, increment=True)
         [row] = wh.fact.read(spark).collect()
         assert (row.weather_key is not None, row.created_at) == (at == later, AT)
 
@@ -251,3 +253,84 @@ def test_upsert_rewrites_only_the_parts_it_touches(spark, wh):
     assert set(table.files(spark, ["a"])) == set(table.files(spark)) & set(before)
     assert sorted(table.read(spark).collect(), key=str) == sorted([("a", 1, "x"), ("b", 2, "y"), ("b", 4, "y"), (None, 3, "y"), ("c", 5, "y")], key=str)
     assert old.count() == 3 and old.filter("v = 'x'").count() == 3
+
+
+def test_delivered_month_folds_in_as_a_rebuild_would(spark, small, wh):
+    """The increment, and the same month folded in once more, against one build from all rows."""
+    delivered = landing.landed_trips(spark, f"{small}/trip_delivery.parquet")
+    _, grown = layers.built_fact(spark, small, "fold")
+    created = grown.fact.read(spark).agg(F.max("created_at")).first()[0]
+    before, old_rows = grown.silver_trips.read(spark), grown.fact.read(spark).select("trip_key", "created_at")
+    changed = layers.fold_month(grown, delivered, "2026-06")
+    land = Landing(spark, small)
+    for ym, rows in [*((m, land.trips) for m in MONTHS), ("2026-06", delivered)]:
+        trips.load_month(wh.bronze_trips, rows, ym, AT)
+    wh.build_silver_trips(spark, DEFAULT_AS_OF, AT)
+    layers.built_weather_dimension(spark, land, wh)
+    trips.build_fact(wh.fact, trips.valid_trips(wh.silver_trips.read(spark)), wh.dim_weather.read(spark).select("weather_key"), AT)
+    stamps = ["ingestion_time", "silver_at", "created_at"]
+    for name in ("silver_trips", "fact"):
+        assert merge.compare_tables(getattr(grown, name).read(spark), getattr(wh, name).read(spark), ignore=stamps).first()["equal"], name
+    kept = grown.fact.read(spark).join(old_rows.withColumnRenamed("created_at", "first"), "trip_key")
+    assert kept.count() == old_rows.count() and kept.filter("created_at <> first").count() == 0 and created is not None
+    counts = {r["change"]: r["count"] for r in changed.groupBy("change").count().collect()}
+    after = grown.silver_trips.read(spark)
+    assert counts["inserted"] == after.count() - before.count() > 0 and counts["updated"] > 0
+    commits = grown.silver_trips.commits(spark), grown.fact.commits(spark)
+    assert layers.fold_month(grown, delivered, "2026-06").count() == 0
+    assert (grown.silver_trips.commits(spark), grown.fact.commits(spark)) == commits
+
+
+def test_changes_name_what_an_upsert_does(spark, wh):
+    """Made-up rows: a new key, a higher and a lower value, ties on it, NULL keys and NULL values."""
+    table = merge.Table(f"{wh.root}/t", schemas.struct(("k", schemas.I), ("v", schemas.I), ("w", schemas.S), ("at", schemas.I)))
+    rows = lambda *r: spark.createDataFrame(list(r), "k int, v int, w string, at int")
+    table.replace(rows((1, 5, "a", 0), (2, 5, "a", 0), (3, 5, "b", 0), (4, 5, "a", 0), (None, None, "a", 0), (6, 1, "a", 0)))
+    new = rows((1, 6, "a", 1), (2, 4, "z", 1), (3, 5, "a", 1), (4, 5, "b", 1), (None, 0, "a", 1), (5, None, None, 1), (6, 1, "a", 1))
+    found = merge.changes(table, new, ["k"], by="v", ignore=["at"])
+    assert {r.k: r.change for r in found.collect()} == {1: "updated", 4: "unchanged", None: "updated", 5: "inserted"}
+
+
+def test_month_increment_covers_every_silver_trip(spark, small):
+    got = layers.silver_month_increment(spark, small).toPandas()
+    assert list(got.columns) == [*schemas.TRIP_KEY, "fare_amount", "in_fact", "weather_key", "change"]
+    assert not got.duplicated(schemas.TRIP_KEY).any() and set(got.change) == {"inserted", "updated", "unchanged"}
+    june = got[got.lpep_pickup_datetime >= "2026-06-01 00:00:00"]
+    assert len(june) and june[june.lpep_pickup_datetime < "2026-07-01"].weather_key.isna().all()
+
+
+def test_late_weather_reaches_only_dates_that_wait_for_it(spark, small, monkeypatch):
+    opened = []
+    read = merge.Table.read
+
+    def noted(self, spark, parts=None, without=None):
+        opened.extend([parts] if self.path.endswith("fact_taxi_trip") else [])
+        return read(self, spark, parts, without)
+
+    monkeypatch.setattr(merge.Table, "read", noted)
+    got = {str(r.pickup_date): r for r in layers.late_weather_refresh(spark, small).collect()}
+    april = [d for d in got if d.startswith("2026-04")]
+    assert len(april) > 20 and all(got[d].waiting_before > got[d].waiting_after == 0 for d in april)
+    assert all(r.trips >= r.waiting_before for r in got.values())
+    strays = [r for d, r in got.items() if not "2026-03-31" <= d <= "2026-04-30"]
+    assert strays and all(r.waiting_after == r.waiting_before for r in strays)
+    joined = [set(parts) for parts in opened if parts]
+    assert joined and all(parts <= set(got) and max(parts) <= "2026-04-30" for parts in joined)
+
+
+def test_refresh_after_a_stop_before_gold_catches_up(spark, small, wh):
+    """The second month reached Silver but not the fact; the third month's refresh brings both."""
+    land = Landing(spark, small)
+    wh.load_zones(land, AT)
+    wh.load_weather(land, AT)
+    wh.build_silver_zones(spark, AT)
+    wh.build_silver_weather(spark, AT)
+    for i, ym in enumerate(MONTHS):
+        stamp = AT + dt.timedelta(hours=i)
+        wh.load_trips(land, ym, stamp)
+        wh.build_silver_trips(spark, DEFAULT_AS_OF, stamp, year_month=ym)
+        if i != 1:
+            wh.build_gold(spark, stamp, increment=True)
+    valid = trips.valid_trips(wh.silver_trips.read(spark))
+    assert wh.fact.read(spark).count() == valid.count()
+    assert wh.dim_date.read(spark).count() == weather.date_bounds(wh.dim_weather.read(spark).select("weather_date"), valid).first()["span_days"]

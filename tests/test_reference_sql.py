@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from mobilake.queries import layers, marts, profiles, quality
+from mobilake.queries import ingest, layers, marts, profiles, quality
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -27,6 +27,8 @@ CASES = [
     (marts.hourly_demand_by_borough, marts.HOURLY_DEMAND_BY_BOROUGH_SQL, False),
     (marts.airport_split, marts.AIRPORT_SPLIT_SQL, False),
     (marts.zone_activity, marts.ZONE_ACTIVITY_SQL, False),
+    (quality.dq_rule_catalogue, quality.DQ_RULE_CATALOGUE_SQL, False),
+    (ingest.weather_series_gaps, ingest.WEATHER_SERIES_GAPS_SQL, False),
     (quality.check_trend, quality.CHECK_TREND_SQL, False),
     (quality.check_changes, quality.CHECK_CHANGES_SQL, False),
     (quality.latest_run_results, quality.LATEST_RUN_RESULTS_SQL, False),
