@@ -2,30 +2,34 @@
 
 A text is cut into short paragraphs (lines, sentences within lines, and runs of at most 200
 characters within those). Every distinct paragraph has a 64-bit digest whose low 24 bits check the
-others. A sketch is a small table of cells; each digest is added to one cell in each third of the
-table, and a cell keeps only how many digests it got and their XOR. Subtracting the cells of two
-versions cancels what they share. A cell left with a single digest gives that digest away;
-taking it out of its other cells frees further ones (peeling), until all differing digests are
-known. If peeling gets stuck, the sketch is built again with more cells.
-
-Everything is built from DataFrame functions and works within a row.
+others. A sketch is a table of cells in three equal parts; each digest is added to one cell in each part,
+and a cell keeps only how many digests it got and their XOR. Subtracting the sketches of two versions
+cancels what they share. A cell left with a single digest gives that digest away; taking it
+out of its other cells frees further ones (peeling), until all differing digests are known. If peeling gets
+stuck, the versions are sketched again with more cells.
+
+Cells are rows that one aggregate adds up, so a digest touches only its own three cells. All rows of a
+text stay in one partition from the first sketch to the last peeled digest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mobilake.llm.common import let, text_or_empty
+from mobilake.llm.common import text_or_empty, written
 
 PARAGRAPH = r"[^\n.!?]{1,200}[\n.!?]*|[\n.!?]+"
 CHECK_BITS = 0xFFFFFF
-#: Cells in each third of a sketch, for the first try and the retries; 21 at most, so that a 64-bit
-#: mask can name a digest's cells.
-SIZES = (8, 14, 21)
-#: Differing paragraphs that one first-size sketch is meant to take.
-LOAD = 12
-FIRST = -(2**63)
+#: Cells in each third of the fingerprint that is returned, whatever the text's length.
+SHOWN = 8
+#: Cells in each third of a sketch to be peeled, for every digest of both versions, and at least so many more.
+ROOM, MORE = 1.0, 6
+#: Passes over the thirds. Sketches that need more count as stuck.
+PASSES = 4
 
 
 def _checked(digest: Column) -> Column:
@@ -34,167 +38,96 @@ def _checked(digest: Column) -> Column:
     return high.bitwiseOR(F.xxhash64(high).bitwiseAND(F.lit(CHECK_BITS)))
 
 
-def _is_digest(value: Column) -> Column:
-    return value == _checked(value)
-
-
 def digests(text: Column) -> Column:
     """The distinct paragraph digests of a text, in order of appearance; none for an empty text."""
     parts = F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0))
     return F.array_distinct(F.transform(parts, lambda p: _checked(F.xxhash64(p))))
 
 
-def _places(digest: Column, size: int) -> Column:
-    """A bit mask of the digest's cells, one in each third of the table."""
-    bits = lambda shift: F.shiftright(digest, shift).bitwiseAND(F.lit(0x7F)) % size
-    at = lambda third, shift: F.call_function("shiftleft", F.lit(1).cast("long"), (bits(shift) + third * size).cast("int"))
-    return at(0, 24).bitwiseOR(at(1, 31)).bitwiseOR(at(2, 38))
-
-
-def cells(added: Column, taken: Column | None, size: int) -> Column:
-    """The sketch of ``added`` minus the sketch of ``taken``: count and XOR for each cell."""
-    placed = lambda xs: F.transform(xs, lambda d: F.struct(d.alias("x"), _places(d, size).alias("m")))
-
-    def put(step: int, cell: Column):
-        return lambda s, d: F.when(
-            F.getbit(d["m"], cell) == 1, F.struct((s["n"] + step).alias("n"), s["x"].bitwiseXOR(d["x"]).alias("x"))
-        ).otherwise(s)
-
-    def fill(lists: Column) -> Column:
-        def one(cell: Column) -> Column:
-            got = F.aggregate(lists["a"], F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("x")), put(1, cell))
-            return got if taken is None else F.aggregate(lists["b"], got, put(-1, cell))
-
-        return F.transform(F.array(*[F.lit(i) for i in range(3 * size)]), one)
-
-    return let(F.struct(placed(added).alias("a"), *([] if taken is None else [placed(taken).alias("b")])), fill)
-
-
-def _peel(table: Column, most: Column, size: int) -> Column:
-    """Take single digests out of the table until none is left: ``found`` of them; ``ok`` if the
-    table is then empty."""
-
-    def take(state: Column, _: Column) -> Column:
-        single = F.filter(state["t"], lambda c: (F.abs(c["n"]) == 1) & _is_digest(c["x"]))
-        placed = F.transform(F.slice(single, 1, 1), lambda c: F.struct(c["n"].alias("n"), c["x"].alias("x"), _places(c["x"], size).alias("m")))
-        without = lambda p: F.struct(
-            F.transform(
-                state["t"],
-                lambda c, i: F.when(
-                    F.getbit(p["m"], i) == 1, F.struct((c["n"] - p["n"]).alias("n"), c["x"].bitwiseXOR(p["x"]).alias("x"))
-                ).otherwise(c),
-            ).alias("t"),
-            (state["found"] + 1).alias("found"),
-            F.lit(True).alias("live"),
-        )
-        stuck = F.struct(state["t"].alias("t"), state["found"].alias("found"), F.lit(False).alias("live"))
-        return F.when(state["live"], F.coalesce(F.get(F.transform(placed, without), F.lit(0)), stuck)).otherwise(state)
-
-    start = F.struct(table.alias("t"), F.lit(0).alias("found"), F.lit(True).alias("live"))
-    return F.aggregate(
-        F.sequence(F.lit(0), most),
-        start,
-        take,
-        lambda s: F.struct(s["found"].alias("found"), F.forall(s["t"], lambda c: (c["n"] == 0) & (c["x"] == 0)).alias("ok")),
-    )
-
-
-def _block_difference(a: Column, b: Column) -> Column:
-    """How many digests of one block differ, from the smallest sketch that can be peeled."""
-    most = F.size(a) + F.size(b)
-    found_or = lambda rest: lambda r: F.when(r["ok"], r["found"]).otherwise(rest)
-    out = F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))  # no sketch size was enough
-    for size in reversed(SIZES):
-        out = let(_peel(cells(a, b, size), most, size), found_or(out))
-    return F.when(most == 0, 0).otherwise(out)
-
-
-def differing(a: Column, b: Column) -> Column:
-    """How many paragraph digests two texts don't share.
-
-    Large texts are compared in blocks, chosen by bits of the digest, so that the work stays close
-    to proportional to the number of paragraphs; blocks are dealt out in two levels.
-    """
-    spread = lambda d: F.call_function("shiftrightunsigned", d, F.lit(45)).cast("int")
-    side = F.ceil(F.sqrt((F.size(a) + F.size(b)) / LOAD)).cast("int")
+def _cell(digest: Column, third: int, size: Column, salt: int) -> Column:
+    """The digest's cell in one third of a table with ``size`` cells a third."""
+    return F.pmod(F.xxhash64(digest, F.lit(3 * salt + third)), size) + third * size
 
-    def deal(pair: Column, n: Column, skip: Column) -> Column:
-        """The pair's digests in ``n`` parts, by their bits from ``skip`` on."""
-        part = lambda xs, k: F.filter(xs, lambda d: F.call_function("shiftright", spread(d), skip) % n == k)
-        return F.transform(F.sequence(F.lit(0), n - 1), lambda k: F.struct(part(pair["a"], k).alias("a"), part(pair["b"], k).alias("b")))
 
-    def total(pair: Column) -> Column:
-        inner = lambda part: F.aggregate(deal(part, pair["n"], F.lit(9)), F.lit(0), lambda s, p: s + _block_difference(p["a"], p["b"]))
-        return F.aggregate(deal(pair, pair["n"], F.lit(0)), F.lit(0), lambda s, part: s + inner(part))
+def _summed(entries: DataFrame, *keys: str) -> DataFrame:
+    """Cells from the digests added to and taken from them; those left empty are dropped."""
+    return entries.groupBy(*keys).agg(F.sum("n").alias("n"), F.bit_xor("x").alias("x")).filter("n <> 0 OR x <> 0")
 
-    return let(F.struct(a.alias("a"), b.alias("b"), F.greatest(F.lit(1), side).alias("n")), total)
 
+def sketches(lists: DataFrame) -> DataFrame:
+    """(id, version, sketch) for rows of (id, version, digests): the small sketch as text, cell by cell
+    its number, count and XOR. Texts without paragraphs have an empty one."""
+    one = lists.select("id", "version", F.explode("digests").alias("x"))
+    size = F.lit(SHOWN).cast("long")
+    added = F.array(*[F.struct(_cell(F.col("x"), t, size, 0).alias("cell"), F.lit(1).alias("n"), F.col("x").alias("x")) for t in range(3)])
+    cells = _summed(one.select("id", "version", F.inline(added)), "id", "version", "cell")
+    shown = F.struct("cell", F.concat_ws(":", F.hex("cell"), F.hex("n"), F.hex("x")).alias("text"))
+    return cells.groupBy("id", "version").agg(F.lower(F.array_join(F.sort_array(F.collect_list(shown))["text"], " ")).alias("sketch"))
 
-def likeness(a: Column, b: Column, difference: Column) -> Column:
-    """Shared paragraphs over all paragraphs of both texts; 1 for two empty texts."""
-    total = F.size(a) + F.size(b)
-    return F.when(total == 0, 1.0).otherwise((total - difference) / (total + difference)).cast("double")
 
+def _peeled(pairs: DataFrame, attempt: int, listed: bool) -> DataFrame:
+    """(id, pair, found, n, stuck): the differing digests of each pair, recovered from its sketch.
 
-def fingerprint(text_digests: Column) -> Column:
-    """The first-size sketch as text: count and XOR of each cell in hexadecimal."""
-    shown = F.transform(cells(text_digests, None, SIZES[0]), lambda c: F.concat(F.hex(c["n"]), F.lit(":"), F.hex(c["x"])))
-    return F.lower(F.array_join(shown, " "))
-
-
-def with_next_text(docs: DataFrame, id_col: str, text_col: str, ranges: int) -> DataFrame:
-    """(doc_id, text, next_text): each text with that of the next id; the last gets the first's.
-
-    Rows are dealt out by ranges of ids with about as many rows each. The first row of a range is
-    also sent to the range before it, so no range needs another's rows. NULL ids come first; equal
-    ids follow each other in order of their text.
+    ``pairs`` has (id, pair, a, b) with the digests of both versions. If ``listed``, every digest has a row,
+    with ``n`` 1 if it is of ``a`` and -1 if of ``b``; else ``n`` counts them in one row. A pair whose
+    sketch can't be peeled has rows with ``stuck`` set.
+    """
+    size = F.ceil(F.lit(ROOM * 2**attempt) * (F.size("a") + F.size("b"))) + MORE * 2**attempt
+    tagged = lambda c, n: F.transform(c, lambda x: F.struct(F.lit(n).alias("n"), x.alias("x")))
+    one = pairs.select("id", "pair", size.alias("size"), F.inline(F.concat(tagged("a", 1), tagged("b", -1))))
+    entry = lambda cell, n, x, found: F.struct(cell.alias("cell"), n.cast("long").alias("n"), x.alias("x"), found.cast("long").alias("found"))
+    x, n, none, zero = F.col("x"), F.col("n"), F.lit(None), F.lit(0).cast("long")
+    at = lambda t: _cell(x, t, F.col("size"), attempt)
+    keys = ["id", "pair", "size", "cell", "found"]
+    cells = _summed(one.select("id", "pair", "size", F.inline(F.array(*[entry(at(t), n, x, none) for t in range(3)]))), *keys)
+    for step in range(3 * PASSES):
+        # In one third every digest has one cell, so none is found twice.
+        third = step % 3
+        single = F.col("found").isNull() & (F.abs(n) == 1) & (x == _checked(x)) & (F.col("cell") == at(third))
+        kept = entry(F.lit(-1).cast("long"), n, zero, x) if listed else entry(F.lit(-1).cast("long"), F.abs(n), zero, zero)
+        freed = F.array(kept, *[entry(at(t), -n, x, none) for t in range(3) if t != third])
+        cells = _summed(cells.select("id", "pair", "size", F.inline(F.when(single, freed).otherwise(F.array(entry(F.col("cell"), n, x, F.col("found")))))), *keys)
+    return cells.select("id", "pair", "found", "n", F.col("found").isNull().alias("stuck"))
+
+
+def differing(pairs: DataFrame, listed: bool = True) -> DataFrame:
+    """(id, pair, found, n): the paragraph digests that only one version of a pair holds, for rows of
+    (id, pair, a, b) with the digests of both.
+
+    ``n`` is 1 for a digest of ``a`` and -1 for one of ``b``. If not ``listed``, a pair has one row
+    with their number, or none if nothing differs. Stuck pairs are sketched again, with twice the cells, until none is.
     """
-    key = F.coalesce(F.col(id_col).cast("long"), F.lit(FIRST))
-    rows = docs.select(F.col(id_col).alias("doc_id"), key.alias("k"), text_or_empty(text_col).alias("text"))
-    marks = [i / ranges for i in range(1, ranges)]
-    least, cuts = rows.agg(F.min("k"), F.percentile_approx("k", marks, 10 * ranges) if marks else F.array()).first()
-    cuts = sorted({c for c in cuts or [] if c > least})
-    step = max(1, int(len(cuts) ** 0.5))
-    coarse, fine = cuts[::step], [cuts[i : i + step] for i in range(0, len(cuts), step)]
-    below = lambda xs: F.size(F.filter(xs, lambda c: c <= F.col("k")))
-    if cuts:
-        block = below(F.lit(coarse))
-        inside = F.get(F.array(*[F.lit(x) for x in fine]), block - 1)
-        place = F.when(block == 0, 0).otherwise((block - 1) * step + below(inside))
-        starts = F.col("k") == F.get(inside, below(inside) - 1)
-    else:
-        place, starts = F.lit(0), F.lit(False)
-    copy = lambda place, order: F.struct(place.cast("int").alias("place"), F.lit(order).alias("late"))
-    to = F.array(
-        copy(F.col("at"), 0),
-        F.when(F.col("starts"), copy(F.col("at") - 1, 1)),
-        F.when(F.col("k") == F.lit(least), copy(F.lit(len(cuts)), 2)),
-    )
-    dealt = rows.select("*", place.alias("at"), starts.alias("starts")).select("doc_id", "k", "text", F.inline(F.array_compact(to)))
-    return dealt.withColumn("next_text", F.lead("text").over(Window.partitionBy("place").orderBy("late", "k", "text"))).filter("late = 0")
-
-
-def edited_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranges: int | None = None) -> DataFrame:
-    """Fingerprint every text and a version of it whose last quarter comes from the next document.
-
-    Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and
-    near_next. A NULL text counts as empty. Equal texts have equal fingerprints. Repeated ids are
-    kept, each row with its own follower; an empty table gives an empty result.
+    done, attempt = [], 0
+    while True:
+        found = written(_peeled(pairs.repartition("id"), attempt, listed), "differing")
+        stuck = found.filter("stuck").select("id", "pair").distinct()
+        if stuck.isEmpty():
+            return reduce(DataFrame.unionByName, [*done, found.select("id", "pair", "found", "n")])
+        done.append(found.join(stuck, ["id", "pair"], "left_anti").select("id", "pair", "found", "n"))
+        pairs, attempt = pairs.join(stuck, ["id", "pair"], "left_semi"), attempt + 1
+
+
+def compare(docs: DataFrame, text: str, others: Sequence[str]) -> DataFrame:
+    """Fingerprint each row's ``text`` and its ``others``, and tell how alike they are.
+
+    Text columns are replaced by their fingerprints, and ``near_<other>`` is added for each other text: shared
+    paragraphs over all paragraphs of both, which follows from the digests recovered by subtracting their
+    sketches; 1 for two texts without paragraphs. Fingerprints are small sketches of a fixed size, so two of
+    them alone give the differing digests only up to about a dozen. NULL texts count as empty, every row stands for itself, and an
+    empty table gives an empty result.
     """
-    ranges = ranges or min(4096, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    n = F.length("text")
-    tail = F.floor(n / 4).cast("int")
-    pairs = with_next_text(docs, id_col, text_col, ranges)
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), n - tail), F.substring(F.col("next_text"), F.lit(1), tail))
-    rows = pairs.select("doc_id", n.cast("long").alias("n_chars"), "text", "next_text", edited.alias("edited"))
-    rows = rows.select(
-        "doc_id", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
-        digests(F.col("text")).alias("own"), digests(F.col("edited")).alias("new"), digests(F.col("next_text")).alias("next"),
-    )
-    own, new, following = F.col("own"), F.col("new"), F.col("next")
-    return rows.select(
-        "doc_id", "n_chars", "edited_sha256",
-        fingerprint(own).alias("fingerprint"), fingerprint(new).alias("edited_fingerprint"),
-        likeness(own, new, differing(own, new)).alias("near_edited"),
-        likeness(own, following, differing(own, following)).alias("near_next"),
-    )
+    texts = [text, *others]
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in texts]
+    lists = written(docs.select(F.struct(*rest).alias("row"), F.array(*[digests(text_or_empty(c)) for c in texts]).alias("lists")).withColumn("id", F.monotonically_increasing_id()), "digests")
+    prints = sketches(lists.select("id", F.posexplode("lists").alias("version", "digests")).repartition("id"))
+    printed = prints.groupBy("id").agg(*[F.max(F.when(F.col("version") == i, F.col("sketch"))).alias(f"print{i}") for i in range(len(texts))])
+    pair = lambda i: F.struct(F.lit(i).alias("pair"), F.get("lists", F.lit(0)).alias("a"), F.get("lists", F.lit(i)).alias("b"))
+    apart = differing(lists.select("id", F.inline(F.array(*[pair(i) for i in range(1, len(texts))]))), listed=False)
+    counted = apart.groupBy("id").agg(*[F.sum(F.when(F.col("pair") == i, F.col("n"))).alias(f"apart{i}") for i in range(1, len(texts))])
+
+    def near(i: int) -> Column:
+        total, difference = F.size(F.get("lists", F.lit(0))) + F.size(F.get("lists", F.lit(i))), F.coalesce(f"apart{i}", F.lit(0))
+        return F.when(total == 0, 1.0).otherwise((total - difference) / (total + difference)).cast("double").alias(f"near_{texts[i]}")
+
+    whole = lists.join(printed, "id", "left").join(counted, "id", "left")
+    return whole.select("row.*", *[F.coalesce(f"print{i}", F.lit("")).alias(c) for i, c in enumerate(texts)], *[near(i) for i in range(1, len(texts))])

@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mobilake.llm import decontamination, fingerprints, html_blocks, licenses, packing, personal_data, ranked_search, simhash, token_counts, token_store, toxicity, warc
+from mobilake.llm import decontamination, html_blocks, licenses, packing, personal_data, ranked_search, simhash, token_counts, token_store, toxicity, warc
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -20,11 +20,6 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint every document and an edited version, with their likeness."""
-    return fingerprints.edited_with_next(_read(spark, folder, "documents"))
-
-
 def web_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives and list the records read back from them."""
     return warc.archived_pages(_read(spark, folder, "pages"))
