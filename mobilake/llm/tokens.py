@@ -14,6 +14,7 @@ import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 import tiktoken
@@ -26,6 +27,8 @@ WORDS_AT_ONCE = 5_000
 GPT_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _WHITE_RUN = re.compile(r"\s\s")
+#: Control characters that ``str.split`` takes for white space and tokenizers don't.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
 _OPEN: dict[str, Callable] = {}
 
 
@@ -36,20 +39,28 @@ def words(text: str) -> list[str]:
     return text.split(" ") if text else []
 
 
+def spaced(text: str) -> list[str]:
+    """Cut a text at all white space, for tokenizers that drop it."""
+    return words(text) if _SEPARATORS.search(text) else text.split()
+
+
 class WordEncoder:
     """Looks up what ``encode`` gives for each word, with a bounded cache.
 
     ``encode`` must see a word as it would after a space. No special token may hold a space.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list]):
-        self.encode, self.known, self.cache = encode, {}, {}
+    def __init__(self, encode: Callable[[list[str]], list], split: Callable[[str], list[str]] = words, never_split: str = ""):
+        """``split`` cuts a text into words; texts that hold ``never_split`` are encoded whole."""
+        self.encode, self.split, self.never_split, self.known, self.cache = encode, split, never_split, {}, {}
 
     def __call__(self, texts: list[str]) -> Iterator[list]:
         """For each text in turn, what each of its words encodes to."""
         cache = self.cache
         for at in range(0, len(texts), TEXTS_AT_ONCE):
-            split = [words(t) for t in texts[at : at + TEXTS_AT_ONCE]]
+            some = texts[at : at + TEXTS_AT_ONCE]
+            whole = {i for i, t in enumerate(some) if self.never_split in t} if self.never_split else set()
+            split = [[] if i in whole else self.split(t) for i, t in enumerate(some)]
             if len(cache) > CACHED_WORDS:
                 cache.clear()
             if not cache:
@@ -57,8 +68,8 @@ class WordEncoder:
             new = list(set(chain.from_iterable(split)).difference(cache))
             for k in range(0, len(new), WORDS_AT_ONCE):
                 cache.update(zip(new[k : k + WORDS_AT_ONCE], self.encode(new[k : k + WORDS_AT_ONCE]), strict=True))
-            for ws in split:
-                yield list(map(cache.__getitem__, ws))
+            for i, ws in enumerate(split):
+                yield self.encode([some[i]]) if i in whole else list(map(cache.__getitem__, ws))
 
 
 class _Merges:
@@ -92,21 +103,26 @@ class _Merges:
         self.ids = np.array([ids.get(token, 0) for token in ranks], "<u4")
         self.ends = np.array([token.endswith(b"\x01") for token in ranks])
         self.encode = tiktoken.Encoding("merges", pat_str=r"[^\x01]+\x01", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.stops = {c: self.ids[self.encode(c + self.mark)].tobytes() for c in ".,"}
+        self.tails: dict[str, bytes] = {"": b""}
 
     def __call__(self, new: list[str]) -> list[bytes | None]:
         """The ids of each word as bytes; None for what only the tokenizer itself splits rightly.
 
-        Plain words, with or without a full stop or comma, are lower-cased and encoded in one go;
-        ids that end a word tell them apart again.
+        Plain words are lower-cased and encoded in one go; ids that end a word tell them apart again. Punctuation
+        after a word is a word of its own.
         """
         out: list[bytes | None] = [None] * len(new)
         place, stems, tails = [], [], []
         for i, word in enumerate(new):
-            stem, tail = (word[:-1], self.stops[word[-1]]) if word[-1:] in self.stops else (word, b"")
+            stem = word.rstrip(punctuation)
             low = stem.lower()
             if stem.isalpha() and low.isalpha() and "Σ" not in stem:
-                place.append(i), stems.append(low), tails.append(tail)
+                tail = word[len(stem) :]
+                if tail not in self.tails:
+                    if len(tail) > 8:
+                        continue
+                    self.tails[tail] = self.ids[self.encode(tail + self.mark)].tobytes()
+                place.append(i), stems.append(low), tails.append(self.tails[tail])
         text = "".join([s + self.mark for s in stems])
         if not text or not unicodedata.is_normalized("NFC", text):
             return out
@@ -138,7 +154,7 @@ def id_encoder(path: str) -> Callable[[list[str]], Iterator[list[bytes]]]:
             return out
 
         whole = lambda texts: (slow([t]) if "<|" in t else [array("I", merges.encode(t)).tobytes()] for t in texts)
-        _OPEN[path] = WordEncoder(encode) if merges.suffix else whole
+        _OPEN[path] = WordEncoder(encode, spaced) if merges.suffix else whole
     return _OPEN[path]
 
 
@@ -148,7 +164,7 @@ def length_encoder(path: str, known: dict[str, int]) -> WordEncoder:
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
-        _OPEN[path] = WordEncoder(lambda new: list(map(len, model.encode(new, num_threads=1))) if new else [])
+        _OPEN[path] = WordEncoder(lambda new: list(map(len, model.encode(new, num_threads=1))) if new else [], never_split="\u2581")  # the model reads this character as a space
     encoder = _OPEN[path]
     if known and encoder.known is not known:
         encoder.known = known
