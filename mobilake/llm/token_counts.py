@@ -2,7 +2,7 @@
 
 The lengths of frequent words are broadcast as one table of bounded size. Words it lacks are
 encoded in the worker and kept in that worker's cache. No word is ever shuffled: the frequent words
-come from mergeable top-k sketches, one for each task.
+come from mergeable top-k sketches, one for each task, which are merged in two levels.
 """
 
 from __future__ import annotations
@@ -17,10 +17,16 @@ from mobilake.llm.common import text_or_empty
 from mobilake.llm.tokens import length_encoder
 
 
+#: Partitions whose word sketches meet in one task first.
+MERGED = 32
+
+
 def frequent_words(docs: DataFrame, text_col: str, most: int) -> list[str]:
     """Up to ``most`` of the commonest space-separated words, counted over all texts."""
     found = docs.select(F.explode(F.split(text_or_empty(text_col), " ")).alias("w"))
-    top = found.agg(F.expr(f"approx_top_k(w, {most}, {4 * most})").alias("top")).first()["top"]
+    # Sketches of a few partitions each are merged first, so that no task reads those of all.
+    some = found.groupBy(F.floor(F.spark_partition_id() / MERGED)).agg(F.expr(f"approx_top_k_accumulate(w, {4 * most})").alias("s"))
+    top = some.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(s, {4 * most}), {most})").alias("top")).first()["top"]
     return [r[0] for r in top or [] if r[0]]
 
 
@@ -30,7 +36,7 @@ def count_tokens(
     """(doc_id, n_bytes, n_tokens, over_limit) for every row, with a sentencepiece model file.
 
     ``over_limit`` says whether a text has more than ``limit`` tokens. A NULL text counts as empty
-    and has no tokens; repeated rows are counted each.
+    and has no tokens; repeated rows are counted each, and an empty table gives an empty result.
     """
     common = frequent_words(docs, text_col, frequent)
     table = docs.sparkSession.sparkContext.broadcast(dict(zip(common, map(len_of(model), common), strict=True)))
