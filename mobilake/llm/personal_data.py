@@ -60,6 +60,19 @@ CONTEXT = 30
 SURE = 0.9
 
 
+def block_size(n: Column) -> Column:
+    return F.greatest(F.lit(1), F.ceil(F.sqrt(n))).cast("int")
+
+
+def blocks_of(xs: Column) -> Column:
+    """An array cut into as many blocks as each has elements, about.
+
+    What is built element by element is copied with each step, so long arrays are worked on in blocks.
+    """
+    side = block_size(F.size(xs))
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.size(xs) / side).cast("int") - 1)), lambda k: F.slice(xs, k * side + 1, side))
+
+
 def find(text: Column, pattern: str, holds: Sequence[str] = ()) -> Column:
     """The leftmost matches that don't overlap: start and end in characters, the value, the
     characters before it and the one after it.
@@ -83,9 +96,17 @@ def find(text: Column, pattern: str, holds: Sequence[str] = ()) -> Column:
             span = F.struct(start.alias("start"), end.alias("end"), hit.alias("value"), before.alias("before"), after.alias("after"))
             return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-        start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-        walked = F.aggregate(F.sequence(F.lit(0), F.size(both["hits"]) - 1), start, add, lambda s: s["spans"])
-        return F.when(F.size(both["hits"]) > 0, walked).otherwise(empty)
+        def block(at: Column, k: Column) -> Column:
+            places = F.sequence(k * side, F.least((k + 1) * side, n) - 1)
+            return F.aggregate(places, F.struct(at.alias("at"), empty.alias("spans")), add, lambda s: s["spans"])
+
+        n = F.size(both["hits"])
+        side = block_size(n)
+        long = lambda i: F.length(F.get(both["parts"], i)) + F.length(F.get(both["hits"], i))
+        total = lambda xs: F.aggregate(xs, F.lit(0), lambda t, x: t + x)
+        lengths = F.transform(let(F.transform(F.sequence(F.lit(0), n - 1), long), blocks_of), total)
+        starts = let(lengths, lambda each: F.transform(each, lambda _, k: total(F.slice(each, F.lit(1), k))))
+        return F.when(n > 0, F.flatten(F.transform(starts, block))).otherwise(empty)
 
     found = let(let(hits, parts), placed)
     return F.when(reduce(or_, [F.contains(text, F.lit(h)) for h in holds]), found).otherwise(empty) if holds else found
@@ -202,11 +223,19 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 def redacted(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; overlapping ones are taken as one."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    state = lambda at, out: F.struct(at.alias("at"), out.alias("out"))
+
+    def put_block(whole: Column, block: Column) -> Column:
+        end = F.greatest(whole["at"], F.array_max(F.transform(block, lambda s: s["end"])))
+
+        def inside(piece: Column) -> Column:
+            def put(made: Column, s: Column) -> Column:
+                fresh = F.concat(made["out"], F.substring(piece, made["at"] - whole["at"] + 1, s["start"] - made["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))
+                return state(F.greatest(made["at"], s["end"]), F.when(s["start"] >= made["at"], fresh).otherwise(made["out"]))
+
+            return F.aggregate(block, state(whole["at"], F.lit("")), put, lambda made: state(made["at"], F.concat(whole["out"], made["out"])))
 
-    def put(state: Column, s: Column) -> Column:
-        fresh = F.concat(state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(s["start"] >= state["at"], fresh).otherwise(state["out"]).alias("out"))
+        return let(F.substring(text, whole["at"] + 1, end - whole["at"]), inside)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     rest = lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, start, put, rest)).otherwise(text)
+    return F.when(F.size(spans) > 0, F.aggregate(let(ordered, blocks_of), state(F.lit(0), F.lit("")), put_block, rest)).otherwise(text)

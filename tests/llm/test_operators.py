@@ -57,27 +57,35 @@ def crc(tokens: list[int]) -> int:
     return zlib.crc32(array("I", tokens).tobytes())
 
 
-def test_fingerprints_of_edited_texts(docs, rows, empty):
-    got = sorted(map(tuple, fingerprints.edited_with_next(docs, ranges=5).collect()))
-    pieces = lambda t: set(re.findall(fingerprints.PARAGRAPH, t))
-    assert len(got) == len(rows)
-    by_text = {}
-    for i, ((doc_id, text), g) in enumerate(zip(rows, got, strict=True)):
-        after = rows[(i + 1) % len(rows)][1]
-        edited = text[: len(text) - len(text) // 4] + after[: len(text) // 4]
-        assert g[:3] == (doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest())
-        for value, other in ((g[5], edited), (g[6], after)):
-            a, b = pieces(text), pieces(other)
-            assert value == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
-        assert by_text.setdefault(text, g[3]) == g[3]
-    assert fingerprints.edited_with_next(empty).count() == 0
-
-
-def test_stuck_sketches_are_retried_larger(spark):
-    a, b = [[fingerprints.PARAGRAPH + str(i) for i in r] for r in (range(0, 90), range(45, 150))]
-    row = spark.createDataFrame([("\n".join(a), "\n".join(b))], "a string, b string").select(*[fingerprints.digests(F.col(c)).alias(c) for c in "ab"])
-    want = row.select(F.size(F.array_except("a", "b")) + F.size(F.array_except("b", "a"))).first()[0]
-    assert row.select(fingerprints.differing(F.col("a"), F.col("b"))).first()[0] == want
+def test_fingerprints_tell_how_alike_texts_are(spark, docs, empty):
+    pieces = lambda t: set(re.findall(fingerprints.PARAGRAPH, t or ""))
+    rows = [(i, a, b, c, "x") for i, a in enumerate(TEXTS) for b, c in ((TEXTS[i - 1], (a or "")[3:] + "New end."),)]
+    pairs = spark.createDataFrame([*rows, rows[2]], "id int, text string, other string, edited string, sketch string")
+    got = fingerprints.compare(pairs, "text", ["other", "edited"])
+    assert got.columns == ["id", "sketch", "text", "other", "edited", "near_other", "near_edited"]
+    found = got.collect()
+    prints = {}
+    assert sorted(r.id for r in found) == sorted([*range(len(TEXTS)), 2])
+    for r in found:
+        _, *texts, _ = rows[r.id]
+        a, b, c = map(pieces, texts)
+        assert r.near_other == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
+        assert r.near_edited == pytest.approx(len(a & c) / len(a | c))
+        assert all(prints.setdefault(t or "", p) == p for t, p in zip(texts, (r.text, r.other, r.edited), strict=True))
+    assert len(set(prints.values())) == len({frozenset(pieces(t)) for t in prints})
+    assert fingerprints.compare(pairs.limit(0), "text", ["other"]).count() == 0
+
+
+def test_differing_digests_are_recovered(spark, monkeypatch):
+    """Every digest that only one version holds comes back, also from sketches that are too small at first."""
+    parts = [[f"Line {i} of a text.\n" for i in r] for r in (range(0, 900), range(450, 1500), [], [7])]
+    texts = spark.createDataFrame([(i, "".join(a), "".join(b)) for i, (a, b) in enumerate([parts[:2], parts[1:3], parts[2:], (parts[0], parts[0])])], "id long, a string, b string")
+    pairs = texts.select("id", F.lit(1).alias("pair"), *[fingerprints.digests(F.col(c)).alias(c) for c in "ab"])
+    want = {(r.id, d, side) for r in pairs.collect() for d, side in [*((d, 1) for d in set(r.a) - set(r.b)), *((d, -1) for d in set(r.b) - set(r.a))]}
+    for room in (1.0, 0.1):
+        monkeypatch.setattr(fingerprints, "ROOM", room)
+        got = [(r.id, r.found, r.n) for r in fingerprints.differing(pairs).collect()]
+        assert len(got) == len(want) and set(got) == want
 
 
 def test_archives_round_trip(spark):
@@ -205,6 +213,29 @@ def test_token_counts_match_the_model(docs, rows):
     assert sorted(map(tuple, token_counts.count_tokens(docs, path, limit=500, frequent=50).collect())) == want
 
 
+def test_odd_mixes_are_tokenized_as_the_libraries_do():
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    from mobilake.llm.tokens import id_encoder, length_encoder
+
+    parts = ["a", "The", " ", "  ", "\n", "e\u0301", "Σ", "ß", "İ", "'s", "'", "!!", "?.", "<|endoftext|>", "<|", "_", "23", "日本", "\u2581", "\t", "\x1c", "\xa0", "\u3000", "$$$", "ǅ", "\u200b", "#" * 20]
+    texts = ["".join(RANDOM.choices(parts, k=RANDOM.randint(0, 25))) for _ in range(5000)]
+    words, pieces = tokenizer("word_bpe_49k.json"), tokenizer("piece_bpe_32k.model")
+    library, model = Tokenizer.from_file(words), SentencePieceProcessor(model_file=pieces)
+    assert [b"".join(g) for g in id_encoder(words)(texts)] == [array("I", library.encode(t, add_special_tokens=False).ids).tobytes() for t in texts]
+    assert [sum(g) for g in length_encoder(pieces, {})(texts)] == [len(model.encode(t)) for t in texts]
+
+
+def test_many_addresses_in_one_text(spark):
+    """Made-up addresses; spans and redaction stay right over many blocks of matches."""
+    text = "é " + " ".join(f"u{i}@ex{i % 7}.com x" for i in range(3000))
+    found = personal_data.candidates(spark.createDataFrame([(text,)], "text string"))
+    row = found.select(F.col("__base.start").alias("s"), F.col("__base.end").alias("e"), personal_data.redacted(F.col("text"), personal_data.all_spans([])).alias("clean")).first()
+    assert list(zip(row.s, row.e, strict=True)) == [m.span() for m in re.finditer(r"[a-z0-9]+@[a-z0-9]+\.com", text)]
+    assert row.clean == "é " + " ".join(["[EMAIL] x"] * 3000)
+
+
 def test_personal_data_spans_and_redaction(spark, docs):
     text = "é me.x@mail.example.com, 1.2.3.256 10.0.0.1; 4111 1111 1111 1111 or +49 (30) 123-4567. a@b.c_d@e.f"
     row = spark.createDataFrame([(1, text), (2, None)], "doc_id int, text string")
