@@ -229,8 +229,7 @@ def silver_month_increment(spark: SparkSession, folder: str) -> DataFrame:
     One row per Silver trip afterwards: its key and fare, whether the fact holds it and with which weather
     hour, and ``change``: ``inserted`` for a new key, ``updated`` if the fare rose, else ``unchanged``.
     """
-    _, wh = built_fact(spark, folder, "month-increment")
-    changed = fold_month(wh, landing.landed_trips(spark, f"{folder}/trip_delivery.parquet"), "2026-06")
+    wh, changed = with_delivery(spark, folder, "month-increment")
     fact = wh.fact.read(spark).select("trip_key", "weather_key", F.lit(True).alias("__in_fact"))
     silver = wh.silver_trips.read(spark).withColumn("trip_key", trips.trip_key())
     out = silver.join(fact, "trip_key", "left").join(changed.select(trips.trip_key().alias("trip_key"), "change"), "trip_key", "left")
@@ -238,6 +237,12 @@ def silver_month_increment(spark: SparkSession, folder: str) -> DataFrame:
                       F.coalesce("change", F.lit("unchanged")).alias("change"))
 
 
+def with_delivery(spark: SparkSession, folder: str, purpose: str) -> tuple[Warehouse, DataFrame]:
+    """The fact of March to May with the delivered June file folded in, and what that changed in Silver."""
+    _, wh = built_fact(spark, folder, purpose)
+    return wh, fold_month(wh, landing.landed_trips(spark, f"{folder}/trip_delivery.parquet"), "2026-06")
+
+
 def fold_month(wh: Warehouse, landed: DataFrame, year_month: str) -> DataFrame:
     """Take one landed month through Bronze and Silver into the fact; returns the changes in Silver."""
     spark, at = landed.sparkSession, now()
