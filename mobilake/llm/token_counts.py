@@ -26,8 +26,9 @@ def frequent_words(docs: DataFrame, text_col: str, most: int) -> list[str]:
     found = docs.select(F.explode(F.split(text_or_empty(text_col), " ")).alias("w"))
     # Sketches of a few partitions each are merged first, so that no task reads those of all.
     some = found.groupBy(F.floor(F.spark_partition_id() / MERGED)).agg(F.expr(f"approx_top_k_accumulate(w, {4 * most})").alias("s"))
-    top = some.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(s, {4 * most}), {most})").alias("top")).first()["top"]
-    return [r[0] for r in top or [] if r[0]]
+    # Grouped by a constant, since partitions without rows would bring sketches that can't be merged.
+    top = some.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(s, {4 * most}), {most})").alias("top")).first()
+    return [r[0] for r in (top and top["top"]) or [] if r[0]]
 
 
 def count_tokens(
