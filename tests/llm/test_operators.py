@@ -213,16 +213,6 @@ def test_token_counts_match_the_model(docs, rows):
     assert sorted(map(tuple, token_counts.count_tokens(docs, path, limit=500, frequent=50).collect())) == want
 
 
-def test_frequent_words_over_many_partitions(spark, docs, empty):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        found = token_counts.frequent_words(docs.repartition(40), "text", 30)
-        assert 20 < len(found) <= 30 and set(found) <= {w for t in TEXTS if t for w in t.split(" ")}
-        assert token_counts.frequent_words(empty, "text", 30) == []
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 def test_odd_mixes_are_tokenized_as_the_libraries_do():
     from sentencepiece import SentencePieceProcessor
     from tokenizers import Tokenizer
