@@ -2,7 +2,7 @@
 
 The lengths of frequent words are broadcast as one table of bounded size. Words it lacks are
 encoded in the worker and kept in that worker's cache. No word is ever shuffled: the frequent words
-come from mergeable top-k sketches, one for each task.
+come from mergeable top-k sketches, one for each task, and the few words that groups of them name.
 """
 
 from __future__ import annotations
@@ -18,10 +18,15 @@ from mobilake.llm.tokens import length_encoder
 
 
 def frequent_words(docs: DataFrame, text_col: str, most: int) -> list[str]:
-    """Up to ``most`` of the commonest space-separated words, counted over all texts."""
-    found = docs.select(F.explode(F.split(text_or_empty(text_col), " ")).alias("w"))
-    top = found.agg(F.expr(f"approx_top_k(w, {most}, {4 * most})").alias("top")).first()["top"]
-    return [r[0] for r in top or [] if r[0]]
+    """Up to ``most`` of the commonest space-separated words, counted over all texts.
+
+    The sketches of n partitions are merged in about the square root of n groups, each in a task of its own.
+    """
+    group = F.floor(F.sqrt(F.spark_partition_id())).alias("group")
+    found = docs.select(group, F.explode(F.split(text_or_empty(text_col), " ")).alias("w")).filter("w != ''")
+    tops = found.groupBy("group").agg(F.expr(f"approx_top_k(w, {most}, {4 * most})").alias("top")).select(F.inline("top").alias("w", "n"))
+    best = tops.groupBy("w").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "w").limit(most)
+    return [r["w"] for r in best.collect()]
 
 
 def count_tokens(
