@@ -26,10 +26,26 @@ NOTICES = {
     "mit-notice": [
         "released under the mit license", "licensed under the mit license",
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
+        "to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software "
+        "and to permit persons to whom the software is furnished to do so subject to the following conditions "
+        "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     ],
     "bsd": ["redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"],
+    "bsd-3-clause": [
+        "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software "
+        "without specific prior written permission",
+    ],
+    "isc": [
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+        "provided that the above copyright notice and this permission notice appear in all copies",
+    ],
+    "zlib": [
+        "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely "
+        "subject to the following restrictions",
+    ],
+    "unlicense": ["this is free and unencumbered software released into the public domain"],
     "cc-by-nc-4.0": ["licensed under cc by nc 4 0"],
-    "cc-by-4.0": ["licensed under cc by 4 0", "licensed under a creative commons attribution 4 0 international license"],
+    "cc-by-4.0": ["licensed under cc by 4 0"],
     "mpl-2.0": ["this source code form is subject to the terms of the mozilla public license v 2 0"],
 }
 #: Short wordings that name a license and its version; a word may be put in between their ends.
@@ -42,10 +58,21 @@ WORDINGS = {
 #: Names too short to spare a word: with another word in them they would name another license.
 NAMES = {
     "apache-2.0": ["apache license 2 0", "apache license v2 0", "apache license v 2 0", "apache 2 0 license"],
-    "gpl-3.0": ["gnu general public license 3", "gpl version 3", "gpl v3", "gpl 3 0"],
-    "gpl-2.0": ["gnu general public license 2", "gpl version 2", "gpl v2", "gpl 2 0"],
-    "cc-by-nc-4.0": ["cc by nc 4 0"],
-    "cc-by-4.0": ["cc by 4 0"],
+    "gpl-3.0": [
+        "gnu general public license 3", "gpl version 3", "gpl v3", "gpl 3 0",
+        "gnu general public license as published by the free software foundation either version 3",
+    ],
+    "gpl-2.0": [
+        "gnu general public license 2", "gpl version 2", "gpl v2", "gpl 2 0",
+        "gnu general public license as published by the free software foundation either version 2",
+    ],
+    "lgpl": ["gnu lesser general public license", "gnu library general public license", "lgpl v3", "lgpl v2 1", "lgpl 3 0", "lgpl 2 1"],
+    "agpl": ["gnu affero general public license", "agpl v3", "agpl 3 0"],
+    "epl-2.0": ["eclipse public license 2 0", "eclipse public license v 2 0", "eclipse public license version 2 0", "epl 2 0"],
+    "cc-by-nc-4.0": ["cc by nc 4 0", "creative commons attribution noncommercial 4 0 international"],
+    "cc-by-sa-4.0": ["cc by sa 4 0", "creative commons attribution sharealike 4 0 international"],
+    "cc-by-nc-sa-4.0": ["cc by nc sa 4 0", "creative commons attribution noncommercial sharealike 4 0 international"],
+    "cc-by-4.0": ["cc by 4 0", "creative commons attribution 4 0 international"],
     "mpl-2.0": ["mozilla public license 2 0", "mozilla public license v 2 0", "mpl 2 0"],
 }
 PHRASE_RUN, NOTICE_RUN = 2, 4
