@@ -7,10 +7,14 @@ left is verified by the exact similarity of the shingles, weighted by how often
 
 A window that could pass shares a shingle with its item. Fingerprints are therefore only made for
 the windows that such a shared shingle lines up with an item, which loses none.
+
+An item of fewer than five words is one shingle of its own length.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,18 +53,26 @@ def contaminated(
     """(doc_id, text_hash, item_id, first_word, similarity): the best window of each document for each
     benchmark item that it holds.
 
-    Case and punctuation don't matter. NULL texts hold nothing; items of fewer than five words are
-    never found. Repeated documents with equal text give one row for each item; rows that share an
+    Case and punctuation don't matter. NULL texts hold nothing and items without words are never found;
+    items of fewer than five words are found where all their words stand in a row. Repeated documents with equal text give one row for each item; rows that share an
     id but not the text are told apart by ``text_hash``. Without rows on either side the result is
     empty.
     """
-    runs = F.transform(run_hashes(words(text_or_empty("text")), SHINGLE), lambda r: r["run"])
-    items = written(benchmark.select(F.col(item_col).alias("item_id"), F.col("text")).select("item_id", runs.alias("item")).filter("size(item) > 0"), "items")
-    places = small_side(items.select("item_id", F.size("item").alias("length"), F.posexplode("item").alias("place", "run")))
-    key = ["doc_id", "text_hash"]
+    items = benchmark.select(F.col(item_col).alias("item_id"), F.col("text")).withColumn("shingle", F.least(F.lit(SHINGLE), F.size(words(text_or_empty("text")))))
+    short = [r["shingle"] for r in items.filter(F.col("shingle").between(1, SHINGLE - 1)).select("shingle").distinct().collect()]
     text = text_or_empty(text_col)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    lined = rows.select(*key, F.inline(run_hashes(words(F.col("text")), SHINGLE))).join(places, "run")
+    found = [_held(rows, items.filter(F.col("shingle") == n), n, radius, least) for n in [SHINGLE, *sorted(short)]]
+    return reduce(DataFrame.unionByName, found)
+
+
+def _held(rows: DataFrame, benchmark: DataFrame, shingle: int, radius: int, least: float) -> DataFrame:
+    """What ``contaminated`` returns, for items that are compared by shingles of one length."""
+    runs = F.transform(run_hashes(words(text_or_empty("text")), shingle), lambda r: r["run"])
+    items = written(benchmark.select("item_id", runs.alias("item")), "items")
+    places = small_side(items.select("item_id", F.size("item").alias("length"), F.posexplode("item").alias("place", "run")))
+    key = ["doc_id", "text_hash"]
+    lined = rows.select(*key, F.inline(run_hashes(words(F.col("text")), shingle))).join(places, "run")
     starts = lined.select(*key, "item_id", "length", (F.col("at") - F.col("place")).alias("start")).distinct()
     wanted = starts.groupBy(*key).agg(F.collect_list(F.struct("item_id", "length", "start")).alias("windows"))
     w = wanted.select(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_hash"), "windows")
