@@ -128,23 +128,32 @@ def learn_lexicon(examples: DataFrame, terms: int = LEXICON_TERMS) -> dict[str,
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = LABELLED_ROWS) -> ToxicityModel:
     """Fit on the texts that ``labels`` (id, toxic 0 or 1) covers, at most about ``most`` of them.
 
-    The lexicon is learnt on one half, the trees and their calibration on the other, so that the
-    trees see words as fresh as in new texts. Rows without a label or with a NULL one are left out.
+    The lexicon is learnt on one half and the trees on the other, so that the trees see words as
+    fresh as in new texts. The calibration compares labels with what trees say that were grown
+    without them: each half of the trees' examples is judged by trees of the other one. With too few
+    examples for that it takes the final trees' own. Rows without a label or with a NULL one are left out.
     """
     known = labels.filter("toxic in (0, 1)").select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, most / max(1, known.count()))
     place = F.pmod(F.xxhash64("id"), F.lit(1_000_000))
     picked = known.filter(place < int(share * 1_000_000)).withColumn("half", F.pmod(F.hash("id"), F.lit(2)))
-    examples = written(docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")).join(picked, "id").select("text", "toxic", "half"), "examples")
+    examples = written(docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")).join(picked, "id").select("id", "text", "toxic", "half"), "examples")
     model = ToxicityModel(learn_lexicon(examples.filter("half = 0")))
-    rows = examples.filter("half = 1").select(F.col("toxic").cast("double").alias("label"), model.features(F.col("text")).alias("f"))
-    rows = written(rows, "toxicity-features").select("label", array_to_vector("f").alias("__features"))
-    if rows.select("label").distinct().count() < 2:
+    part = F.pmod(F.hash("id", F.lit("calibration")), F.lit(2)).alias("part")
+    rows = examples.filter("half = 1").select(F.col("toxic").cast("double").alias("label"), part, model.features(F.col("text")).alias("f"))
+    rows = written(rows, "toxicity-features").select("label", "part", array_to_vector("f").alias("__features"))
+    groups = rows.select("label", "part").distinct().collect()
+    if len({g["label"] for g in groups}) < 2:
         return model
     boosted = GBTClassifier(featuresCol="__features", labelCol="label", predictionCol="__said", maxIter=15, maxDepth=3, stepSize=0.3, seed=5)
-    model.trees = boosted.setProbabilityCol("__probability").setRawPredictionCol("__raw").fit(rows)
-    steps = IsotonicRegression(featuresCol="__p", labelCol="label", predictionCol="__calibrated")
-    model.steps = steps.fit(_raised(model.trees, rows).select("__p", "label"))
+    boosted = boosted.setProbabilityCol("__probability").setRawPredictionCol("__raw")
+    model.trees = boosted.fit(rows)
+    if len(groups) == 4:
+        judged = [_raised(boosted.fit(rows.filter(F.col("part") != k)), rows.filter(F.col("part") == k)) for k in (0, 1)]
+        said = judged[0].select("__p", "label").unionByName(judged[1].select("__p", "label"))
+    else:
+        said = _raised(model.trees, rows).select("__p", "label")
+    model.steps = IsotonicRegression(featuresCol="__p", labelCol="label", predictionCol="__calibrated").fit(said)
     return model
 
 
