@@ -151,12 +151,28 @@ def test_short_license_wordings(spark):
         "Apache License, Version 2.0": "apache,apache-2.0", "Apache License (ASL), Version 2.0": "apache,apache-2.0", "Licensed under the Apache License 2.0": "apache,apache-2.0",
         "GNU General Public License v3": "gpl,gpl-3.0", "GNU General Public Software License v3": "gpl-3.0", "GNU General Public License (GPL) version 2": "gpl,gpl-2.0",
         "Mozilla Public License, Version 2.0": "mpl-2.0", "the Mozilla Public License (MPL), version 2.0": "mpl-2.0", "CC BY 4.0": "cc-by,cc-by-4.0", "CC BY-NC 4.0": "cc-by,cc-by-nc-4.0",
-        "GNU Lesser General Public License v3": "", "CC BY-NC-SA 4.0": "cc-by", "Eclipse Public License, Version 2.0": "", "Apache License and EPL 2.0": "apache",
+        "GNU Lesser General Public License v3": "lgpl", "CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa-4.0", "Eclipse Public License, Version 2.0": "epl-2.0", "Apache License and EPL 2.0": "apache,epl-2.0",
+        "Creative Commons Attribution-ShareAlike 4.0 International": "cc-by-sa-4.0", "GNU Affero General Public License": "agpl", "GNU Lesser Public License 4": "",
     }
     got = licenses.scan_licenses(spark.createDataFrame([(t, t) for t in want], "doc_id string, text string")).collect()
     assert {r.doc_id: r.labels for r in got} == want
 
 
+def test_changed_license_bodies_are_found(spark):
+    """Whole grants with a word left out, put in or changed; repeated rows and an empty table too."""
+    bodies = [(label, t) for label, ts in licenses.NOTICES.items() for t in ts if len(t.split()) > 20]
+    changed = []
+    for i, (label, text) in enumerate(bodies):
+        w = text.split()
+        changed += [(i, label, " ".join(w[:8] + w[9:])), (i, label, " ".join(w[:8] + ["really", *w[8:]])), (i, label, f"{WORDS[0]} " + " ".join(w[:8] + ["other", *w[9:]]) + f" {WORDS[1]}")]
+    table = spark.createDataFrame([*changed, changed[0]], "doc_id int, votes string, text string")
+    want = dict((i, label) for i, label, _ in changed)
+    got = licenses.scan_licenses(table).collect()
+    assert len(bodies) >= 5 and len(got) == len(changed) + 1
+    assert all(want[r.doc_id] in r.labels.split(",") for r in got)
+    assert licenses.scan_licenses(table.limit(0)).count() == 0
+
+
 def test_different_insults_count_wherever_they_stand():
     text = " ".join([toxicity.INSULTS[0]] * 60 + list(toxicity.INSULTS[:20]))
     assert toxicity.features(text, toxicity._Words(dict.fromkeys(toxicity.INSULTS, 6.0)))[5] == 20
@@ -173,6 +189,19 @@ def test_toxicity_on_held_out_labels(spark):
     assert toxicity.score_documents(table.select("doc_id", "text").limit(0), table.select("doc_id", "toxic").limit(0)).count() == 0
 
 
+def test_toxicity_scores_are_no_surer_than_unseen_labels(spark):
+    """Where words say little about the label, scores stay near the share of toxic texts."""
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices(WORDS, k=40)), int(rng.random() < 0.3)) for i in range(1200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = toxicity.score_documents(table.select("doc_id", "text"), table.select("doc_id", "toxic")).collect()
+    toxic = {i: t for i, _, t in rows}
+    held = [r for r in got if r.held_out]
+    loss = sum((r.score - toxic[r.doc_id]) ** 2 for r in held) / len(held)
+    share = sum(toxic[r.doc_id] for r in held) / len(held)
+    assert loss < share * (1 - share) * 1.1
+
+
 def test_packing_holds_every_token_once(docs, rows, empty):
     path = tokenizer("byte_bpe_50k.json")
     got = packing.pack_documents(docs, path, size=256).collect()
@@ -263,3 +292,19 @@ def test_benchmark_passages_are_found(spark, docs, empty):
     got = decontamination.contaminated(docs.select("doc_id", "text").unionByName(held), bench).collect()
     assert [(r.doc_id, r.item_id, r.first_word, r.similarity) for r in got] == [(1000, 1, 40, 1.0)]
     assert decontamination.contaminated(empty, bench).count() == 0
+
+
+def test_short_benchmark_items_are_found_as_they_stand(spark):
+    bench = spark.createDataFrame([(1, "Sum of Angles?"), (2, "quaternion"), (3, " . ")], "item_id int, text string")
+    held = spark.createDataFrame([(1, "the sum, of angles: sum of angles"), (2, "sum of the angles"), (3, "Quaternion"), (3, "Quaternion")], "doc_id long, text string")
+    got = decontamination.contaminated(held, bench).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.item_id, r.first_word, r.similarity) for r in got] == [(1, 1, 1, 1.0), (3, 2, 0, 1.0)]
+    assert decontamination.contaminated(held, bench.limit(0)).count() == 0
+
+
+def test_frequent_words_over_many_partitions(spark):
+    rows = [(" ".join(["often"] * 9 + ["seldom  once" + str(i)]),) for i in range(50)] + [(None,)]
+    table = spark.createDataFrame(rows, "text string")
+    for parts in (1, 90):
+        assert token_counts.frequent_words(table.repartition(parts), "text", 2) == ["often", "seldom"]
+    assert token_counts.frequent_words(table.limit(0), "text", 2) == []
