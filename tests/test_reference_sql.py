@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 import pytest
 
 from mobilake.queries import ingest, layers, marts, profiles, quality
@@ -111,3 +112,18 @@ def test_bronze_weather_load_matches_reference_sql(spark, data_root, dataset):
         pytest.skip(f"no {dataset} tables")
     got = layers.bronze_weather_load(spark, folder).drop("ingestion_timestamp")
     assert_same(got, duck(folder, layers.BRONZE_WEATHER_LOAD_SQL))
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_hourly_zone_demand_matches_reference_sql(spark, data_root, dataset):
+    """Compared as whole columns, since the series has over half a million rows."""
+    folder = f"{data_root}/{dataset}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {dataset} tables")
+    key = ["pickup_location_id", "weather_hour"]
+    got, want = marts.zone_hour_demand(spark, folder).toArrow().to_pandas(), duck(folder, marts.ZONE_HOUR_DEMAND_SQL)
+    got["weather_hour"] = got["weather_hour"].dt.tz_localize(None)
+    for table in (got, want):
+        table["local_date"] = pd.to_datetime(table["local_date"])
+    got, want = (t.sort_values(key).reset_index(drop=True) for t in (got, want))
+    pd.testing.assert_frame_equal(got, want, check_dtype=False, check_datetimelike_compat=True)
