@@ -124,6 +124,7 @@ def test_hourly_zone_demand_matches_reference_sql(spark, data_root, dataset):
     got, want = marts.zone_hour_demand(spark, folder).toArrow().to_pandas(), duck(folder, marts.ZONE_HOUR_DEMAND_SQL)
     got["weather_hour"] = got["weather_hour"].dt.tz_localize(None)
     for table in (got, want):
-        table["local_date"] = pd.to_datetime(table["local_date"])
+        for c in ("local_date", "weather_hour"):
+            table[c] = pd.to_datetime(table[c]).astype("datetime64[us]")
     got, want = (t.sort_values(key).reset_index(drop=True) for t in (got, want))
-    pd.testing.assert_frame_equal(got, want, check_dtype=False, check_datetimelike_compat=True)
+    pd.testing.assert_frame_equal(got, want, check_dtype=False)
