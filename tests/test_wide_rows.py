@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
-from mobilake.operators import dedup
+from mobilake import schemas
+from mobilake.operators import dedup, merge
 from mobilake.queries import layers
 
+AT = dt.datetime(2026, 6, 1)
+
 
 def shuffles(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -21,6 +26,31 @@ def test_only_repeated_keys_compete(spark):
     assert "LeftAnti" in shuffles(got)
 
 
+def test_kept_rows_by_every_way(spark, monkeypatch):
+    """Few source keys, few keys of the target alone, and many of both give the same rows."""
+    target = spark.createDataFrame([(1, 1), (2, None), (None, 3), (4, 4)], "j int, k int")
+    source = spark.createDataFrame([(1, 1), (None, 3), (9, 9)], "j int, k int")
+    for limit in (10, 2, -1):
+        monkeypatch.setattr(merge, "BROADCAST_MAX_ROWS", limit)
+        small = merge.broadcast_if_small
+        monkeypatch.setattr(merge, "broadcast_if_small", lambda df, limit=limit, small=small: small(df, limit))
+        assert {tuple(r) for r in merge.kept_rows(target, source, ["j", "k"]).collect()} == {(2, None), (4, 4)}
+
+
+def test_a_late_trip_rewrites_its_date_only(spark, tmp_path):
+    """Made-up trips of two days in March; the second day's fare is corrected."""
+    from mobilake.plans import trips
+
+    table = trips.silver_table(str(tmp_path))
+    trip = lambda day, fare: {"lpep_pickup_datetime": dt.datetime(2026, 3, day), "fare_amount": fare, "source_file": "f", "ingestion_time": AT}
+    bronze = lambda *r: spark.createDataFrame(list(r), schemas.BRONZE_TRIPS)
+    trips.build_silver(table, bronze(trip(1, 5.0), trip(2, 5.0)), AT, AT)
+    before = set(table.files(spark))
+    trips.build_silver_increment(table, bronze(trip(2, 6.0)), AT, AT)
+    assert len(before & set(table.files(spark))) == 1
+    assert sorted(r.fare_amount for r in table.read(spark).collect()) == [5.0, 6.0]
+
+
 @pytest.mark.parametrize("query", [layers.valid_trips])
 def test_views_of_silver_sort_no_single_trips(spark, small, query):
     assert "LeftAnti" in shuffles(query(spark, small))
