@@ -51,6 +51,6 @@ def test_a_late_trip_rewrites_its_date_only(spark, tmp_path):
     assert sorted(r.fare_amount for r in table.read(spark).collect()) == [5.0, 6.0]
 
 
-@pytest.mark.parametrize("query", [layers.quarantined_trips, layers.valid_trips])
+@pytest.mark.parametrize("query", [layers.quarantined_trips, layers.unclassified_trips, layers.valid_trips])
 def test_views_of_silver_sort_no_single_trips(spark, small, query):
     assert "LeftAnti" in shuffles(query(spark, small))
