@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -54,3 +55,32 @@ def test_a_late_trip_rewrites_its_date_only(spark, tmp_path):
 @pytest.mark.parametrize("query", [layers.quarantined_trips, layers.unclassified_trips, layers.valid_trips])
 def test_views_of_silver_sort_no_single_trips(spark, small, query):
     assert "LeftAnti" in shuffles(query(spark, small))
+
+
+def test_tables_compare_by_sums_of_groups(spark):
+    """Made-up tables: the order of rows doesn't matter, how often each occurs and NULLs do."""
+    table = lambda *rows: spark.createDataFrame(list(rows), "k int, v string")
+    a = table((1, "a"), (1, "a"), (2, None))
+    for b, equal in [(table((2, None), (1, "a"), (1, "a")), True), (table((1, "a"), (2, None), (2, None)), False), (table((1, "a"), (1, "a")), False), (table(), False)]:
+        got = merge.compare_tables(a, b)
+        assert tuple(got.first()) == (3, b.count(), equal)
+    assert all(keys.count(",") == 1 for keys in re.findall(r"hashpartitioning\(([^)]*)\)", shuffles(got))), "only groups are shuffled"
+
+
+def test_fact_takes_in_only_the_trips_of_the_latest_fold(spark, small, tmp_path, monkeypatch):
+    """Made-up trips of one day in two monthly files: the second month leaves the first one's trip alone."""
+    from mobilake.plans import trips
+    from mobilake.plans.pipeline import Landing, Warehouse
+
+    wh, taken, build = Warehouse(str(tmp_path)), [], trips.build_fact
+    monkeypatch.setattr(trips, "build_fact", lambda table, valid, *a, **k: (taken.append(valid.count()), build(table, valid, *a, **k)))
+    wh.load_weather(Landing(spark, small), AT)
+    wh.build_silver_weather(spark, AT)
+    for i, month in enumerate(["2026-03", "2026-04"]):
+        at = AT + dt.timedelta(hours=i)
+        row = {"vendor_id": i, "lpep_pickup_datetime": dt.datetime(2026, 3, 31), "lpep_dropoff_datetime": dt.datetime(2026, 3, 31, 1),
+               "pu_location_id": 7, "do_location_id": 7, "source_file": f"green_tripdata_{month}.parquet", "ingestion_time": at}
+        wh.bronze_trips.append(spark.createDataFrame([row], schemas.BRONZE_TRIPS))
+        wh.build_silver_trips(spark, AT, at, month)
+        wh.build_gold(spark, at, increment=True)
+    assert taken == [1, 1] and wh.fact.read(spark).count() == 2
