@@ -84,3 +84,14 @@ def test_fact_takes_in_only_the_trips_of_the_latest_fold(spark, small, tmp_path,
         wh.build_silver_trips(spark, AT, at, month)
         wh.build_gold(spark, at, increment=True)
     assert taken == [1, 1] and wh.fact.read(spark).count() == 2
+
+
+def test_double_counted_trips_group_only_repeated_keys(spark):
+    """Made-up fact rows: a trip with a corrected total, one without zones that stands twice, and a single one."""
+    from mobilake.plans import marts
+
+    trip = lambda vendor, zone, total: {"vendor_id": vendor, "pickup_location_id": zone, "total_amount": total}
+    fact = spark.createDataFrame([trip(1, 7, 5.0), trip(1, 7, 8.0), trip(2, None, None), trip(2, None, 1.0), trip(3, 7, 5.0)], schemas.FACT_TRIP)
+    got = marts.double_counted_trips(fact)
+    assert sorted((r.vendor_id, r.fact_rows, r.excess_revenue) for r in got.collect()) == [(1, 2, 5.0), (2, 2, 0.0)]
+    assert "LeftSemi" in shuffles(got)
