@@ -95,3 +95,13 @@ def test_double_counted_trips_group_only_repeated_keys(spark):
     got = marts.double_counted_trips(fact)
     assert sorted((r.vendor_id, r.fact_rows, r.excess_revenue) for r in got.collect()) == [(1, 2, 5.0), (2, 2, 0.0)]
     assert "LeftSemi" in shuffles(got)
+
+
+def test_metrics_match_only_groups_that_differ(spark, monkeypatch):
+    """Made-up rows: one deleted, one inserted, one updated, one unchanged, whether they share a group or not."""
+    before = spark.createDataFrame([(1, "a"), (2, None), (None, "c")], "k int, v string")
+    after = spark.createDataFrame([(1, "a"), (2, "b"), (4, "d")], "k int, v string")
+    for groups in (1, 4096):
+        monkeypatch.setattr(merge, "GROUPS", groups)
+        assert tuple(merge.merge_metrics(before, after, ["k"]).first()) == (1, 1, 1, 1)
+        assert tuple(merge.merge_metrics(before, before, ["k"]).first()) == (0, 0, 0, 3)
