@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
+
 from mobilake import schemas
 from mobilake.operators import rules
 from mobilake.plans import trips
+from mobilake.sources import landing
 
 AS_OF = dt.datetime(2026, 7, 1)
 AT = dt.datetime(2026, 7, 2, 12, 0, 0)
@@ -186,3 +189,18 @@ def test_hot_key_holding_a_third_of_rows(spark):
     assert len(rows) == 201
     kept = [r for r in rows if r["lpep_pickup_datetime"] == BASE["lpep_pickup_datetime"]]
     assert len(kept) == 1 and kept[0]["fare_amount"] == 46.0
+
+
+@pytest.mark.parametrize("wanted", [rules.valid_rows, rules.quarantined_rows])
+def test_filter_on_derived_status_tests_only_fail_rules(spark, small, wanted):
+    """Whether a fare is negative can't change whether a trip is quarantined, so it isn't looked at."""
+    bronze = trips.bronze_rows(landing.landed_trips(spark, f"{small}/trip_records.parquet"), AT)
+    judged = trips.row_verdicts(bronze, AS_OF).withColumn("qc_error_descriptions", F.array(F.lit("")))
+    plan = wanted(judged).select("lpep_pickup_datetime")._jdf.queryExecution().optimizedPlan().toString()
+    condition = next(line for line in plan.splitlines() if "Filter" in line)
+    assert "source_file" in condition and "fare_amount" not in condition
+
+
+def test_valid_rows_have_a_known_status(spark):
+    stored = spark.createDataFrame([("PASS",), ("WARN",), ("FAIL",), (None,), ("PASS\n",), ("WARNING",)], "dq_status string")
+    assert [r.dq_status for r in rules.valid_rows(stored).collect()] == ["PASS", "WARN"]
