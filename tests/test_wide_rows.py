@@ -9,6 +9,7 @@ import pytest
 
 from mobilake import schemas
 from mobilake.operators import dedup, merge
+from mobilake.quality import checks
 from mobilake.queries import layers
 
 AT = dt.datetime(2026, 6, 1)
@@ -105,3 +106,12 @@ def test_metrics_match_only_groups_that_differ(spark, monkeypatch):
         monkeypatch.setattr(merge, "GROUPS", groups)
         assert tuple(merge.merge_metrics(before, after, ["k"]).first()) == (1, 1, 1, 1)
         assert tuple(merge.merge_metrics(before, before, ["k"]).first()) == (0, 0, 0, 3)
+
+
+def test_repeated_rows_are_counted_by_digest(spark):
+    """Made-up rows: one stands three times, and NULLs in different columns are different rows."""
+    df = spark.createDataFrame([(1, "a", 0.5)] * 3 + [(None, "b", 1.0), (1, None, 1.0), (None, None, 1.0), (None, None, 1.0)], "j int, v string, x double")
+    got = checks.surplus_measure(df, df.columns)
+    assert tuple(got.first()) == (3, 7)
+    assert tuple(checks.surplus_measure(df, df.columns, non_null="j").first()) == (2, 7)
+    assert not re.search(r"hashpartitioning\(j#", shuffles(got)), "whole rows are not shuffled"
