@@ -6,6 +6,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from mobilake import schemas
 from mobilake.operators import dedup, merge
@@ -28,6 +29,15 @@ def test_only_repeated_keys_compete(spark):
     assert "LeftAnti" in shuffles(got)
 
 
+def test_rows_are_prepared_after_single_keys_are_set_aside(spark):
+    """Made-up rows: the key that repeats only does so once prepared."""
+    df = spark.createDataFrame([(1, 5.0, "a"), (-1, 7.0, "b"), (2, 1.0, "c")], "k int, fare double, v string")
+    prepare = lambda rows: rows.withColumns({"k": F.abs("k"), "v": F.concat("v", F.lit(" ready"))})
+    got = dedup.keep_best_of_few(df, ["k"], ["fare"], prepare=prepare, hashed=[F.abs("k")])
+    assert sorted((r.k, r.v) for r in got.collect()) == [(1, "b ready"), (2, "c ready")]
+    assert " ready" not in shuffles(got).split("LeftSemi")[-1], "single rows are not prepared to be dropped"
+
+
 def test_kept_rows_by_every_way(spark, monkeypatch):
     """Few source keys, few keys of the target alone, and many of both give the same rows."""
     target = spark.createDataFrame([(1, 1), (2, None), (None, 3), (4, 4)], "j int, k int")
